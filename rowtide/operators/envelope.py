@@ -149,3 +149,15 @@ def restore_before(parsed: DataFrame, row_cols: Sequence[str], key: str = "id")
         "*", *[F.when(restored, F.col(f"_base.{c}")).otherwise(F.col(f"before.{c}")).alias(f"before_{c}")
                for c in row_cols if c != key],
         restored.alias("restored"))
+
+
+def typed_changes(parsed: DataFrame, row_cols: Sequence[str], key: str = "id") -> DataFrame:
+    """Valid messages as flat typed change rows: coordinates, shape, op, key, log position,
+    transaction, timestamps, and ``before_<col>`` / ``<col>`` for the row's other columns."""
+    v = valid(parsed)
+    other = [c for c in row_cols if c != key]
+    return v.select(
+        "partition", "offset", "shape", "op", key, "lsn", "tx_id", "ts_ms",
+        F.timestamp_millis(F.col("source_ts_ms")).alias("commit_time"),
+        *[F.col(f"before.{c}").alias(f"before_{c}") for c in other],
+        *[F.col(f"after.{c}").alias(c) for c in other])

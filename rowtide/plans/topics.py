@@ -99,12 +99,7 @@ def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users topic as typed change rows, whatever the message shape."""
-    p = envelope.valid(_users(spark, data_dir))
-    return p.select(
-        "partition", "offset", "shape", "op", "id", "lsn", "tx_id", "ts_ms",
-        F.timestamp_millis(F.col("source_ts_ms")).alias("commit_time"),
-        F.col("before.name").alias("before_name"), F.col("before.email").alias("before_email"),
-        F.col("after.name").alias("name"), F.col("after.email").alias("email"))
+    return envelope.typed_changes(_users(spark, data_dir), ["id", "name", "email"])
 
 
 def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
