@@ -105,7 +105,10 @@ def parse_messages(df, row_ddl: str, value_text: Column, key_text: Column | None
     """
     parsed = F.from_json(value_text, envelope_schema(row_ddl))
     row_fields = [f.strip().split()[0] for f in row_ddl.split(",")]
-    out = df.withColumn("_p", parsed).withColumn("shape", message_label(value_text, F.col("_p")))
+    # The parse runs inside a one-row generator: filters on the parsed fields stop above it,
+    # so the optimizer cannot push them down as many separate partial re-parses of the text.
+    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_p"), value_text.alias("_t")))))
+    out = out.withColumn("shape", message_label(F.col("_t"), F.col("_p"))).drop("_t")
     p = F.col("_p")
     env = F.col("shape") == F.lit("envelope")
     wrp = F.col("shape") == F.lit("wrapped")

@@ -53,28 +53,29 @@ def _topic_stream(spark: SparkSession, data_dir: str, topic: str | None = None,
     return s.where(F.col("topic") == topic) if topic else s
 
 
-def _member_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_change_stream(spark, table_path(data_dir, "member_changes"), schema=MEMBER_COLUMNS)
+def _member_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
+    return read_change_stream(spark, table_path(data_dir, "member_changes"), options=options,
+                              schema=MEMBER_COLUMNS)
 
 
 # ---------------------------------------------------------------- raw ingest
 
-def ingest_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_topic_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Stream every captured message into the append-only raw table and return the table."""
     s = Scratch(spark, "raw_ingest")
     table = s.table("raw_events")
-    q = ingest.ingest_raw(_topic_stream(spark, data_dir), table, s.path("raw_events"),
+    q = ingest.ingest_raw(_topic_stream(spark, data_dir, options=options), table, s.path("raw_events"),
                           s.path("checkpoint"), trigger=DRAIN)
     q.awaitTermination()
     return ingest.read_raw(spark, table)
 
 
-def fan_out_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def fan_out_topic_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Feed the message stream to the console and to the raw table from one read of each
     micro-batch; return the raw table."""
     s = Scratch(spark, "fan_out")
     table = s.table("raw_events")
-    q = ingest.ingest_raw(_topic_stream(spark, data_dir), table, s.path("raw_events"),
+    q = ingest.ingest_raw(_topic_stream(spark, data_dir, options=options), table, s.path("raw_events"),
                           s.path("checkpoint"), trigger=DRAIN, writer=ingest.fan_out_batch)
     q.awaitTermination()
     return ingest.read_raw(spark, table)
@@ -82,7 +83,7 @@ def fan_out_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- typed landing
 
-def land_user_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def land_user_changes_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Stream the users topic into a typed change table, malformed messages into a
     quarantine table with their raw key and value; return the typed table."""
     s = Scratch(spark, "typed_users")
@@ -102,7 +103,7 @@ def land_user_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         finally:
             parsed.unpersist()
 
-    q = (_topic_stream(spark, data_dir, "appdb.public.users").writeStream.foreachBatch(write)
+    q = (_topic_stream(spark, data_dir, "appdb.public.users", options).writeStream.foreachBatch(write)
          .option("checkpointLocation", s.path("checkpoint")).trigger(**DRAIN).start())
     q.awaitTermination()
     return spark.table(typed).drop("batch_id")
@@ -110,24 +111,24 @@ def land_user_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- mirrors
 
-def mirror_members_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_members_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Keep the latest state of every member in the streaming state store (deletes kept as
     markers) and publish updated keys into a stored mirror; return its live rows."""
     s = Scratch(spark, "member_mirror")
     table = s.table("mirror")
-    q = mirror.mirror_stream(_member_stream(spark, data_dir), table, s.path("mirror"), s.path("checkpoint"),
+    q = mirror.mirror_stream(_member_stream(spark, data_dir, options), table, s.path("mirror"), s.path("checkpoint"),
                              cols=STATE_COLS, columns_ddl=MEMBER_STATE, trigger=DRAIN)
     q.awaitTermination()
     return mirror.live_rows(mirror.current_version(spark, table)).select(
         "id", "name", "email", "tier", "lsn", "ts_ms")
 
 
-def mirror_members_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_members_per_batch(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Merge each streamed micro-batch of member changes into a stored mirror table,
     safely on retry; return its live rows."""
     s = Scratch(spark, "member_merge")
     table = s.table("mirror")
-    stream = _member_stream(spark, data_dir).select("id", "lsn", "op", *STATE_COLS)
+    stream = _member_stream(spark, data_dir, options).select("id", "lsn", "op", *STATE_COLS)
     q = mirror.mirror_merge_per_batch(stream, table, s.path("mirror"), s.path("checkpoint"),
                                       cols=STATE_COLS, columns_ddl=MEMBER_STATE, trigger=DRAIN)
     q.awaitTermination()
@@ -135,7 +136,7 @@ def mirror_members_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "name", "email", "tier", "lsn", "ts_ms")
 
 
-def mirror_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def mirror_users_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Keep a live mirror of the users table from the message stream, whatever the message
     shape; malformed messages are set aside.  Returns the live rows."""
     s = Scratch(spark, "user_mirror")
@@ -148,7 +149,7 @@ def mirror_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     def write(batch: DataFrame, bid: int) -> None:
         mirror.merge_messages(envelope.parse_topic(batch, USERS_ROW), bid, table, row_cols, quarantine)
 
-    q = (_topic_stream(spark, data_dir, "appdb.public.users").writeStream.foreachBatch(write)
+    q = (_topic_stream(spark, data_dir, "appdb.public.users", options).writeStream.foreachBatch(write)
          .option("checkpointLocation", s.path("checkpoint")).trigger(**DRAIN).start())
     q.awaitTermination()
     m = mirror.current_version(spark, table)
@@ -157,22 +158,22 @@ def mirror_users_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stateful reports
 
-def dedupe_members_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_members_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Emit each member change once, dropping redelivered copies across micro-batches."""
     s = Scratch(spark, "member_dedupe")
     table = s.table("changes")
     ensure_table(spark, table, MEMBER_COLUMNS + ", batch_id BIGINT", s.path("changes"))
-    q = reports.append_batches(reports.dedupe_stream(_member_stream(spark, data_dir)), table,
+    q = reports.append_batches(reports.dedupe_stream(_member_stream(spark, data_dir, options)), table,
                                s.path("checkpoint"), trigger=DRAIN)
     q.awaitTermination()
     return spark.table(table).drop("batch_id")
 
 
-def member_changes_windowed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def member_changes_windowed_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Distinct member changes per op in hourly windows of commit time, counted
     continuously; late arrivals count in their own window."""
     s = Scratch(spark, "member_windows")
-    counts = reports.windowed_counts(_member_stream(spark, data_dir), F.timestamp_millis(F.col("ts_ms")))
+    counts = reports.windowed_counts(_member_stream(spark, data_dir, options), F.timestamp_millis(F.col("ts_ms")))
     q = reports.overwrite_each_batch(counts, s.path("counts"), s.path("checkpoint"), trigger=DRAIN)
     q.awaitTermination()
     return spark.read.parquet(s.path("counts"))
@@ -182,12 +183,13 @@ STATUS_COLUMNS = ("check_id BIGINT, connector STRING, task_id INT, checked_at TI
                   "worker STRING, trace STRING")
 
 
-def connector_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def connector_alerts_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Alert each time a connector task is first seen failed after not being failed."""
     s = Scratch(spark, "connector_alerts")
     alerts = s.table("alerts")
     ensure_table(spark, alerts, reports.ALERT_COLUMNS, s.path("alerts"))
-    stream = read_change_stream(spark, table_path(data_dir, "connector_status"), schema=STATUS_COLUMNS)
+    stream = read_change_stream(spark, table_path(data_dir, "connector_status"), options=options,
+                                schema=STATUS_COLUMNS)
     q = reports.failure_alerts(stream, s.table("last_poll"), s.path("last_poll"), alerts,
                                s.path("checkpoint"), trigger=DRAIN)
     q.awaitTermination()

@@ -20,7 +20,7 @@ from rowtide.functions.messages import (CONTACTS_ROW, KEY_ONLY_ROW, SESSIONS_ROW
                                         utf8_text)
 from rowtide.operators import envelope, landed
 from rowtide.session import work_dir
-from rowtide.sources.tables import read_table
+from rowtide.sources.tables import read_table, spread
 
 USERS = "appdb.public.users"
 TEAMS = "appdb.public.teams"
@@ -34,7 +34,7 @@ DEFAULT_CLOCK = datetime(2025, 4, 1, 12, 0, 0, tzinfo=timezone.utc)
 
 def _records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     df = read_table(spark, data_dir, "topic_records")
-    return df.where(F.col("topic") == topic) if topic else df
+    return spread(df.where(F.col("topic") == topic) if topic else df)
 
 
 def _users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,6 +336,6 @@ def current_contacts_from_landed(spark: SparkSession, data_dir: str) -> DataFram
     Landed copies are collapsed to one row per message first; then the same per-key
     ordering as for a topic applies.
     """
-    raw = landed.first_landings(read_table(spark, data_dir, "landed_events"))
+    raw = landed.first_landings(spread(read_table(spark, data_dir, "landed_events")))
     p = envelope.parse_landed(raw, CONTACTS_ROW)
     return envelope.current_from_messages(p, ["id", "full_name", "phone", "city"])

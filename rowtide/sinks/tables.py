@@ -49,9 +49,9 @@ def overwrite_partition(batch: DataFrame, table: str, partition: str, value: int
 
 
 def checkpoint_is_new(spark: SparkSession, checkpoint: str) -> bool:
-    """True when no micro-batch was ever committed under ``checkpoint``."""
+    """True when no micro-batch was ever started under ``checkpoint``."""
     try:
-        return spark.read.text(f"{checkpoint}/commits").isEmpty()
+        return spark.read.text(f"{checkpoint}/offsets").isEmpty()
     except AnalysisException:
         return True
 

@@ -81,12 +81,31 @@ def fan_out_batch(batch: DataFrame, batch_id: int, table: str, console_rows: int
         batch.unpersist()
 
 
-def run_to_end(query: StreamingQuery) -> dict:
-    """Wait for a draining query (``availableNow``) and report its progress: micro-batches
-    that read rows and the rows they read."""
+def batch_sizes(spark: SparkSession, table: str) -> DataFrame:
+    """Rows landed per micro-batch."""
+    return spark.table(table).groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def progress_since(spark: SparkSession, table: str, after_batch) -> dict:
+    """Micro-batches that landed rows after ``after_batch`` (None: all) and their rows."""
+    sizes = batch_sizes(spark, table)
+    if after_batch is not None:
+        sizes = sizes.where(F.col("batch_id") > F.lit(after_batch))
+    row = sizes.agg(F.count(F.lit(1)).alias("b"), F.sum("rows").alias("r")).first()
+    return {"batches": int(row["b"]), "rows": int(row["r"] or 0)}
+
+
+def drain(stream: DataFrame, table: str, location: str, checkpoint: str,
+          writer: Callable[[DataFrame, int, str], None] = land_batch) -> dict:
+    """Run the raw ingest until everything available has landed, then stop; restarting on
+    the same checkpoint resumes after the last committed batch.  Returns this run's
+    progress: the micro-batches that landed rows and how many rows they landed."""
+    spark = stream.sparkSession
+    prepare_raw_table(spark, table, location, checkpoint)
+    before = spark.table(table).agg(F.max("batch_id")).first()[0]
+    query = ingest_raw(stream, table, location, checkpoint, trigger={"availableNow": True}, writer=writer)
     query.awaitTermination()
-    progress = [p for p in query.recentProgress if p.get("numInputRows", 0) > 0]
-    return {"batches": len(progress), "rows": sum(p["numInputRows"] for p in progress)}
+    return progress_since(spark, table, before)
 
 
 def read_raw(spark: SparkSession, table: str) -> DataFrame:
