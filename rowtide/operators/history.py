@@ -142,3 +142,38 @@ def merge_history(history: DataFrame, batch: DataFrame, keys: Sequence[str] = ("
     wanted = [*keys, "lsn", "op", *cols, "ts_ms"]
     redone = row_history(old.select(*wanted).unionByName(batch.select(*wanted)), keys, "lsn", cols)
     return kept.unionByName(redone)
+
+
+def snapshot_handover(changes: DataFrame, snapshot_op: str = "r", keys: Sequence[str] = ("id",),
+                      seq: str = "lsn", op: str = "op") -> tuple[DataFrame, int | None]:
+    """Split a change log into an initial snapshot and the live changes that follow it.
+
+    The snapshot position is the greatest seq of the snapshot reads; the handover keeps
+    every snapshot row and exactly the distinct live changes after that position, so
+    nothing in between is lost (gap) or applied twice (overlap).  Returns the ordered
+    events with ``phase`` (``snapshot`` or ``stream``) and the position.
+    """
+    ch = distinct_changes(changes, keys, [seq])
+    position = ch.where(F.col(op) == snapshot_op).agg(F.max(seq)).first()[0]
+    snap = ch.where(F.col(op) == snapshot_op).withColumn("phase", F.lit("snapshot"))
+    live = ch.where(F.col(op) != snapshot_op)
+    if position is not None:
+        live = live.where(F.col(seq) > F.lit(position))
+    return snap.unionByName(live.withColumn("phase", F.lit("stream"))), position
+
+
+def release_whole_transactions(changes: DataFrame, tx: str = "tx_id", arrival: str = "received_at",
+                               every_seconds: int = 3600, keys: Sequence[str] = ("id",),
+                               seq: str = "lsn") -> DataFrame:
+    """Assign every change to the delivery round in which its whole transaction is present.
+
+    Delivery runs every ``every_seconds`` of arrival time; a transaction is released in the
+    first round after its last change arrived, so a reader never sees part of one.  Adds
+    ``released_at``.  The per-transaction summary is an aggregate joined back on ``tx``.
+    """
+    ch = distinct_changes(changes, keys, [seq])
+    last = ch.groupBy(tx).agg(F.max(arrival).alias("_last"))
+    secs = F.unix_seconds(F.col("_last"))
+    rounds = last.select(tx, F.timestamp_seconds((F.floor(secs / every_seconds) + 1) * every_seconds)
+                         .alias("released_at"))
+    return ch.join(rounds, tx)

@@ -330,3 +330,21 @@ def publish_member_messages(spark: SparkSession, data_dir: str, partitions: int
     back = spark.read.parquet(out)
     return back.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
                        F.col("value").cast("string").alias("value"))
+
+
+# ---------------------------------------------------------------- hand-over and delivery
+
+def snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from the members snapshot reads and continue with exactly the live changes
+    after the snapshot position: the events a consumer replays, in order, with no gap or
+    overlap.  Applying them gives the same table as the whole log."""
+    events, _ = history.snapshot_handover(_changes(spark, data_dir))
+    return events.select("phase", *CHANGE_COLS)
+
+
+def whole_transaction_batches(spark: SparkSession, data_dir: str, every_seconds: int = 3600) -> DataFrame:
+    """Deliver member changes in hourly rounds of arrival time, each transaction whole:
+    a change is released in the first round after the last change of its transaction
+    arrived.  One row per change with its release time."""
+    out = history.release_whole_transactions(_changes(spark, data_dir), every_seconds=every_seconds)
+    return out.select("released_at", "tx_id", "lsn", "id", "op", "received_at")

@@ -33,3 +33,25 @@ CASES = [
 def test_job_matches_sql(spark, job, sql, data):
     d = sf_dir(data)
     assert_matches_sql(job(spark, d), sql, d)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_handover_replays_to_current_state(spark, data):
+    from rowtide.operators import history
+    d = sf_dir(data)
+    events = m.snapshot_then_stream(spark, d)
+    assert events.groupBy("lsn", "id").count().where("count > 1").count() == 0
+    replayed = history.current_state(events).select(*m.STATE_COLS)
+    assert_matches_sql(replayed, m.CURRENT_STATE_SQL, d)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_transactions_released_whole(spark, data):
+    d = sf_dir(data)
+    out = m.whole_transaction_batches(spark, d)
+    per_tx = out.groupBy("tx_id").agg({"released_at": "count"}).count()
+    rounds = out.select("tx_id", "released_at").distinct().groupBy("tx_id").count()
+    assert rounds.where("count > 1").count() == 0
+    assert out.where("released_at <= received_at").count() == 0
+    assert out.count() == spark.read.parquet(f"{d}/member_changes.parquet").dropDuplicates(["lsn", "id"]).count()
+    assert per_tx > 0
