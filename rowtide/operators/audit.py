@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.messages import LIVE_OPS, floor_hour_millis, millis_to_timestamp
 from rowtide.operators.history import distinct_changes
+from rowtide.operators.keyed import KeyedOrder
 
 
 def _eq_all(a: Sequence[Column], b: Sequence[Column]) -> Column:
@@ -31,9 +32,8 @@ def noop_updates(changes: DataFrame, keys=("id",), seq="lsn",
                  cols: Sequence[str] = ("name", "email", "tier")) -> DataFrame:
     """Updates whose values equal the key's previous live change exactly (null equals null)."""
     ch = distinct_changes(changes, keys, [seq])
-    w = Window.partitionBy(*keys).orderBy(seq)
-    prev = F.lag(F.struct(F.col("op"), *[F.col(c) for c in cols])).over(w)
-    ch = ch.withColumn("_prev", prev)
+    ko = KeyedOrder(ch, keys, [seq])
+    ch = ko.neighbours(ko.df, ["op", *cols], prev="_prev", nxt=None)
     same = _eq_all([F.col(c) for c in cols], [F.col(f"_prev.{c}") for c in cols])
     return ch.where(
         (F.col("op") == "u") & F.col("_prev.op").isin(*LIVE_OPS) & same
@@ -43,11 +43,10 @@ def noop_updates(changes: DataFrame, keys=("id",), seq="lsn",
 def orphan_changes(changes: DataFrame, keys=("id",), seq="lsn") -> DataFrame:
     """Updates and deletes of keys with no live row at that point, with the reason."""
     ch = distinct_changes(changes, keys, [seq])
-    w = Window.partitionBy(*keys).orderBy(seq)
-    ch = ch.withColumn("_prev_op", F.lag("op").over(w)).withColumn(
-        "_has_prev", F.lag(F.lit(True)).over(w).isNotNull())
-    reason = (F.when(~F.col("_has_prev"), F.lit("no_prior_row"))
-              .when(F.col("_prev_op") == "d", F.lit("after_delete")))
+    ko = KeyedOrder(ch, keys, [seq])
+    ch = ko.neighbours(ko.df, ["op"], prev="_prev", nxt=None)
+    reason = (F.when(F.col("_prev").isNull(), F.lit("no_prior_row"))
+              .when(F.col("_prev.op") == "d", F.lit("after_delete")))
     return (ch.where(F.col("op").isin("u", "d")).withColumn("reason", reason)
             .where(F.col("reason").isNotNull()).select(seq, *keys, "op", "reason"))
 
@@ -71,9 +70,12 @@ def late_changes(changes: DataFrame, keys=("id",), seq="lsn", arrival="received_
     """Changes that arrived after a newer change of the same key (arrival order disagrees
     with log order), with the greatest seq among the key's changes received strictly earlier."""
     ch = distinct_changes(changes, keys, [seq])
-    w = (Window.partitionBy(*keys).orderBy(F.unix_micros(F.col(arrival)))
-         .rangeBetween(Window.unboundedPreceding, -1))
-    ch = ch.withColumn("overtaken_by", F.max(seq).over(w))
+    # One row per key and arrival instant first (a partial aggregate), so "strictly
+    # earlier" is simply "an earlier row" and ties in arrival time never count.
+    per = ch.groupBy(*keys, arrival).agg(F.max(seq).alias("_m"))
+    ko = KeyedOrder(per, keys, [arrival])
+    earlier = ko.running_max_before(ko.df, "_m", "overtaken_by").select(*keys, arrival, "overtaken_by")
+    ch = ch.join(earlier, [*keys, arrival])
     return ch.where(F.col("overtaken_by") > F.col(seq)).select(seq, *keys, arrival, "overtaken_by")
 
 

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.messages import LIVE_OPS, parse_messages, utf8_text
+from rowtide.operators.keyed import KeyedOrder
 
 # Sorts below every real log position: the place of a message with no known position.
 LOWEST_LSN = -(2 ** 63)
@@ -71,8 +72,9 @@ def with_effective_lsn(parsed: DataFrame, key: str = "id") -> DataFrame:
     """Add ``eff_lsn``: a message's own log position, or for a flat row or tombstone the
     position of the nearest earlier-offset message of the same key that has one (null when
     none, which sorts lowest)."""
-    w = Window.partitionBy(key).orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return parsed.withColumn("eff_lsn", F.coalesce(F.col("lsn"), F.last("lsn", ignorenulls=True).over(w)))
+    ko = KeyedOrder(parsed, [key], ["offset"])
+    out = ko.running_last(ko.df, "lsn", "_carried")
+    return out.withColumn("eff_lsn", F.coalesce(F.col("lsn"), F.col("_carried"))).drop("_carried", "_b", "_hot")
 
 
 def _order_key() -> list[Column]:
@@ -118,9 +120,8 @@ def as_of_join(probes: DataFrame, probe_key: str, probe_pos: str, parsed: DataFr
         F.lit(0).cast("bigint").alias("_off"),
         F.lit(None).cast("struct<live:boolean,v:string>").alias("_state"), *probes.columns)
     allrows = events.unionByName(pr, allowMissingColumns=True)
-    w = (Window.partitionBy("_k").orderBy(F.col("_p").asc_nulls_first(), "_kind", "_off")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    carried = allrows.withColumn("_s", F.last("_state", ignorenulls=True).over(w))
+    ko = KeyedOrder(allrows, ["_k"], ["_p", "_kind", "_off"])
+    carried = ko.running_last(ko.df, "_state", "_s")
     return carried.where(F.col("_kind") == 1).select(
         *probes.columns, F.when(F.col("_s.live"), F.col("_s.v")).alias(f"{value}_at"))
 
@@ -135,14 +136,13 @@ def restore_before(parsed: DataFrame, row_cols: Sequence[str], key: str = "id")
     wrapped updates and deletes with ``before_<col>`` and ``restored``.
     """
     v = with_effective_lsn(valid(parsed).where(F.col("shape") != "tombstone"), key)
-    w = Window.partitionBy(key).orderBy(*_order_key())
-    prev = F.lag(F.struct(F.col("lsn"), F.col("op"), F.col("shape"),
-                          *[F.col(f"after.{c}").alias(c) for c in row_cols])).over(w)
-    v = v.withColumn("_prev", prev)
+    v = v.select("*", *_order_key())
+    ko = KeyedOrder(v, [key], ["_o1", "_o2"])
+    v = ko.neighbours(ko.df, [F.col("lsn"), F.col("op"), F.col("shape"),
+                              *[F.col(f"after.{c}").alias(c) for c in row_cols]], prev="_prev", nxt=None)
     start = F.col("_prev").isNull() | ~F.col("_prev.lsn").eqNullSafe(F.col("lsn"))
     v = v.withColumn("_start_prev", F.when(start, F.col("_prev")))
-    v = v.withColumn("_base", F.last("_start_prev", ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    v = ko.running_last(v, "_start_prev", "_base")
     restored = F.col("_base").isNotNull() & (F.col("_base.op") != "d")
     out = v.where(F.col("shape").isin("envelope", "wrapped") & F.col("op").isin("u", "d"))
     return out.select(

@@ -3,17 +3,19 @@
 A change log has one row per change: key columns, ordering columns (``seq``, a log position
 such as ``lsn``), an ``op`` in ``r c u d`` and the row's new values.  Exact repeats (two
 rows with equal keys and seq) are redelivered copies and count once.  All operators here are
-per-key: they shuffle once on the key and never need a global order.
+per-key and never need a global order; ordered scans go through ``KeyedOrder`` so that a
+key holding a large share of the log is split into balanced ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.messages import LIVE_OPS, millis_to_timestamp
+from rowtide.operators.keyed import KeyedOrder
 
 
 def distinct_changes(changes: DataFrame, keys: Sequence[str] = ("id",),
@@ -92,11 +94,10 @@ def row_history(changes: DataFrame, keys: Sequence[str] = ("id",), seq: str = "l
     Columns: keys, cols, valid_from_lsn, valid_from, valid_to_lsn, valid_to, is_current.
     """
     ch = distinct_changes(changes, keys, [seq])
-    w = Window.partitionBy(*keys).orderBy(F.col(seq))
-    nxt = F.lead(F.struct(F.col(seq).alias("l"), F.col(ts_ms).alias("t"))).over(w)
+    ko = KeyedOrder(ch, keys, [seq])
+    nxt = ko.neighbours(ko.df, [F.col(seq).alias("l"), F.col(ts_ms).alias("t")], prev=None, nxt="_next")
     return (
-        ch.withColumn("_next", nxt)
-        .where(F.col(op).isin(*LIVE_OPS))
+        nxt.where(F.col(op).isin(*LIVE_OPS))
         .select(
             *[F.col(k) for k in keys], *[F.col(c) for c in cols],
             F.col(seq).alias("valid_from_lsn"),

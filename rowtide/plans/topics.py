@@ -19,6 +19,7 @@ from rowtide.functions.messages import (CONTACTS_ROW, KEY_ONLY_ROW, SESSIONS_ROW
                                         USERS_ROW, floor_hour, floor_hour_millis, utc_day,
                                         utf8_text)
 from rowtide.operators import envelope, landed
+from rowtide.operators.keyed import KeyedOrder
 from rowtide.session import work_dir
 from rowtide.sources.tables import read_table, spread
 
@@ -165,10 +166,10 @@ def tombstone_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     p = envelope.valid(envelope.parse_topic(_records(spark, data_dir), KEY_ONLY_ROW))
     is_delete = F.col("shape").isin("envelope", "wrapped") & (F.col("op") == "d")
     p = p.select(*MSG, "key", is_delete.alias("_del"), (F.col("shape") == "tombstone").alias("_tomb"))
-    w = Window.partitionBy("topic", "partition", "key").orderBy("offset")
-    p = p.withColumn("_next_tomb", F.lead("_tomb").over(w)).withColumn("_prev_del", F.lag("_del").over(w))
-    issue = (F.when(F.col("_del") & ~F.coalesce(F.col("_next_tomb"), F.lit(False)), F.lit("delete_without_tombstone"))
-             .when(F.col("_tomb") & ~F.coalesce(F.col("_prev_del"), F.lit(False)), F.lit("tombstone_without_delete")))
+    ko = KeyedOrder(p, ["topic", "partition", "key"], ["offset"])
+    p = ko.neighbours(ko.df, ["_del", "_tomb"])
+    issue = (F.when(F.col("_del") & ~F.coalesce(F.col("_next._tomb"), F.lit(False)), F.lit("delete_without_tombstone"))
+             .when(F.col("_tomb") & ~F.coalesce(F.col("_prev._del"), F.lit(False)), F.lit("tombstone_without_delete")))
     return p.select(*MSG, issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
@@ -176,8 +177,8 @@ def late_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users changes that arrived after a newer change of the same key (offset order
     disagrees with log order)."""
     p = _users(spark, data_dir).where(F.col("shape").isin("envelope", "wrapped") & F.col("lsn").isNotNull())
-    w = Window.partitionBy("id").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
-    p = p.withColumn("max_earlier_lsn", F.max("lsn").over(w))
+    ko = KeyedOrder(p, ["id"], ["offset"])
+    p = ko.running_max_before(ko.df, "lsn", "max_earlier_lsn")
     return p.where(F.col("max_earlier_lsn") > F.col("lsn")).select(
         "partition", "offset", "id", "lsn", "max_earlier_lsn")
 
