@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.functions.messages import LIVE_OPS, parse_messages, utf8_text
-from rowtide.operators.keyed import KeyedOrder
+from rowtide.functions.messages import LIVE_OPS, key_id, parse_messages, utf8_text
+from rowtide.operators.keyed import KeyedOrder, hot_keys
 
 # Sorts below every real log position: the place of a message with no known position.
 LOWEST_LSN = -(2 ** 63)
@@ -68,11 +68,11 @@ def unwrap_new_state(parsed: DataFrame, row_cols: Sequence[str], deletes: str =
     return out
 
 
-def with_effective_lsn(parsed: DataFrame, key: str = "id") -> DataFrame:
+def with_effective_lsn(parsed: DataFrame, key: str = "id", hot: DataFrame | None = None) -> DataFrame:
     """Add ``eff_lsn``: a message's own log position, or for a flat row or tombstone the
     position of the nearest earlier-offset message of the same key that has one (null when
     none, which sorts lowest)."""
-    ko = KeyedOrder(parsed, [key], ["offset"])
+    ko = KeyedOrder(parsed, [key], ["offset"], hot=hot)
     out = ko.running_last(ko.df, "lsn", "_carried")
     return out.withColumn("eff_lsn", F.coalesce(F.col("lsn"), F.col("_carried"))).drop("_carried", "_b", "_hot")
 
@@ -85,14 +85,15 @@ def is_live_message() -> Column:
     return (F.col("shape") == "flat") | (F.col("shape").isin("envelope", "wrapped") & F.col("op").isin(*LIVE_OPS))
 
 
-def current_from_messages(parsed: DataFrame, row_cols: Sequence[str], key: str = "id") -> DataFrame:
+def current_from_messages(parsed: DataFrame, row_cols: Sequence[str], key: str = "id",
+                          hot: DataFrame | None = None) -> DataFrame:
     """Rebuild the current table from messages of any shape, order of arrival or redelivery.
 
     Messages are ordered per key by effective log position, then offset; the last one
     decides: a live op or a flat row leaves its row, a delete or tombstone leaves none.
     Returns the key, the row's columns and ``lsn`` (the effective position).
     """
-    v = with_effective_lsn(valid(parsed), key)
+    v = with_effective_lsn(valid(parsed), key, hot)
     rec = F.struct(*_order_key(), is_live_message().alias("_live"), F.col("eff_lsn"),
                    *[F.col(f"after.{c}").alias(c) for c in row_cols if c != key])
     last = v.groupBy(key).agg(F.max(rec).alias("_l"))
@@ -101,7 +102,7 @@ def current_from_messages(parsed: DataFrame, row_cols: Sequence[str], key: str =
 
 
 def as_of_join(probes: DataFrame, probe_key: str, probe_pos: str, parsed: DataFrame,
-               value: str, key: str = "id") -> DataFrame:
+               value: str, key: str = "id", hot: DataFrame | None = None) -> DataFrame:
     """For each probe ``(probe_key, probe_pos)``, the keyed row's ``value`` as it stood at
     that log position: set by the key's last message with effective position at most
     ``probe_pos``; null when that message removes the row or there is none.
@@ -110,7 +111,7 @@ def as_of_join(probes: DataFrame, probe_key: str, probe_pos: str, parsed: DataFr
     key by position (messages before probes at equal positions) and a running
     ``last(..., ignorenulls)`` carries the state forward onto each probe.
     """
-    v = with_effective_lsn(valid(parsed), key)
+    v = with_effective_lsn(valid(parsed), key, hot)
     events = v.select(
         F.col(key).alias("_k"), F.coalesce(F.col("eff_lsn"), F.lit(LOWEST_LSN)).alias("_p"),
         F.lit(0).alias("_kind"), F.col("offset").alias("_off"),
@@ -120,13 +121,19 @@ def as_of_join(probes: DataFrame, probe_key: str, probe_pos: str, parsed: DataFr
         F.lit(0).cast("bigint").alias("_off"),
         F.lit(None).cast("struct<live:boolean,v:string>").alias("_state"), *probes.columns)
     allrows = events.unionByName(pr, allowMissingColumns=True)
-    ko = KeyedOrder(allrows, ["_k"], ["_p", "_kind", "_off"])
+    ko_hot = None
+    if hot is not None:
+        probe_heat = hot_keys(probes.select(F.col(probe_key).alias("_k")), ["_k"])
+        ko_hot = (hot.select(F.col(key).alias("_k"), "_n").unionByName(probe_heat)
+                  .groupBy("_k").agg(F.sum("_n").alias("_n")))
+    ko = KeyedOrder(allrows, ["_k"], ["_p", "_kind", "_off"], hot=ko_hot)
     carried = ko.running_last(ko.df, "_state", "_s")
     return carried.where(F.col("_kind") == 1).select(
         *probes.columns, F.when(F.col("_s.live"), F.col("_s.v")).alias(f"{value}_at"))
 
 
-def restore_before(parsed: DataFrame, row_cols: Sequence[str], key: str = "id") -> DataFrame:
+def restore_before(parsed: DataFrame, row_cols: Sequence[str], key: str = "id",
+                   hot: DataFrame | None = None) -> DataFrame:
     """Fill in the full previous row of updates and deletes from the key's history.
 
     Messages are ordered per key by effective position, then offset; tombstones are left out.
@@ -135,9 +142,9 @@ def restore_before(parsed: DataFrame, row_cols: Sequence[str], key: str = "id")
     and the row just before a run is carried over the whole run.  Returns envelope and
     wrapped updates and deletes with ``before_<col>`` and ``restored``.
     """
-    v = with_effective_lsn(valid(parsed).where(F.col("shape") != "tombstone"), key)
+    v = with_effective_lsn(valid(parsed).where(F.col("shape") != "tombstone"), key, hot)
     v = v.select("*", *_order_key())
-    ko = KeyedOrder(v, [key], ["_o1", "_o2"])
+    ko = KeyedOrder(v, [key], ["_o1", "_o2"], hot=hot)
     v = ko.neighbours(ko.df, [F.col("lsn"), F.col("op"), F.col("shape"),
                               *[F.col(f"after.{c}").alias(c) for c in row_cols]], prev="_prev", nxt=None)
     start = F.col("_prev").isNull() | ~F.col("_prev.lsn").eqNullSafe(F.col("lsn"))
@@ -161,3 +168,10 @@ def typed_changes(parsed: DataFrame, row_cols: Sequence[str], key: str = "id") -
         F.timestamp_millis(F.col("source_ts_ms")).alias("commit_time"),
         *[F.col(f"before.{c}").alias(f"before_{c}") for c in other],
         *[F.col(f"after.{c}").alias(c) for c in other])
+
+
+def hot_message_keys(records: DataFrame, field: str = "id", bucket_rows: int | None = None) -> DataFrame:
+    """Hot keys of a topic counted on the raw message key (no value parsing), named by the
+    key's integer field: a cheap stand-in for counting parsed ids."""
+    k = records.select(key_id(F.col("key").cast("string"), field).alias(field))
+    return hot_keys(k, [field], bucket_rows)

@@ -25,19 +25,35 @@ DEFAULT_BUCKET_ROWS = 1_000_000
 MAX_RANGES = 1000
 
 
+def rows_per_range(spark) -> int:
+    return int(spark.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], bucket_rows: int | None = None) -> DataFrame:
+    """Keys with more than ``bucket_rows`` rows and their counts (``_n``): a partial
+    aggregate whose result has at most rows / ``bucket_rows`` rows."""
+    bucket_rows = bucket_rows or rows_per_range(df.sparkSession)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > bucket_rows)
+
+
 class KeyedOrder:
     """The rows of ``df`` ordered per key by the columns ``order`` (a total order within a
-    key), split into balanced ranges for hot keys.  Use ``.df`` as the input of the scans."""
+    key), split into balanced ranges for hot keys.  Use ``.df`` as the input of the scans.
+
+    ``hot`` may pass in hot keys found earlier on the same rows (or on a cheaper column that
+    names the same keys, such as the message key); an incomplete list only costs balance,
+    never correctness.
+    """
 
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 bucket_rows: int | None = None):
+                 bucket_rows: int | None = None, hot: DataFrame | None = None):
         self.keys = list(keys)
         self.order = list(order)
-        spark = df.sparkSession
-        if bucket_rows is None:
-            bucket_rows = int(spark.conf.get(BUCKET_ROWS_CONF, str(DEFAULT_BUCKET_ROWS)))
-        counts = df.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("_n"))
-        hot = counts.where(F.col("_n") > bucket_rows)
+        bucket_rows = bucket_rows or rows_per_range(df.sparkSession)
+        if hot is None:
+            hot = hot_keys(df, self.keys, bucket_rows)
+        self.hot = hot
         top = hot.agg(F.max("_n")).first()[0]
         self.split = top is not None
         if not self.split:

@@ -17,6 +17,7 @@ from rowtide.functions.messages import USERS_ROW
 from rowtide.operators import envelope
 from rowtide.session import work_dir
 from rowtide.sinks.tables import ensure_namespace, ensure_table, overwrite_partition
+from rowtide.sources.tables import spread
 from rowtide.sources.topic import read_change_stream, table_path
 from rowtide.streaming import ingest, mirror, reports
 
@@ -93,7 +94,7 @@ def land_user_changes_stream(spark: SparkSession, data_dir: str, options: dict |
     ensure_table(spark, quarantine, QUARANTINE_COLUMNS, s.path("quarantine"))
 
     def write(batch: DataFrame, bid: int) -> None:
-        parsed = envelope.parse_topic(batch, USERS_ROW).persist()
+        parsed = envelope.parse_topic(spread(batch), USERS_ROW).persist()
         try:
             if parsed.isEmpty():
                 return
@@ -147,7 +148,7 @@ def mirror_users_stream(spark: SparkSession, data_dir: str, options: dict | None
     ensure_table(spark, quarantine, QUARANTINE_COLUMNS, s.path("quarantine"))
 
     def write(batch: DataFrame, bid: int) -> None:
-        mirror.merge_messages(envelope.parse_topic(batch, USERS_ROW), bid, table, row_cols, quarantine)
+        mirror.merge_messages(envelope.parse_topic(spread(batch), USERS_ROW), bid, table, row_cols, quarantine)
 
     q = (_topic_stream(spark, data_dir, "appdb.public.users", options).writeStream.foreachBatch(write)
          .option("checkpointLocation", s.path("checkpoint")).trigger(**DRAIN).start())

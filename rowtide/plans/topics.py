@@ -62,6 +62,32 @@ msgs AS (SELECT *, CASE label WHEN 'envelope' THEN js WHEN 'wrapped' THEN js->'$
          FROM labelled)
 """
 
+
+
+def _sql_int(doc: str, path: str) -> str:
+    """DuckDB: the JSON whole number at ``path`` as BIGINT, null for any other JSON type."""
+    return (f"CASE WHEN json_type({doc}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN ({doc}->>'{path}')::BIGINT END")
+
+
+# Typed change rows of every message of the users topic, in DuckDB SQL (continues the
+# common table expressions above with ``users``).
+USERS_CTE = LABELLED_CTE.rstrip() + f""",
+users AS (SELECT partition, "offset", label AS shape,
+       CASE WHEN label = 'flat' THEN 'u' ELSE e->>'$.op' END AS op,
+       CASE label WHEN 'tombstone' THEN {_sql_int("TRY(decode(key)::JSON)", "$.id")}
+                  WHEN 'flat' THEN {_sql_int("js", "$.id")}
+                  ELSE CASE WHEN e->>'$.op' = 'd' THEN {_sql_int("e", "$.before.id")}
+                            ELSE {_sql_int("e", "$.after.id")} END END AS id,
+       {_sql_int("e", "$.source.lsn")} AS lsn, {_sql_int("e", "$.source.txId")} AS tx_id,
+       {_sql_int("e", "$.ts_ms")} AS ts_ms,
+       make_timestamp({_sql_int("e", "$.source.ts_ms")} * 1000) AS commit_time,
+       e->>'$.before.name' AS before_name, e->>'$.before.email' AS before_email,
+       CASE WHEN label = 'flat' THEN js->>'$.name' ELSE e->>'$.after.name' END AS name,
+       CASE WHEN label = 'flat' THEN js->>'$.email' ELSE e->>'$.after.email' END AS email
+FROM msgs WHERE topic = 'appdb.public.users' AND label <> 'invalid')
+"""
+
 # ---------------------------------------------------------------- raw views
 
 
@@ -98,11 +124,17 @@ def classify_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(*MSG, F.col("shape").alias("label"))
 
 
+PARSE_USER_CHANGES_SQL = "WITH " + USERS_CTE + "SELECT * FROM users"
+
+
 def parse_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users topic as typed change rows, whatever the message shape."""
     return envelope.typed_changes(_users(spark, data_dir), ["id", "name", "email"])
 
 
+QUARANTINE_SQL = "WITH " + LABELLED_CTE + 'SELECT topic, partition, "offset", key, value FROM labelled WHERE label = \'invalid\''
+
+
 def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside malformed messages with their raw bytes, writing the quarantine table."""
     r = _records(spark, data_dir)
@@ -113,6 +145,12 @@ def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+UNWRAP_SQL = "WITH " + USERS_CTE + """
+SELECT partition, "offset", id, name, email, shape = 'tombstone' AS is_tombstone FROM users
+WHERE NOT (shape IN ('envelope', 'wrapped') AND op = 'd')
+"""
+
+
 def unwrap_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each users change replaced by its new row; deletes dropped, tombstones kept."""
     u = envelope.unwrap_new_state(_users(spark, data_dir), ["id", "name", "email"])
@@ -120,6 +158,11 @@ def unwrap_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INCLUDE_TABLES = ("public.users", "audit.sessions")
+INCLUDE_TABLES_SQL = "WITH " + LABELLED_CTE + """
+SELECT topic, partition, "offset" FROM msgs WHERE label <> 'invalid' AND
+  CASE WHEN label IN ('envelope', 'wrapped') THEN concat_ws('.', e->>'$.source.schema', e->>'$.source.table')
+       ELSE regexp_extract(topic, '([^.]*[.][^.]*)$', 1) END IN ('public.users', 'audit.sessions')
+"""
 
 
 def include_listed_tables(spark: SparkSession, data_dir: str, names=INCLUDE_TABLES) -> DataFrame:
@@ -161,6 +204,17 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- validation reports
 
+TOMBSTONE_PAIRING_SQL = "WITH " + LABELLED_CTE + """,
+k AS (SELECT topic, partition, "offset", key, label = 'tombstone' AS tomb,
+             label IN ('envelope', 'wrapped') AND e->>'$.op' = 'd' AS del FROM msgs WHERE label <> 'invalid'),
+n AS (SELECT *, lead(tomb) OVER w AS next_tomb, lag(del) OVER w AS prev_del FROM k
+      WINDOW w AS (PARTITION BY topic, partition, key ORDER BY "offset"))
+SELECT topic, partition, "offset", CASE WHEN del AND NOT coalesce(next_tomb, false) THEN 'delete_without_tombstone'
+       ELSE 'tombstone_without_delete' END AS issue
+FROM n WHERE (del AND NOT coalesce(next_tomb, false)) OR (tomb AND NOT coalesce(prev_del, false))
+"""
+
+
 def tombstone_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletes not followed by their tombstone, and tombstones not following a delete."""
     p = envelope.valid(envelope.parse_topic(_records(spark, data_dir), KEY_ONLY_ROW))
@@ -173,11 +227,18 @@ def tombstone_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select(*MSG, issue.alias("issue")).where(F.col("issue").isNotNull())
 
 
+LATE_MESSAGES_SQL = "WITH " + USERS_CTE + """,
+m AS (SELECT *, max(lsn) OVER (PARTITION BY id ORDER BY "offset" ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             AS max_earlier_lsn FROM users WHERE shape IN ('envelope', 'wrapped') AND lsn IS NOT NULL)
+SELECT partition, "offset", id, lsn, max_earlier_lsn FROM m WHERE max_earlier_lsn > lsn
+"""
+
+
 def late_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users changes that arrived after a newer change of the same key (offset order
     disagrees with log order)."""
     p = _users(spark, data_dir).where(F.col("shape").isin("envelope", "wrapped") & F.col("lsn").isNotNull())
-    ko = KeyedOrder(p, ["id"], ["offset"])
+    ko = KeyedOrder(p, ["id"], ["offset"], hot=_hot_users(spark, data_dir))
     p = ko.running_max_before(ko.df, "lsn", "max_earlier_lsn")
     return p.where(F.col("max_earlier_lsn") > F.col("lsn")).select(
         "partition", "offset", "id", "lsn", "max_earlier_lsn")
@@ -241,6 +302,15 @@ def _changes_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.where(F.col("shape").isin("envelope", "wrapped"))
 
 
+CHANGES_PER_TABLE_HOURLY_SQL = "WITH " + LABELLED_CTE + f""",
+c AS (SELECT DISTINCT ON (topic, key, {_sql_int("e", "$.source.lsn")}) topic,
+             concat_ws('.', e->>'$.source.schema', e->>'$.source.table') AS table_name,
+             make_timestamp({_sql_int("e", "$.source.ts_ms")} // 3600000 * 3600000000) AS hour, e->>'$.op' AS op
+      FROM msgs WHERE label IN ('envelope', 'wrapped'))
+SELECT table_name, hour, op, count(*) AS changes FROM c GROUP BY ALL
+"""
+
+
 def changes_per_table_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct captured changes per source table, op and commit hour; copies count once."""
     ch = _changes_all(spark, data_dir).dropDuplicates(["topic", "key", "lsn"])
@@ -255,6 +325,15 @@ def _lags(spark: SparkSession, data_dir: str) -> DataFrame:
     return ch.withColumn("lag_ms", F.unix_millis(F.col("timestamp")) - F.col("source_ts_ms"))
 
 
+CAPTURE_LAG_STATS_SQL = "WITH " + LABELLED_CTE + f""",
+l AS (SELECT topic, time_bucket(INTERVAL 1 HOUR, timestamp) AS hour,
+             epoch_us(timestamp) // 1000 - {_sql_int("e", "$.source.ts_ms")} AS lag_ms
+      FROM msgs WHERE label IN ('envelope', 'wrapped') AND {_sql_int("e", "$.source.ts_ms")} IS NOT NULL)
+SELECT topic, hour, count(*) AS messages, min(lag_ms) AS min_lag_ms, max(lag_ms) AS max_lag_ms,
+       avg(lag_ms) AS avg_lag_ms FROM l GROUP BY ALL
+"""
+
+
 def capture_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capture lag (broker arrival minus source commit) per topic and hour."""
     return _lags(spark, data_dir).groupBy("topic", floor_hour(F.col("timestamp")).alias("hour")).agg(
@@ -300,15 +379,31 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.045,
 
 # ---------------------------------------------------------------- state from the topic
 
+def _hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return envelope.hot_message_keys(_records(spark, data_dir, USERS))
+
+
+CURRENT_STATE_FROM_TOPIC_SQL = "WITH " + USERS_CTE + """,
+f AS (SELECT *, coalesce(lsn, last_value(lsn IGNORE NULLS) OVER (PARTITION BY id ORDER BY "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS eff_lsn FROM users),
+l AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY id ORDER BY coalesce(eff_lsn, -9223372036854775808) DESC,
+             "offset" DESC) = 1)
+SELECT id, name, email, eff_lsn AS lsn FROM l
+WHERE shape = 'flat' OR (shape IN ('envelope', 'wrapped') AND op IN ('c', 'u', 'r'))
+"""
+
+
 def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current users table rebuilt end to end from the captured messages."""
-    return envelope.current_from_messages(_users(spark, data_dir), ["id", "name", "email"])
+    return envelope.current_from_messages(_users(spark, data_dir), ["id", "name", "email"],
+                                          hot=_hot_users(spark, data_dir))
 
 
 def current_team_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current team with its owner's current name: a join of two mirrored tables."""
-    teams = envelope.current_from_messages(envelope.parse_topic(_records(spark, data_dir, TEAMS), TEAMS_ROW),
-                                           ["id", "name", "owner_id"])
+    team_records = _records(spark, data_dir, TEAMS)
+    teams = envelope.current_from_messages(envelope.parse_topic(team_records, TEAMS_ROW), ["id", "name", "owner_id"],
+                                           hot=envelope.hot_message_keys(team_records))
     users = current_users(spark, data_dir).select(F.col("id").alias("owner_id"), F.col("name").alias("owner_name"))
     return teams.join(users, "owner_id", "left").select(
         F.col("id").alias("team_id"), F.col("name").alias("team_name"), "owner_id", "owner_name")
@@ -321,13 +416,13 @@ def sessions_with_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     first = s.groupBy(F.col("after.id").alias("session_id")).agg(
         F.min(F.struct(F.col("lsn"), F.col("after.user_id").alias("user_id"))).alias("_f")).select(
         "session_id", F.col("_f.user_id").alias("user_id"), F.col("_f.lsn").alias("lsn"))
-    j = envelope.as_of_join(first, "user_id", "lsn", _users(spark, data_dir), "name")
+    j = envelope.as_of_join(first, "user_id", "lsn", _users(spark, data_dir), "name", hot=_hot_users(spark, data_dir))
     return j.select("session_id", "user_id", "lsn", F.col("name_at").alias("user_name"))
 
 
 def restore_user_before_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users updates and deletes with their full previous row restored from history."""
-    r = envelope.restore_before(_users(spark, data_dir), ["id", "name", "email"])
+    r = envelope.restore_before(_users(spark, data_dir), ["id", "name", "email"], hot=_hot_users(spark, data_dir))
     return r.select("partition", "offset", "id", "op", "before_name", "before_email", "restored")
 
 

@@ -12,10 +12,19 @@ CASES = [
     (t.duplicate_messages, t.DUPLICATES_SQL),
     (t.hot_keys_top_k, t.HOT_KEYS_SQL),
     (t.compact_topic, t.COMPACT_SQL),
+    (t.parse_user_changes, t.PARSE_USER_CHANGES_SQL),
+    (t.quarantine_invalid, t.QUARANTINE_SQL),
+    (t.unwrap_users, t.UNWRAP_SQL),
+    (t.include_listed_tables, t.INCLUDE_TABLES_SQL),
+    (t.tombstone_pairing, t.TOMBSTONE_PAIRING_SQL),
+    (t.late_user_messages, t.LATE_MESSAGES_SQL),
+    (t.changes_per_table_hourly, t.CHANGES_PER_TABLE_HOURLY_SQL),
+    (t.capture_lag_stats, t.CAPTURE_LAG_STATS_SQL),
+    (t.current_users, t.CURRENT_STATE_FROM_TOPIC_SQL),
 ]
 
 
-@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+@pytest.mark.parametrize("data", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
 def test_job_matches_sql(spark, job, sql, data):
     d = sf_dir(data)
