@@ -170,6 +170,12 @@ def dedupe_members_stream(spark: SparkSession, data_dir: str, options: dict | No
     return spark.table(table).drop("batch_id")
 
 
+CHANGES_WINDOWED_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, make_timestamp(ts_ms * 1000)) AS window_start, op, count(*) AS changes
+FROM (SELECT DISTINCT lsn, id, op, ts_ms FROM member_changes) GROUP BY ALL
+"""
+
+
 def member_changes_windowed_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Distinct member changes per op in hourly windows of commit time, counted
     continuously; late arrivals count in their own window."""
@@ -184,6 +190,15 @@ STATUS_COLUMNS = ("check_id BIGINT, connector STRING, task_id INT, checked_at TI
                   "worker STRING, trace STRING")
 
 
+CONNECTOR_ALERTS_SQL = """
+WITH p AS (SELECT connector, task_id, checked_at, arg_min(state, check_id) AS state, arg_min(trace, check_id) AS trace
+           FROM connector_status GROUP BY ALL),
+q AS (SELECT *, lag(state) OVER (PARTITION BY connector, task_id ORDER BY checked_at) AS prev FROM p)
+SELECT connector, task_id, checked_at AS failed_at, split_part(trace, chr(10), 1) AS trace_head
+FROM q WHERE state = 'FAILED' AND (prev IS NULL OR prev <> 'FAILED')
+"""
+
+
 def connector_alerts_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Alert each time a connector task is first seen failed after not being failed."""
     s = Scratch(spark, "connector_alerts")

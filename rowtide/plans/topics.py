@@ -178,6 +178,16 @@ def _row_keys(text: F.Column, shape: F.Column) -> F.Column:
             .when(shape == "flat", F.json_object_keys(text)))
 
 
+EVOLVE_SCHEMA_SQL = "WITH " + LABELLED_CTE + f""",
+r AS (SELECT partition, "offset", CASE WHEN label = 'flat' THEN js WHEN label = 'envelope' THEN js->'$.after'
+             ELSE js->'$.payload.after' END AS row
+      FROM msgs WHERE topic = 'appdb.public.users'
+       AND (label = 'flat' OR (label IN ('envelope', 'wrapped') AND e->>'$.op' IN ('c', 'u', 'r'))))
+SELECT partition, "offset", {_sql_int("row", "$.id")} AS id, row->>'$.name' AS name, row->>'$.email' AS email,
+       coalesce(list_contains(json_keys(row), 'email'), false) AS has_email FROM r
+"""
+
+
 def evolve_users_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users rows written before and after ``email`` was added, read as one table in the
     widest shape; ``has_email`` tells whether the field was present (even as null)."""
@@ -190,6 +200,14 @@ def evolve_users_schema(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.coalesce(F.array_contains(keys, "email"), F.lit(False)).alias("has_email"))
 
 
+SCHEMA_DRIFT_SQL = "WITH " + LABELLED_CTE + """,
+r AS (SELECT topic, timestamp, CASE WHEN label = 'flat' THEN js ELSE e->'$.after' END AS row
+      FROM msgs WHERE label = 'flat' OR (label IN ('envelope', 'wrapped') AND json_type(e, '$.after') = 'OBJECT'))
+SELECT topic, array_to_string(list_sort(json_keys(row)), ',') AS fields, count(*) AS messages,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen FROM r GROUP BY ALL
+"""
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct row shape per topic with how often and when it was seen."""
     r = _records(spark, data_dir)
@@ -399,6 +417,28 @@ def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
                                           hot=_hot_users(spark, data_dir))
 
 
+CURRENT_TEAM_OWNERS_SQL = "WITH " + LABELLED_CTE + f""",
+m AS (SELECT topic, "offset", label,
+             CASE WHEN label = 'flat' THEN 'u' ELSE e->>'$.op' END AS op,
+             CASE label WHEN 'tombstone' THEN {_sql_int("TRY(decode(key)::JSON)", "$.id")}
+                        WHEN 'flat' THEN {_sql_int("js", "$.id")}
+                        ELSE CASE WHEN e->>'$.op' = 'd' THEN {_sql_int("e", "$.before.id")}
+                                  ELSE {_sql_int("e", "$.after.id")} END END AS id,
+             {_sql_int("e", "$.source.lsn")} AS lsn,
+             CASE WHEN label = 'flat' THEN js ELSE e->'$.after' END AS row
+      FROM msgs WHERE label <> 'invalid' AND topic IN ('appdb.public.users', 'appdb.public.teams')),
+f AS (SELECT *, coalesce(lsn, last_value(lsn IGNORE NULLS) OVER (PARTITION BY topic, id ORDER BY "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS eff FROM m),
+l AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY topic, id ORDER BY
+             coalesce(eff, -9223372036854775808) DESC, "offset" DESC) = 1),
+cur AS (SELECT * FROM l WHERE label = 'flat' OR (label IN ('envelope', 'wrapped') AND op IN ('c', 'u', 'r')))
+SELECT t.id AS team_id, t.row->>'$.name' AS team_name, {_sql_int("t.row", "$.owner_id")} AS owner_id,
+       u.row->>'$.name' AS owner_name
+FROM cur t LEFT JOIN cur u ON u.topic = 'appdb.public.users' AND u.id = {_sql_int("t.row", "$.owner_id")}
+WHERE t.topic = 'appdb.public.teams'
+"""
+
+
 def current_team_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current team with its owner's current name: a join of two mirrored tables."""
     team_records = _records(spark, data_dir, TEAMS)

@@ -88,3 +88,9 @@ def drop_versions_before(spark: SparkSession, table: str, version: int, column:
     for v in partitions_of(spark, table, column):
         if v < version:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = {v})")
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The storage folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"].rstrip("/")

@@ -19,7 +19,8 @@ from rowtide.functions.messages import LIVE_OPS
 from rowtide.operators import history
 from rowtide.operators.envelope import LOWEST_LSN, is_live_message, valid
 from rowtide.sinks.tables import (drop_versions_before, ensure_namespace, ensure_table,
-                                  latest_version_before, overwrite_partition, partitions_of)
+                                  latest_version_before, overwrite_partition, partitions_of,
+                                  table_location)
 
 
 def ensure_versioned_table(spark: SparkSession, table: str, columns: str, location: str) -> None:
@@ -28,11 +29,16 @@ def ensure_versioned_table(spark: SparkSession, table: str, columns: str, locati
     ensure_table(spark, table, columns + ", version BIGINT", location, partition_by="version")
 
 
-def previous_version(spark: SparkSession, table: str, batch_id: int, empty_schema: str) -> DataFrame:
+def previous_version(spark: SparkSession, table: str, batch_id: int, empty_schema) -> DataFrame:
+    """The newest version stored before micro-batch ``batch_id`` (empty when none).
+
+    It is read from its own folder rather than through the table, so that writing the new
+    version into the same table is not a read-and-overwrite of one target.
+    """
     prev = latest_version_before(spark, table, batch_id)
     if prev is None:
         return spark.createDataFrame([], empty_schema)
-    return spark.table(table).where(F.col("version") == prev).drop("version")
+    return spark.read.schema(empty_schema).parquet(f"{table_location(spark, table)}/version={prev}")
 
 
 def commit_version(df: DataFrame, table: str, batch_id: int) -> None:

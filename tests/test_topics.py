@@ -21,6 +21,9 @@ CASES = [
     (t.changes_per_table_hourly, t.CHANGES_PER_TABLE_HOURLY_SQL),
     (t.capture_lag_stats, t.CAPTURE_LAG_STATS_SQL),
     (t.current_users, t.CURRENT_STATE_FROM_TOPIC_SQL),
+    (t.evolve_users_schema, t.EVOLVE_SCHEMA_SQL),
+    (t.schema_drift, t.SCHEMA_DRIFT_SQL),
+    (t.current_team_owners, t.CURRENT_TEAM_OWNERS_SQL),
 ]
 
 
