@@ -55,3 +55,56 @@ def test_transactions_released_whole(spark, data):
     assert out.where("released_at <= received_at").count() == 0
     assert out.count() == spark.read.parquet(f"{d}/member_changes.parquet").dropDuplicates(["lsn", "id"]).count()
     assert per_tx > 0
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_envelopes_round_trip(spark, data):
+    import json
+    d = sf_dir(data)
+    changes = {(r.lsn, r.id): r for r in m.dedupe_member_changes(spark, d).collect()}
+    got = m.member_envelopes(spark, d).collect()
+    assert len(got) == len(changes)
+    for r in got:
+        env, c = json.loads(r.value), changes[(r.lsn, r.id)]
+        assert set(env) == {"before", "after", "source", "op", "ts_ms", "transaction"}
+        assert env["transaction"] is None and env["op"] == c.op and env["ts_ms"] == c.ts_ms
+        assert env["source"] == {"db": "billingdb", "schema": "public", "table": "members", "lsn": c.lsn,
+                                 "txId": c.tx_id}
+        if c.op == "d":
+            assert env["after"] is None
+            assert env["before"] == {"id": c.id, "name": None, "email": None, "tier": None}
+        else:
+            assert env["before"] is None
+            assert env["after"] == {"id": c.id, "name": c.name, "email": c.email, "tier": c.tier}
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_published_topic_keeps_key_order(spark, data):
+    import json
+    from collections import defaultdict
+    d = sf_dir(data)
+    recs = m.publish_member_messages(spark, d).collect()
+    changes = m.dedupe_member_changes(spark, d).collect()
+    assert len(recs) == len(changes) + sum(1 for c in changes if c.op == "d")
+    by_part = defaultdict(list)
+    parts_of_key = defaultdict(set)
+    for r in recs:
+        assert r.topic == "billingdb.public.members"
+        by_part[r.partition].append(r)
+        parts_of_key[r.key].add(r.partition)
+    assert len(by_part) <= 3 and all(len(p) == 1 for p in parts_of_key.values())
+    for rows in by_part.values():
+        rows.sort(key=lambda r: r.offset)
+        assert [r.offset for r in rows] == list(range(len(rows)))
+        last = {}
+        for r in rows:
+            k = json.loads(r.key)["id"]
+            if r.value is None:
+                assert last[k] == "d"
+                last[k] = "tomb"
+                continue
+            env = json.loads(r.value)
+            assert last.get(k) != "d", "a delete must be followed directly by its tombstone"
+            lsn = env["source"]["lsn"]
+            assert lsn >= last.get((k, "lsn"), lsn)
+            last[k], last[(k, "lsn")] = env["op"], lsn

@@ -71,3 +71,18 @@ def test_alerts_over_many_batches(spark, data, tmp_path):
     d = _arrivals(spark, data, "connector_status", ["checked_at", "check_id"], 4, tmp_path)
     assert_matches_sql(streams.connector_alerts_stream(spark, d, {"maxFilesPerTrigger": 1}),
                        streams.CONNECTOR_ALERTS_SQL, sf_dir(data))
+
+
+def test_new_checkpoint_on_filled_table_is_refused(spark, tmp_path):
+    from rowtide.sources.topic import read_change_stream, table_path
+    from rowtide.streaming import ingest
+    d = sf_dir("sf0.001")
+    spark.sql("CREATE DATABASE IF NOT EXISTS rowtide_refusal")
+    table, loc = "rowtide_refusal.raw", str(tmp_path / "raw")
+    stream = read_change_stream(spark, table_path(d, "topic_records"))
+    first = ingest.drain(stream, table, loc, str(tmp_path / "ck1"))
+    assert first["rows"] == spark.read.parquet(f"{d}/topic_records.parquet").count()
+    again = ingest.drain(stream, table, loc, str(tmp_path / "ck1"))
+    assert again == {"batches": 0, "rows": 0}
+    with pytest.raises(RuntimeError, match="already has rows"):
+        ingest.drain(stream, table, loc, str(tmp_path / "ck2"))
