@@ -83,7 +83,9 @@ def message_label(text: Column, parsed: Column) -> Column:
     5. a top-level integer ``id`` is ``flat``;
     6. anything else is ``invalid``.
     """
-    valid_text = F.call_function("is_valid_utf8", text) & F.json_object_keys(text).isNotNull()
+    # Text that is not one JSON object (empty, truncated, an array, the literal null) parses
+    # to a struct of nulls and so fails rules 3 to 5 below; no second parse is needed.
+    valid_text = F.call_function("is_valid_utf8", text)
     p = parsed["payload"]
     return (
         F.when(text.isNull(), F.lit("tombstone"))

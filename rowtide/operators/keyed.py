@@ -104,9 +104,10 @@ class KeyedOrder:
             out = out.withColumn(nxt, F.coalesce(F.col(nxt), F.col("_sn")))
         return out.drop("_sp", "_sn")
 
-    def running_last(self, df: DataFrame, field: str, out: str) -> DataFrame:
-        """Add the last non-null ``field`` of the key up to and including each row."""
-        w = self.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def running_last(self, df: DataFrame, field: str, out: str, inclusive: bool = True) -> DataFrame:
+        """Add the last non-null ``field`` of the key up to each row, the row itself
+        included unless ``inclusive`` is false."""
+        w = self.window().rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
         res = df.withColumn(out, F.last(field, ignorenulls=True).over(w))
         if not self.split:
             return res

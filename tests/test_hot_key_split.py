@@ -45,3 +45,9 @@ def test_member_jobs_split(spark, tiny_ranges, job, sql, data):
 ], ids=lambda f: f.__name__[5:])
 def test_topic_jobs_split(spark, tiny_ranges, check, data):
     check(spark, data)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_merge_requests_split(spark, tiny_ranges, data):
+    from tests import test_accounts
+    test_accounts.test_merge_matches_sequential_replay(spark, data)
