@@ -178,3 +178,12 @@ def release_whole_transactions(changes: DataFrame, tx: str = "tx_id", arrival: s
     rounds = last.select(tx, F.timestamp_seconds((F.floor(secs / every_seconds) + 1) * every_seconds)
                          .alias("released_at"))
     return ch.join(rounds, tx)
+
+
+def evolve_schema(*versions: DataFrame) -> DataFrame:
+    """Read tables written before and after columns were added as one table: columns are
+    matched by name and a column missing from older rows is null there."""
+    out = versions[0]
+    for v in versions[1:]:
+        out = out.unionByName(v, allowMissingColumns=True)
+    return out

@@ -68,3 +68,10 @@ def add_tombstones(records: DataFrame, op: str = "op") -> DataFrame:
 def partition_for(key: Column, partitions: int) -> Column:
     """The topic partition of a message key: every record of one key lands in one partition."""
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
+
+
+def route_changes(changes: DataFrame, prefix: str, schema: str, table: str,
+                  keys: Sequence[str] = ("id",)) -> DataFrame:
+    """Add ``msg_key`` (the JSON key every change of a row shares) and ``topic``
+    (``prefix.schema.table``)."""
+    return changes.withColumn("msg_key", message_key(keys)).withColumn("topic", topic_name(prefix, schema, table))

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from rowtide.operators import capture, mutations, publish
 from rowtide.operators.sequence import number_rows
 from rowtide.session import work_dir
+from rowtide.sinks.topic import publish_changes
+from rowtide.sources.topic import read_topic
 from rowtide.sources import jdbc
 from rowtide.sources.tables import read_table
 
@@ -151,8 +153,8 @@ def capture_account_changes(spark: SparkSession, data_dir: str, partitions: int
                          F.col("to_snap").cast("string").cast("binary").alias("value"))).alias("headers"))
     recs = number_rows(recs, ["to_snap", "id"], out="offset", start=0, group="partition")
     out = work_dir(spark, "accounts_topic")
-    recs.drop("to_snap", "id").write.mode("errorifexists").parquet(out)
-    back = spark.read.parquet(out)
+    publish_changes(recs.drop("to_snap", "id"), path=out)
+    back = read_topic(spark, out)
     return back.select(
         F.col("headers")[0]["value"].cast("string").cast("int").alias("to_snap"),
         F.from_json(F.col("key").cast("string"), "id BIGINT")["id"].alias("id"),

@@ -18,6 +18,8 @@ from rowtide.functions.stats import lower_median_distinct
 from rowtide.operators import audit, history, publish
 from rowtide.operators.sequence import number_rows
 from rowtide.session import work_dir
+from rowtide.sinks.topic import publish_changes
+from rowtide.sources.topic import read_topic
 from rowtide.sources.tables import read_table
 
 VALUE_COLS = ("name", "email", "tier")
@@ -286,8 +288,7 @@ SELECT DISTINCT lsn, id, '{{"id":' || id || '}}' AS msg_key,
 def member_routes(spark: SparkSession, data_dir: str, prefix: str = SOURCE_DB) -> DataFrame:
     """Each member change with its message key and destination topic."""
     ch = history.distinct_changes(_changes(spark, data_dir))
-    return ch.select("lsn", "id", publish.message_key(["id"]).alias("msg_key"),
-                     publish.topic_name(prefix, SOURCE_SCHEMA, SOURCE_TABLE).alias("topic"))
+    return publish.route_changes(ch, prefix, SOURCE_SCHEMA, SOURCE_TABLE).select("lsn", "id", "msg_key", "topic")
 
 
 ADD_TOMBSTONES_SQL = """
@@ -324,10 +325,8 @@ def publish_member_messages(spark: SparkSession, data_dir: str, partitions: int
     numbered = number_rows(recs, ["lsn", "id", "is_tombstone"], out="offset", start=0,
                            group="partition")
     out = work_dir(spark, "member_topic")
-    (numbered.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-                     "topic", "partition", "offset")
-     .write.mode("errorifexists").partitionBy("partition").parquet(out))
-    back = spark.read.parquet(out)
+    publish_changes(numbered.select("key", "value", "topic", "partition", "offset"), path=out)
+    back = read_topic(spark, out)
     return back.select("topic", "partition", "offset", F.col("key").cast("string").alias("key"),
                        F.col("value").cast("string").alias("value"))
 

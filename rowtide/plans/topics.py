@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.messages import (CONTACTS_ROW, KEY_ONLY_ROW, SESSIONS_ROW, TEAMS_ROW,
                                         USERS_ROW, floor_hour, floor_hour_millis, utc_day,
                                         utf8_text)
-from rowtide.operators import envelope, landed
+from rowtide.operators import envelope, landed, raw
 from rowtide.operators.keyed import KeyedOrder
 from rowtide.session import work_dir
 from rowtide.sources.tables import read_table, spread
@@ -99,7 +99,7 @@ def replay_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each message value as JSON text, every other column dropped."""
-    return _records(spark, data_dir).select(utf8_text("value").alias("json_value"))
+    return raw.decode_value(read_table(spark, data_dir, "topic_records"))
 
 
 def stamp_ingest_time(spark: SparkSession, data_dir: str, clock: datetime | None = DEFAULT_CLOCK) -> DataFrame:
@@ -108,9 +108,8 @@ def stamp_ingest_time(spark: SparkSession, data_dir: str, clock: datetime | None
     ``event_time`` is when the batch was processed, not when the change happened.  With no
     clock the current time is used (one value per query).
     """
-    stamp = F.lit(clock).cast("timestamp") if clock is not None else F.current_timestamp()
-    return _records(spark, data_dir).select(*MSG, utf8_text("value").alias("json_value"),
-                                            stamp.alias("event_time"))
+    r = read_table(spark, data_dir, "topic_records")
+    return raw.stamp_ingest_time(r.select(*MSG, utf8_text("value").alias("json_value")), clock)
 
 
 # ---------------------------------------------------------------- shapes and typed changes

@@ -46,3 +46,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/rowtide/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def with_warehouse(builder: SparkSession.Builder, path: str, catalogs: dict | None = None,
+                   filesystem: dict | None = None) -> SparkSession.Builder:
+    """Point table names at a warehouse folder (for example on an object store).
+
+    ``catalogs`` maps catalog names to their settings (``{"local": {"type": "hadoop",
+    ...}}`` becomes ``spark.sql.catalog.local.type``); ``filesystem`` holds Hadoop filesystem
+    settings such as an endpoint, given without the ``spark.hadoop.`` prefix.  Credentials
+    come from the caller, never from this code.
+    """
+    b = builder.config("spark.sql.warehouse.dir", path)
+    for name, conf in (catalogs or {}).items():
+        for k, v in conf.items():
+            key = f"spark.sql.catalog.{name}" if k == "impl" else f"spark.sql.catalog.{name}.{k}"
+            b = b.config(key, v)
+    for k, v in (filesystem or {}).items():
+        b = b.config(f"spark.hadoop.{k}", v)
+    return b

@@ -94,3 +94,11 @@ def table_location(spark: SparkSession, table: str) -> str:
     """The storage folder of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
     return rows[0]["data_type"].rstrip("/")
+
+
+def skip_empty(write):
+    """Wrap a ``foreachBatch`` writer so that an empty micro-batch causes no DDL and no write."""
+    def guarded(batch: DataFrame, batch_id: int, *args) -> None:
+        if not batch.isEmpty():
+            write(batch, batch_id, *args)
+    return guarded

@@ -21,3 +21,8 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
     return df
+
+
+def scan_table(spark: SparkSession, table: str) -> DataFrame:
+    """``SELECT *`` over a catalog table."""
+    return spark.table(table)
