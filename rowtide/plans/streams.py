@@ -17,6 +17,7 @@ from rowtide.functions.messages import USERS_ROW
 from rowtide.operators import envelope
 from rowtide.session import work_dir
 from rowtide.sinks.tables import ensure_namespace, ensure_table, overwrite_partition
+from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.tables import spread
 from rowtide.sources.topic import read_change_stream, table_path
 from rowtide.streaming import ingest, mirror, reports
@@ -116,11 +117,11 @@ def mirror_members_stream(spark: SparkSession, data_dir: str, options: dict | No
     """Keep the latest state of every member in the streaming state store (deletes kept as
     markers) and publish updated keys into a stored mirror; return its live rows."""
     s = Scratch(spark, "member_mirror")
-    table = s.table("mirror")
-    q = mirror.mirror_stream(_member_stream(spark, data_dir, options), table, s.path("mirror"), s.path("checkpoint"),
-                             cols=STATE_COLS, columns_ddl=MEMBER_STATE, trigger=DRAIN)
+    store = VersionedTable(spark, s.table("mirror"), MEMBER_STATE, s.path("mirror"), ["id"])
+    q = mirror.mirror_stream(_member_stream(spark, data_dir, options), store, s.path("checkpoint"),
+                             cols=STATE_COLS, trigger=DRAIN)
     q.awaitTermination()
-    return mirror.live_rows(mirror.current_version(spark, table)).select(
+    return mirror.live_rows(store.current()).select(
         "id", "name", "email", "tier", "lsn", "ts_ms")
 
 
@@ -128,12 +129,11 @@ def mirror_members_per_batch(spark: SparkSession, data_dir: str, options: dict |
     """Merge each streamed micro-batch of member changes into a stored mirror table,
     safely on retry; return its live rows."""
     s = Scratch(spark, "member_merge")
-    table = s.table("mirror")
+    store = VersionedTable(spark, s.table("mirror"), MEMBER_STATE, s.path("mirror"), ["id"])
     stream = _member_stream(spark, data_dir, options).select("id", "lsn", "op", *STATE_COLS)
-    q = mirror.mirror_merge_per_batch(stream, table, s.path("mirror"), s.path("checkpoint"),
-                                      cols=STATE_COLS, columns_ddl=MEMBER_STATE, trigger=DRAIN)
+    q = mirror.mirror_merge_per_batch(stream, store, s.path("checkpoint"), cols=STATE_COLS, trigger=DRAIN)
     q.awaitTermination()
-    return mirror.live_rows(mirror.current_version(spark, table)).select(
+    return mirror.live_rows(store.current()).select(
         "id", "name", "email", "tier", "lsn", "ts_ms")
 
 
@@ -141,19 +141,19 @@ def mirror_users_stream(spark: SparkSession, data_dir: str, options: dict | None
     """Keep a live mirror of the users table from the message stream, whatever the message
     shape; malformed messages are set aside.  Returns the live rows."""
     s = Scratch(spark, "user_mirror")
-    table, quarantine = s.table("mirror"), s.table("quarantine")
+    quarantine = s.table("quarantine")
     row_cols = ["name", "email"]
-    mirror.ensure_versioned_table(
-        spark, table, mirror.MESSAGE_MIRROR_COLUMNS.format(row="name STRING, email STRING"), s.path("mirror"))
+    store = VersionedTable(spark, s.table("mirror"), mirror.MESSAGE_MIRROR_COLUMNS.format(
+        row="name STRING, email STRING"), s.path("mirror"), ["id"])
     ensure_table(spark, quarantine, QUARANTINE_COLUMNS, s.path("quarantine"))
 
     def write(batch: DataFrame, bid: int) -> None:
-        mirror.merge_messages(envelope.parse_topic(spread(batch), USERS_ROW), bid, table, row_cols, quarantine)
+        mirror.merge_messages(envelope.parse_topic(spread(batch), USERS_ROW), bid, store, row_cols, quarantine)
 
     q = (_topic_stream(spark, data_dir, "appdb.public.users", options).writeStream.foreachBatch(write)
          .option("checkpointLocation", s.path("checkpoint")).trigger(**DRAIN).start())
     q.awaitTermination()
-    m = mirror.current_version(spark, table)
+    m = store.current()
     return m.where("live").select("id", "name", "email", F.col("eff_lsn").alias("lsn"))
 
 
@@ -206,7 +206,8 @@ def connector_alerts_stream(spark: SparkSession, data_dir: str, options: dict |
     ensure_table(spark, alerts, reports.ALERT_COLUMNS, s.path("alerts"))
     stream = read_change_stream(spark, table_path(data_dir, "connector_status"), options=options,
                                 schema=STATUS_COLUMNS)
-    q = reports.failure_alerts(stream, s.table("last_poll"), s.path("last_poll"), alerts,
-                               s.path("checkpoint"), trigger=DRAIN)
+    last_poll = VersionedTable(spark, s.table("last_poll"), reports.ALERT_STATE_COLUMNS, s.path("last_poll"),
+                               ["connector", "task_id"])
+    q = reports.failure_alerts(stream, last_poll, alerts, s.path("checkpoint"), trigger=DRAIN)
     q.awaitTermination()
     return spark.table(alerts).drop("batch_id")

@@ -1,0 +1,81 @@
+"""Keyed state tables stored copy-on-write per hash bucket.
+
+Rows are spread over ``buckets`` hash buckets of their key.  A micro-batch reads the latest
+version of only the buckets its keys fall in, and writes those buckets as a new version
+(partition ``version = batch id``); every other bucket keeps its earlier version.  Writing
+a version is an ``INSERT OVERWRITE`` of that version's partitions, so a retried batch
+rewrites exactly what it wrote before.  Per bucket the two newest versions are kept, which
+is all a retry needs.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rowtide.sinks.tables import ensure_namespace, ensure_table, table_location
+
+BUCKETS_CONF = "rowtide.state.buckets"
+DEFAULT_BUCKETS = 64
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, table: str, columns: str, location: str,
+                 keys: Sequence[str], buckets: int | None = None):
+        self.spark = spark
+        self.table = table
+        self.keys = list(keys)
+        self.buckets = buckets or int(spark.conf.get(BUCKETS_CONF, str(DEFAULT_BUCKETS)))
+        if "." in table:
+            ensure_namespace(spark, table.rsplit(".", 1)[0])
+        ensure_table(spark, table, columns + ", version BIGINT, bucket INT", location,
+                     partition_by="version, bucket")
+        self.location = table_location(spark, table)
+        self.schema = spark.table(table).drop("version", "bucket").schema
+
+    def bucket_of(self) -> Column:
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+
+    def _versions(self) -> dict[int, list[int]]:
+        out: dict[int, list[int]] = {}
+        for row in self.spark.sql(f"SHOW PARTITIONS {self.table}").collect():
+            parts = dict(p.split("=", 1) for p in row[0].split("/"))
+            out.setdefault(int(parts["bucket"]), []).append(int(parts["version"]))
+        return {b: sorted(v) for b, v in out.items()}
+
+    def read(self, buckets: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
+        """The latest version (below ``before``) of the given buckets, or of all of them."""
+        paths = []
+        for b, versions in self._versions().items():
+            if buckets is not None and b not in buckets:
+                continue
+            older = [v for v in versions if before is None or v < before]
+            if older:
+                paths.append(f"{self.location}/version={older[-1]}/bucket={b}")
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def touched(self, batch: DataFrame) -> list[int]:
+        """The buckets a batch's keys fall in (at most ``buckets`` values)."""
+        return [r[0] for r in batch.select(self.bucket_of().alias("b")).distinct().collect()]
+
+    def write(self, df: DataFrame, version: int) -> None:
+        """Store ``df`` (rows of some buckets) as version ``version`` of those buckets."""
+        cols = [f.name for f in self.schema.fields]
+        spark = df.sparkSession
+        view = f"_rowtide_state_{abs(hash((self.table, version))) % 10**9}"
+        df.select(*cols, self.bucket_of().alias("bucket")).createOrReplaceTempView(view)
+        try:
+            spark.sql(f"INSERT OVERWRITE TABLE {self.table} PARTITION (version = {int(version)}, bucket) "
+                      f"SELECT {', '.join('`' + c + '`' for c in cols)}, bucket FROM {view}")
+        finally:
+            spark.catalog.dropTempView(view)
+        for b, versions in self._versions().items():
+            for v in versions[:-2]:
+                self.spark.sql(f"ALTER TABLE {self.table} DROP IF EXISTS PARTITION (version = {v}, bucket = {b})")
+
+    def current(self) -> DataFrame:
+        return self.read()

@@ -1,80 +1,46 @@
 """Mirrors: the latest state of every row, kept current as changes stream in.
 
-The stored mirror is a versioned table (partition ``version`` = micro-batch id): each
-micro-batch reads the newest earlier version, merges its changes and writes its own
-version, so a retried batch rewrites the same version from the same input.  Deletes stay
-in the mirror as markers carrying their log position, so an older change that arrives late
-never revives a row.  Only the latest two versions are kept.
+The stored mirror is a ``VersionedTable``: each micro-batch reads the latest version of the
+hash buckets its keys fall in, merges its changes and writes those buckets as its own
+version, so a retried batch rewrites the same version from the same input and untouched
+buckets are never rewritten.  Deletes stay in the mirror as markers carrying their log
+position, so an older change that arrives late never revives a row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.messages import LIVE_OPS
 from rowtide.operators import history
 from rowtide.operators.envelope import LOWEST_LSN, is_live_message, valid
-from rowtide.sinks.tables import (drop_versions_before, ensure_namespace, ensure_table,
-                                  latest_version_before, overwrite_partition, partitions_of,
-                                  table_location)
-
-
-def ensure_versioned_table(spark: SparkSession, table: str, columns: str, location: str) -> None:
-    if "." in table:
-        ensure_namespace(spark, table.rsplit(".", 1)[0])
-    ensure_table(spark, table, columns + ", version BIGINT", location, partition_by="version")
-
-
-def previous_version(spark: SparkSession, table: str, batch_id: int, empty_schema) -> DataFrame:
-    """The newest version stored before micro-batch ``batch_id`` (empty when none).
-
-    It is read from its own folder rather than through the table, so that writing the new
-    version into the same table is not a read-and-overwrite of one target.
-    """
-    prev = latest_version_before(spark, table, batch_id)
-    if prev is None:
-        return spark.createDataFrame([], empty_schema)
-    return spark.read.schema(empty_schema).parquet(f"{table_location(spark, table)}/version={prev}")
-
-
-def commit_version(df: DataFrame, table: str, batch_id: int) -> None:
-    overwrite_partition(df, table, "version", batch_id)
-    drop_versions_before(df.sparkSession, table, batch_id - 1)
-
-
-def current_version(spark: SparkSession, table: str) -> DataFrame:
-    """The newest committed version of a versioned table."""
-    versions = partitions_of(spark, table, "version")
-    if not versions:
-        return spark.table(table).drop("version").limit(0)
-    return spark.table(table).where(F.col("version") == versions[-1]).drop("version")
+from rowtide.sinks.tables import overwrite_partition
+from rowtide.sinks.versioned import VersionedTable
 
 
 # ---------------------------------------------------------------- typed change logs
 
-def merge_changes(batch: DataFrame, batch_id: int, table: str, keys: Sequence[str], seq: Sequence[str],
-                  cols: Sequence[str], op: str = "op") -> None:
+def merge_changes(batch: DataFrame, batch_id: int, store: VersionedTable, keys: Sequence[str],
+                  seq: Sequence[str], cols: Sequence[str], op: str = "op") -> None:
     """Merge one micro-batch of typed changes into the stored mirror (markers kept)."""
-    spark = batch.sparkSession
-    schema = spark.table(table).drop("version").schema
-    state = previous_version(spark, table, batch_id, schema)
+    if batch.isEmpty():
+        return
+    state = store.read(store.touched(batch), before=batch_id)
     new = history.apply_changes(state, batch, keys, seq, cols, op)
-    commit_version(new.select(*[f.name for f in schema.fields]), table, batch_id)
+    store.write(new, batch_id)
 
 
-def mirror_merge_per_batch(stream: DataFrame, table: str, location: str, checkpoint: str,
+def mirror_merge_per_batch(stream: DataFrame, store: VersionedTable, checkpoint: str,
                            keys: Sequence[str] = ("id",), seq: Sequence[str] = ("lsn",),
                            cols: Sequence[str] = ("name", "email", "tier", "ts_ms"),
-                           columns_ddl: str = "", trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch of a change stream into a stored mirror table."""
-    spark = stream.sparkSession
-    ensure_versioned_table(spark, table, columns_ddl, location)
     w = (stream.writeStream.foreachBatch(
-        lambda df, bid: merge_changes(df, bid, table, keys, seq, cols))
+        lambda df, bid: merge_changes(df, bid, store, keys, seq, cols))
         .option("checkpointLocation", checkpoint))
     return (w.trigger(**trigger) if trigger else w).start()
 
@@ -86,17 +52,15 @@ def latest_per_key_stream(stream: DataFrame, keys: Sequence[str] = ("id",), seq:
     return history.state_markers(stream, keys, seq, cols, op)
 
 
-def mirror_stream(stream: DataFrame, table: str, location: str, checkpoint: str,
+def mirror_stream(stream: DataFrame, store: VersionedTable, checkpoint: str,
                   keys: Sequence[str] = ("id",), seq: Sequence[str] = ("lsn",),
-                  cols: Sequence[str] = ("name", "email", "tier", "ts_ms"), columns_ddl: str = "",
+                  cols: Sequence[str] = ("name", "email", "tier", "ts_ms"),
                   trigger: dict | None = None) -> StreamingQuery:
     """Keep the latest state per key in the state store and publish the keys each
     micro-batch updated into the stored mirror."""
-    spark = stream.sparkSession
-    ensure_versioned_table(spark, table, columns_ddl, location)
     latest = latest_per_key_stream(stream, keys, seq, cols)
     w = (latest.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: merge_changes(df, bid, table, keys, seq, cols))
+        lambda df, bid: merge_changes(df, bid, store, keys, seq, cols))
         .option("checkpointLocation", checkpoint))
     return (w.trigger(**trigger) if trigger else w).start()
 
@@ -111,7 +75,7 @@ MESSAGE_MIRROR_COLUMNS = ("id BIGINT, o1 BIGINT, o2 BIGINT, live BOOLEAN, eff_ls
                           "carry_off BIGINT, carry_lsn BIGINT")
 
 
-def merge_messages(parsed: DataFrame, batch_id: int, table: str, row_cols: Sequence[str],
+def merge_messages(parsed: DataFrame, batch_id: int, store: VersionedTable, row_cols: Sequence[str],
                    quarantine: str | None = None) -> None:
     """Merge one micro-batch of parsed messages (any shape) into a message mirror.
 
@@ -119,16 +83,16 @@ def merge_messages(parsed: DataFrame, batch_id: int, table: str, row_cols: Seque
     latest-offset message that had one, which flat rows and tombstones of later batches
     borrow.  Invalid messages go to ``quarantine`` (raw key and value) when given.
     """
-    spark = parsed.sparkSession
     parsed = parsed.persist()
     try:
+        if parsed.isEmpty():
+            return
         if quarantine:
             bad = parsed.where(F.col("shape") == "invalid").select(
                 "topic", "partition", "offset", "key", "value")
             overwrite_partition(bad, quarantine, "batch_id", batch_id)
-        schema = spark.table(table).drop("version").schema
-        state = previous_version(spark, table, batch_id, schema)
         v = valid(parsed)
+        state = store.read(store.touched(v), before=batch_id)
         carried = state.select("id", F.col("carry_lsn").alias("_state_carry"))
         w = Window.partitionBy("id").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
         v = v.join(carried, "id", "left").withColumn(
@@ -147,6 +111,6 @@ def merge_messages(parsed: DataFrame, batch_id: int, table: str, row_cols: Seque
         new = j.select("id", dec.alias("_x"), car.alias("_y")).select(
             "id", "_x.o1", "_x.o2", "_x.live", "_x.eff_lsn", *[F.col(f"_x.{c}") for c in row_cols],
             "_y.carry_off", "_y.carry_lsn")
-        commit_version(new, table, batch_id)
+        store.write(new, batch_id)
     finally:
         parsed.unpersist()

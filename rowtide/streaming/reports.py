@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.messages import first_line
 from rowtide.sinks.tables import overwrite_partition
-from rowtide.streaming.mirror import commit_version, ensure_versioned_table, previous_version
+from rowtide.sinks.versioned import VersionedTable
 
 
 def dedupe_stream(stream: DataFrame, keys: Sequence[str] = ("lsn", "id")) -> DataFrame:
@@ -51,15 +51,16 @@ ALERT_STATE_COLUMNS = "connector STRING, task_id INT, checked_at TIMESTAMP, stat
 ALERT_COLUMNS = "connector STRING, task_id INT, failed_at TIMESTAMP, trace_head STRING, batch_id BIGINT"
 
 
-def failure_alerts_batch(polls: DataFrame, batch_id: int, state_table: str, alerts_table: str) -> None:
+def failure_alerts_batch(polls: DataFrame, batch_id: int, last_poll: VersionedTable, alerts_table: str) -> None:
     """Alerts of one micro-batch of polls: a poll is an alert when it is FAILED and the
-    task's previous poll (possibly from an earlier batch, kept in the state table) is not.
-    Polls recorded twice at one time count once (least ``check_id``)."""
-    spark = polls.sparkSession
-    last = previous_version(spark, state_table, batch_id, ALERT_STATE_COLUMNS)
+    task's previous poll (possibly from an earlier batch, kept in the ``last_poll`` state
+    table) is not.  Polls recorded twice at one time count once (least ``check_id``)."""
+    if polls.isEmpty():
+        return
     p = polls.groupBy("connector", "task_id", "checked_at").agg(
         F.min(F.struct("check_id", "state", "trace")).alias("_p")).select(
         "connector", "task_id", "checked_at", "_p.state", "_p.trace", F.lit(False).alias("_old"))
+    last = last_poll.read(last_poll.touched(p), before=batch_id)
     both = p.unionByName(last.select("connector", "task_id", "checked_at", "state",
                                      F.lit(None).cast("string").alias("trace"), F.lit(True).alias("_old")))
     w = Window.partitionBy("connector", "task_id").orderBy("checked_at", F.col("_old").desc())
@@ -70,13 +71,11 @@ def failure_alerts_batch(polls: DataFrame, batch_id: int, state_table: str, aler
                                       first_line(F.col("trace")).alias("trace_head")),
                         alerts_table, "batch_id", batch_id)
     newest = both.groupBy("connector", "task_id").agg(F.max(F.struct("checked_at", "state")).alias("_l"))
-    commit_version(newest.select("connector", "task_id", "_l.checked_at", "_l.state"), state_table, batch_id)
+    last_poll.write(newest.select("connector", "task_id", "_l.checked_at", "_l.state"), batch_id)
 
 
-def failure_alerts(stream: DataFrame, state_table: str, state_location: str, alerts_table: str,
+def failure_alerts(stream: DataFrame, last_poll: VersionedTable, alerts_table: str,
                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    spark = stream.sparkSession
-    ensure_versioned_table(spark, state_table, ALERT_STATE_COLUMNS, state_location)
-    w = (stream.writeStream.foreachBatch(lambda df, bid: failure_alerts_batch(df, bid, state_table, alerts_table))
+    w = (stream.writeStream.foreachBatch(lambda df, bid: failure_alerts_batch(df, bid, last_poll, alerts_table))
          .option("checkpointLocation", checkpoint))
     return (w.trigger(**trigger) if trigger else w).start()
