@@ -137,7 +137,7 @@ def merge_requests(table: DataFrame, requests: DataFrame, rejected: DataFrame, l
                    key: str = "id", set_cols: Sequence[str] = ("name", "email", "plan"),
                    order: Sequence[str] = ("requested_at", "request_id"),
                    defaults: dict | None = None, stamp: str = "updated_at",
-                   action: str = "action", request_id: str = "request_id"):
+                   action: str = "action", request_id: str = "request_id", stage: str | None = None):
     """Apply staged insert, update and delete requests in order, as a sequence of DML
     statements would, but for all keys at once.
 
@@ -147,6 +147,8 @@ def merge_requests(table: DataFrame, requests: DataFrame, rejected: DataFrame, l
     each request follows from the last insert or delete before it, which a running
     ``last(..., ignorenulls)`` gives without replaying the sequence.  Returns the new table,
     the applied changes (``c``, ``u``, ``d``) and the refused requests with their reason.
+    ``stage`` names a folder where the per-request decisions are written once and shared by
+    the three results.
     """
     defaults = defaults or {}
     ok = requests.join(rejected.select(request_id).distinct(), request_id, "left_anti")
@@ -163,6 +165,11 @@ def merge_requests(table: DataFrame, requests: DataFrame, rejected: DataFrame, l
     applied = (((F.col(action) == "insert") & ~live_before)
                | (F.col(action).isin("update", "delete") & live_before))
     ev = ev.withColumn("_applied", applied).withColumn("_live_before", live_before)
+    if stage is not None:
+        # Every request's decision is written once; the table, the changes and the refusals
+        # below are all read from it instead of recomputing the ordered scan three times.
+        ev.write.mode("errorifexists").parquet(stage)
+        ev = ev.sparkSession.read.parquet(stage)
 
     done = ev.where("_applied")
     changes = done.select(

@@ -315,10 +315,10 @@ def merge_account_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reqs = _requests(spark, data_dir)
     rejected = mutations.constraint_violations(reqs)
+    out = work_dir(spark, "accounts_merge")
     new, changes, refused = mutations.merge_requests(
         _snapshot(spark, data_dir, 4), reqs, rejected, _last_account_id(spark, data_dir),
-        defaults={"balance_cents": 0})
-    out = work_dir(spark, "accounts_merge")
+        defaults={"balance_cents": 0}, stage=f"{out}/decisions")
     refused.write.mode("errorifexists").parquet(f"{out}/quarantine")
     changes.write.mode("errorifexists").parquet(f"{out}/changes")
     new.write.mode("errorifexists").parquet(f"{out}/accounts")
