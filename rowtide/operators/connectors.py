@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.messages import first_line
+from rowtide.operators.keyed import KeyedOrder
 
 
 def downtime_intervals(status: DataFrame) -> DataFrame:
@@ -13,20 +14,20 @@ def downtime_intervals(status: DataFrame) -> DataFrame:
 
     A poll time (distinct ``checked_at`` per connector) is down when any task reported a state
     other than RUNNING.  Runs of consecutive down polls are islands: a run starts where the
-    previous poll was up, and a running count of starts numbers the runs.
+    previous poll was up, and a running count of starts numbers the runs.  The per-connector
+    scans go through ``KeyedOrder``, so a connector with most of the polls is still split.
     """
     polls = status.groupBy("connector", "checked_at").agg(
         F.max((F.col("state") != "RUNNING").cast("int")).alias("_down"),
         F.collect_set(F.when(F.col("state") != "RUNNING", F.col("state"))).alias("_states"))
-    w = Window.partitionBy("connector").orderBy("checked_at")
-    polls = (polls.withColumn("_prev_down", F.lag("_down", 1, 0).over(w))
-             .withColumn("_next_at", F.lead("checked_at").over(w)))
-    polls = polls.withColumn("_start", ((F.col("_down") == 1) & (F.col("_prev_down") == 0)).cast("int"))
-    polls = polls.withColumn("_run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    ko = KeyedOrder(polls, ["connector"], ["checked_at"])
+    polls = ko.neighbours(ko.df, ["_down", "checked_at"])
+    start = (F.col("_down") == 1) & (F.coalesce(F.col("_prev._down"), F.lit(0)) == 0)
+    polls = ko.running_sum(polls.withColumn("_start", start.cast("int")), "_start", "_run")
     down = polls.where(F.col("_down") == 1)
     return down.groupBy("connector", "_run").agg(
         F.min("checked_at").alias("down_from"),
-        F.max(F.struct("checked_at", "_next_at")).alias("_last"),
+        F.max(F.struct(F.col("checked_at"), F.col("_next.checked_at").alias("_next_at"))).alias("_last"),
         F.count(F.lit(1)).alias("polls"),
         F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("_states")))), ",").alias("states"),
     ).select("connector", "down_from", F.col("_last._next_at").alias("up_at"), "polls", "states")
@@ -40,8 +41,8 @@ def state_changes(status: DataFrame) -> DataFrame:
     polls = status.groupBy("connector", "task_id", "checked_at").agg(
         F.min(F.struct("check_id", "state")).alias("_p")).select(
         "connector", "task_id", "checked_at", F.col("_p.state").alias("state"))
-    w = Window.partitionBy("connector", "task_id").orderBy("checked_at")
-    polls = polls.withColumn("from_state", F.lag("state").over(w))
+    ko = KeyedOrder(polls, ["connector", "task_id"], ["checked_at"])
+    polls = ko.neighbours(ko.df, ["state"], nxt=None).withColumn("from_state", F.col("_prev.state"))
     return polls.where(F.col("from_state").isNotNull() & (F.col("from_state") != F.col("state"))).select(
         "connector", "task_id", F.col("checked_at").alias("changed_at"), "from_state",
         F.col("state").alias("to_state"))

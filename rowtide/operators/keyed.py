@@ -130,3 +130,15 @@ class KeyedOrder:
             self._ranges().rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
         res = self._stitch(res, summ)
         return res.withColumn(out, F.greatest(F.col(out), F.col("_carry"))).drop("_carry")
+
+    def running_sum(self, df: DataFrame, field: str, out: str) -> DataFrame:
+        """Add the sum of ``field`` over the key's rows up to and including each row."""
+        w = self.window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        res = df.withColumn(out, F.sum(field).over(w))
+        if not self.split:
+            return res
+        summ = df.where("_hot").groupBy(*self.keys, "_b").agg(F.sum(field).alias("_bs"))
+        summ = summ.select(*self.keys, "_b", F.sum("_bs").over(
+            self._ranges().rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
+        res = self._stitch(res, summ)
+        return res.withColumn(out, F.col(out) + F.coalesce(F.col("_carry"), F.lit(0))).drop("_carry")

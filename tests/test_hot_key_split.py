@@ -51,3 +51,11 @@ def test_topic_jobs_split(spark, tiny_ranges, check, data):
 def test_merge_requests_split(spark, tiny_ranges, data):
     from tests import test_accounts
     test_accounts.test_merge_matches_sequential_replay(spark, data)
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_connector_jobs_split(spark, tiny_ranges, data):
+    from rowtide.plans import connectors as c
+    d = sf_dir(data)
+    assert_matches_sql(c.connector_downtime(spark, d), c.DOWNTIME_SQL, d)
+    assert_matches_sql(c.connector_transitions(spark, d), c.STATE_CHANGES_SQL, d)
