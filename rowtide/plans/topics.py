@@ -448,6 +448,42 @@ def current_team_owners(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("team_id"), F.col("name").alias("team_name"), "owner_id", "owner_name")
 
 
+# Users messages with their effective log position and order key, in DuckDB SQL.
+_USERS_ORDERED = USERS_CTE.rstrip() + """,
+uf AS (SELECT *, coalesce(lsn, last_value(lsn IGNORE NULLS) OVER (PARTITION BY id ORDER BY "offset"
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS eff FROM users),
+uo AS (SELECT *, coalesce(eff, -9223372036854775808) AS o1,
+              shape = 'flat' OR (shape IN ('envelope', 'wrapped') AND op IN ('c', 'u', 'r')) AS live FROM uf)
+"""
+
+SESSIONS_AS_OF_SQL = "WITH " + _USERS_ORDERED.rstrip() + f""",
+s AS (SELECT {_sql_int("e", "$.after.id")} AS session_id, {_sql_int("e", "$.after.user_id")} AS user_id,
+             {_sql_int("e", "$.source.lsn")} AS lsn
+      FROM msgs WHERE topic = 'appdb.audit.sessions' AND label IN ('envelope', 'wrapped')
+       AND e->>'$.op' IN ('c', 'r')
+      QUALIFY row_number() OVER (PARTITION BY session_id ORDER BY lsn NULLS FIRST, user_id NULLS FIRST) = 1),
+m AS (SELECT s.session_id, arg_max(struct_pack(live := u.live, name := u.name),
+                                    struct_pack(a := u.o1, b := u."offset")) AS last_msg
+      FROM s LEFT JOIN uo u ON u.id = s.user_id AND u.o1 <= s.lsn GROUP BY s.session_id)
+SELECT s.session_id, s.user_id, s.lsn, CASE WHEN m.last_msg.live THEN m.last_msg.name END AS user_name
+FROM s JOIN m USING (session_id)
+"""
+
+RESTORE_BEFORE_SQL = "WITH " + _USERS_ORDERED.rstrip() + """,
+nt AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY o1, "offset") AS pos FROM uo WHERE shape <> 'tombstone'),
+p AS (SELECT t.partition, t."offset", max(b.pos) AS bpos FROM nt t JOIN nt b
+        ON b.id = t.id AND b.pos < t.pos AND b.lsn IS DISTINCT FROM t.lsn
+      WHERE t.shape IN ('envelope', 'wrapped') AND t.op IN ('u', 'd') GROUP BY t.partition, t."offset")
+SELECT t.partition, t."offset", t.id, t.op,
+       CASE WHEN b.op <> 'd' THEN b.name ELSE t.before_name END AS before_name,
+       CASE WHEN b.op <> 'd' THEN b.email ELSE t.before_email END AS before_email,
+       coalesce(b.op <> 'd', false) AS restored
+FROM nt t LEFT JOIN p ON p.partition = t.partition AND p."offset" = t."offset"
+LEFT JOIN nt b ON b.id = t.id AND b.pos = p.bpos
+WHERE t.shape IN ('envelope', 'wrapped') AND t.op IN ('u', 'd')
+"""
+
+
 def sessions_with_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each captured session with its user's name as it stood at the session's log position."""
     s = envelope.parse_topic(_records(spark, data_dir, SESSIONS), SESSIONS_ROW)
@@ -465,6 +501,31 @@ def restore_user_before_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("partition", "offset", "id", "op", "before_name", "before_email", "restored")
 
 
+# The same labels over the landed text, one row per message from its first landing.
+LANDED_LABELLED_CTE = """
+fl AS (SELECT * FROM landed_events QUALIFY row_number() OVER (PARTITION BY topic, partition, "offset"
+       ORDER BY batch_id, event_time, key NULLS FIRST, json_value NULLS FIRST) = 1),
+t AS (SELECT * REPLACE (json_value AS value), json_value AS txt FROM (SELECT *, NULL AS value FROM fl)),
+""" + LABELLED_CTE[LABELLED_CTE.index("j AS"):]
+
+CURRENT_CONTACTS_SQL = "WITH " + LANDED_LABELLED_CTE.rstrip() + f""",
+m AS (SELECT "offset", label, CASE WHEN label = 'flat' THEN 'u' ELSE e->>'$.op' END AS op,
+             CASE label WHEN 'tombstone' THEN {_sql_int("TRY(key::JSON)", "$.id")}
+                        WHEN 'flat' THEN {_sql_int("js", "$.id")}
+                        ELSE CASE WHEN e->>'$.op' = 'd' THEN {_sql_int("e", "$.before.id")}
+                                  ELSE {_sql_int("e", "$.after.id")} END END AS id,
+             {_sql_int("e", "$.source.lsn")} AS lsn,
+             CASE WHEN label = 'flat' THEN js ELSE e->'$.after' END AS row
+      FROM msgs WHERE label <> 'invalid'),
+f AS (SELECT *, coalesce(lsn, last_value(lsn IGNORE NULLS) OVER (PARTITION BY id ORDER BY "offset"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)) AS eff FROM m),
+l AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY id ORDER BY
+             coalesce(eff, -9223372036854775808) DESC, "offset" DESC) = 1)
+SELECT id, row->>'$.full_name' AS full_name, row->>'$.phone' AS phone, row->>'$.city' AS city, eff AS lsn
+FROM l WHERE label = 'flat' OR (label IN ('envelope', 'wrapped') AND op IN ('c', 'u', 'r'))
+"""
+
+
 def current_contacts_from_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current contacts table, rebuilt from the raw landed JSON text.
 

@@ -24,6 +24,9 @@ CASES = [
     (t.evolve_users_schema, t.EVOLVE_SCHEMA_SQL),
     (t.schema_drift, t.SCHEMA_DRIFT_SQL),
     (t.current_team_owners, t.CURRENT_TEAM_OWNERS_SQL),
+    (t.current_contacts_from_landed, t.CURRENT_CONTACTS_SQL),
+    (t.sessions_with_user_as_of, t.SESSIONS_AS_OF_SQL),
+    (t.restore_user_before_images, t.RESTORE_BEFORE_SQL),
 ]
 
 
