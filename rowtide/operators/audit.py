@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.messages import LIVE_OPS, floor_hour_millis, millis_to_timestamp
 from rowtide.operators.history import distinct_changes
-from rowtide.operators.keyed import KeyedOrder
+from rowtide.operators.keyed import KeyedOrder, hot_keys
 
 
 def _eq_all(a: Sequence[Column], b: Sequence[Column]) -> Column:
@@ -32,7 +32,9 @@ def noop_updates(changes: DataFrame, keys=("id",), seq="lsn",
                  cols: Sequence[str] = ("name", "email", "tier")) -> DataFrame:
     """Updates whose values equal the key's previous live change exactly (null equals null)."""
     ch = distinct_changes(changes, keys, [seq])
-    ko = KeyedOrder(ch, keys, [seq])
+    # Hot keys are counted on the key column of the raw log (copies included): one
+    # column read and a partial aggregate, instead of a second pass over the deduped log.
+    ko = KeyedOrder(ch, keys, [seq], hot=hot_keys(changes.select(*keys), list(keys)))
     ch = ko.neighbours(ko.df, ["op", *cols], prev="_prev", nxt=None)
     same = _eq_all([F.col(c) for c in cols], [F.col(f"_prev.{c}") for c in cols])
     return ch.where(
@@ -43,7 +45,9 @@ def noop_updates(changes: DataFrame, keys=("id",), seq="lsn",
 def orphan_changes(changes: DataFrame, keys=("id",), seq="lsn") -> DataFrame:
     """Updates and deletes of keys with no live row at that point, with the reason."""
     ch = distinct_changes(changes, keys, [seq])
-    ko = KeyedOrder(ch, keys, [seq])
+    # Hot keys are counted on the key column of the raw log (copies included): one
+    # column read and a partial aggregate, instead of a second pass over the deduped log.
+    ko = KeyedOrder(ch, keys, [seq], hot=hot_keys(changes.select(*keys), list(keys)))
     ch = ko.neighbours(ko.df, ["op"], prev="_prev", nxt=None)
     reason = (F.when(F.col("_prev").isNull(), F.lit("no_prior_row"))
               .when(F.col("_prev.op") == "d", F.lit("after_delete")))
@@ -73,7 +77,7 @@ def late_changes(changes: DataFrame, keys=("id",), seq="lsn", arrival="received_
     # One row per key and arrival instant first (a partial aggregate), so "strictly
     # earlier" is simply "an earlier row" and ties in arrival time never count.
     per = ch.groupBy(*keys, arrival).agg(F.max(seq).alias("_m"))
-    ko = KeyedOrder(per, keys, [arrival])
+    ko = KeyedOrder(per, keys, [arrival], hot=hot_keys(changes.select(*keys), list(keys)))
     earlier = ko.running_max_before(ko.df, "_m", "overtaken_by").select(*keys, arrival, "overtaken_by")
     ch = ch.join(earlier, [*keys, arrival])
     return ch.where(F.col("overtaken_by") > F.col(seq)).select(seq, *keys, arrival, "overtaken_by")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.messages import LIVE_OPS, millis_to_timestamp
-from rowtide.operators.keyed import KeyedOrder
+from rowtide.operators.keyed import KeyedOrder, hot_keys
 
 
 def distinct_changes(changes: DataFrame, keys: Sequence[str] = ("id",),
@@ -94,7 +94,9 @@ def row_history(changes: DataFrame, keys: Sequence[str] = ("id",), seq: str = "l
     Columns: keys, cols, valid_from_lsn, valid_from, valid_to_lsn, valid_to, is_current.
     """
     ch = distinct_changes(changes, keys, [seq])
-    ko = KeyedOrder(ch, keys, [seq])
+    # Hot keys are counted on the key column of the raw log (copies included): one
+    # column read and a partial aggregate, instead of a second pass over the deduped log.
+    ko = KeyedOrder(ch, keys, [seq], hot=hot_keys(changes.select(*keys), list(keys)))
     nxt = ko.neighbours(ko.df, [F.col(seq).alias("l"), F.col(ts_ms).alias("t")], prev=None, nxt="_next")
     return (
         nxt.where(F.col(op).isin(*LIVE_OPS))

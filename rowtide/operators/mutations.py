@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.operators.keyed import KeyedOrder
+from rowtide.operators.keyed import KeyedOrder, hot_keys
 from rowtide.operators.sequence import number_rows
 
 
@@ -159,7 +159,7 @@ def merge_requests(table: DataFrame, requests: DataFrame, rejected: DataFrame, l
     start = table.select(key, F.lit(True).alias("_init"))
     ev = keyed.join(start, key, "left")
     marker = F.when(F.col(action) == "insert", F.lit(True)).when(F.col(action) == "delete", F.lit(False))
-    ko = KeyedOrder(ev.withColumn("_m", marker), [key], list(order))
+    ko = KeyedOrder(ev.withColumn("_m", marker), [key], list(order), hot=hot_keys(requests.select(key), [key]))
     ev = ko.running_last(ko.df, "_m", "_prev", inclusive=False).drop("_b", "_hot")
     live_before = F.coalesce(F.col("_prev"), F.col("_init"), F.lit(False))
     applied = (((F.col(action) == "insert") & ~live_before)

@@ -19,7 +19,7 @@ from rowtide.functions.messages import (CONTACTS_ROW, KEY_ONLY_ROW, SESSIONS_ROW
                                         USERS_ROW, floor_hour, floor_hour_millis, utc_day,
                                         utf8_text)
 from rowtide.operators import envelope, landed, raw
-from rowtide.operators.keyed import KeyedOrder
+from rowtide.operators.keyed import KeyedOrder, hot_keys
 from rowtide.session import work_dir
 from rowtide.sources.tables import read_table, spread
 
@@ -237,7 +237,8 @@ def tombstone_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     p = envelope.valid(envelope.parse_topic(_records(spark, data_dir), KEY_ONLY_ROW))
     is_delete = F.col("shape").isin("envelope", "wrapped") & (F.col("op") == "d")
     p = p.select(*MSG, "key", is_delete.alias("_del"), (F.col("shape") == "tombstone").alias("_tomb"))
-    ko = KeyedOrder(p, ["topic", "partition", "key"], ["offset"])
+    msg_key = ["topic", "partition", "key"]
+    ko = KeyedOrder(p, msg_key, ["offset"], hot=hot_keys(_records(spark, data_dir).select(*msg_key), msg_key))
     p = ko.neighbours(ko.df, ["_del", "_tomb"])
     issue = (F.when(F.col("_del") & ~F.coalesce(F.col("_next._tomb"), F.lit(False)), F.lit("delete_without_tombstone"))
              .when(F.col("_tomb") & ~F.coalesce(F.col("_prev._del"), F.lit(False)), F.lit("tombstone_without_delete")))
