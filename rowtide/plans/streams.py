@@ -90,8 +90,7 @@ def land_user_changes_stream(spark: SparkSession, data_dir: str, options: dict |
     quarantine table with their raw key and value; return the typed table."""
     s = Scratch(spark, "typed_users")
     typed, quarantine = s.table("user_changes"), s.table("quarantine")
-    ensure_table(spark, typed, TYPED_USER_COLUMNS.replace(", batch_id BIGINT", "") + ", batch_id BIGINT",
-                 s.path("user_changes"))
+    ensure_table(spark, typed, TYPED_USER_COLUMNS, s.path("user_changes"))
     ensure_table(spark, quarantine, QUARANTINE_COLUMNS, s.path("quarantine"))
 
     def write(batch: DataFrame, bid: int) -> None:

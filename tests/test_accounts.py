@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import json
+from datetime import timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowtide.plans import accounts as a
 from tests.conftest import assert_matches_sql, duck, sf_dir
@@ -90,4 +90,4 @@ def test_merge_matches_sequential_replay(spark, data):
     for k, (name, email, plan, bal, at) in want.items():
         r = got[k]
         assert (r.name, r.email, r.plan, r.balance_cents) == (name, email, plan, bal)
-        assert r.updated_at.replace(tzinfo=None) == at.replace(tzinfo=None) if hasattr(at, "tzinfo") else True
+        assert r.updated_at.replace(tzinfo=None) == at.astimezone(timezone.utc).replace(tzinfo=None)
