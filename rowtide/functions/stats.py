@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.session import checkpoint_root
+
 
 def kth_smallest(df: DataFrame, col: str, k: int, accuracy: int = 10_000,
                  max_collect: int = 100_000):
@@ -41,7 +43,10 @@ def kth_smallest(df: DataFrame, col: str, k: int, accuracy: int = 10_000,
 
 def lower_median_distinct(df: DataFrame, col: str):
     """The lower median of the distinct non-null values of ``col``."""
-    d = df.select(col).where(F.col(col).isNotNull()).distinct()
+    checkpoint_root(df.sparkSession)
+    # The distinct values are written once to the shared checkpoint folder, so the rounds of
+    # the selection below read them instead of recomputing the distinct shuffle each time.
+    d = df.select(col).where(F.col(col).isNotNull()).distinct().checkpoint(eager=True)
     n = d.count()
     if n == 0:
         return None

@@ -165,21 +165,22 @@ def snapshot_handover(changes: DataFrame, snapshot_op: str = "r", keys: Sequence
     return snap.unionByName(live.withColumn("phase", F.lit("stream"))), position
 
 
-def release_whole_transactions(changes: DataFrame, tx: str = "tx_id", arrival: str = "received_at",
-                               every_seconds: int = 3600, keys: Sequence[str] = ("id",),
-                               seq: str = "lsn") -> DataFrame:
+def release_whole_transactions(changes: DataFrame, tx: str | Sequence[str] = "tx_id",
+                               arrival: str = "received_at", every_seconds: int = 3600,
+                               keys: Sequence[str] = ("id",), seq: str = "lsn") -> DataFrame:
     """Assign every change to the delivery round in which its whole transaction is present.
 
     Delivery runs every ``every_seconds`` of arrival time; a transaction is released in the
     first round after its last change arrived, so a reader never sees part of one.  Adds
     ``released_at``.  The per-transaction summary is an aggregate joined back on ``tx``.
     """
+    txs = [tx] if isinstance(tx, str) else list(tx)
     ch = distinct_changes(changes, keys, [seq])
-    last = ch.groupBy(tx).agg(F.max(arrival).alias("_last"))
+    last = ch.groupBy(*txs).agg(F.max(arrival).alias("_last"))
     secs = F.unix_seconds(F.col("_last"))
-    rounds = last.select(tx, F.timestamp_seconds((F.floor(secs / every_seconds) + 1) * every_seconds)
+    rounds = last.select(*txs, F.timestamp_seconds((F.floor(secs / every_seconds) + 1) * every_seconds)
                          .alias("released_at"))
-    return ch.join(rounds, tx)
+    return ch.join(rounds, txs)
 
 
 def evolve_schema(*versions: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.stats import lower_median_distinct
-from rowtide.operators import audit, history, publish
+from rowtide.functions.messages import KEY_ONLY_ROW
+from rowtide.operators import audit, envelope, history, publish
 from rowtide.operators.sequence import number_rows
 from rowtide.session import work_dir
 from rowtide.sinks.topic import publish_changes
 from rowtide.sources.topic import read_topic
-from rowtide.sources.tables import read_table
+from rowtide.sources.tables import read_table, spread
 
 VALUE_COLS = ("name", "email", "tier")
 STATE_COLS = ("id", "name", "email", "tier", "lsn", "ts_ms")
@@ -342,8 +343,24 @@ def snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def whole_transaction_batches(spark: SparkSession, data_dir: str, every_seconds: int = 3600) -> DataFrame:
-    """Deliver member changes in hourly rounds of arrival time, each transaction whole:
-    a change is released in the first round after the last change of its transaction
-    arrived.  One row per change with its release time."""
-    out = history.release_whole_transactions(_changes(spark, data_dir), every_seconds=every_seconds)
-    return out.select("released_at", "tx_id", "lsn", "id", "op", "received_at")
+    """Deliver changes downstream in hourly rounds of arrival time, each source transaction
+    whole: a change is released in the first round after the last change of its transaction
+    arrived, so a reader never sees part of a transaction.
+
+    Covers the members log (``tx_id``, arrival ``received_at``) and the captured topics
+    (envelope ``source.txId`` per source database, arrival = broker timestamp; a transaction
+    may span the topics of one database).  One row per distinct change with its source.
+    """
+    members_part = history.release_whole_transactions(_changes(spark, data_dir), every_seconds=every_seconds)
+    members_part = members_part.select(
+        F.lit(f"{SOURCE_DB}.{SOURCE_SCHEMA}.{SOURCE_TABLE}").alias("source"), "released_at", "tx_id", "lsn",
+        "id", "op", F.col("received_at").alias("arrived_at"))
+    parsed = envelope.parse_topic(spread(read_table(spark, data_dir, "topic_records")), KEY_ONLY_ROW)
+    changes = parsed.where(F.col("shape").isin("envelope", "wrapped") & F.col("tx_id").isNotNull()).withColumn(
+        "source_db", F.substring_index(F.col("topic"), ".", 1))
+    topic_part = history.release_whole_transactions(
+        changes, tx=["source_db", "tx_id"], arrival="timestamp", every_seconds=every_seconds,
+        keys=("topic", "id"), seq="lsn")
+    topic_part = topic_part.select(F.col("topic").alias("source"), "released_at", "tx_id", "lsn", "id", "op",
+                                   F.col("timestamp").alias("arrived_at"))
+    return members_part.unionByName(topic_part)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.plans import members as m
 from tests.conftest import assert_matches_sql, sf_dir
@@ -49,12 +50,17 @@ def test_handover_replays_to_current_state(spark, data):
 def test_transactions_released_whole(spark, data):
     d = sf_dir(data)
     out = m.whole_transaction_batches(spark, d)
-    per_tx = out.groupBy("tx_id").agg({"released_at": "count"}).count()
-    rounds = out.select("tx_id", "released_at").distinct().groupBy("tx_id").count()
-    assert rounds.where("count > 1").count() == 0
-    assert out.where("released_at <= received_at").count() == 0
-    assert out.count() == spark.read.parquet(f"{d}/member_changes.parquet").dropDuplicates(["lsn", "id"]).count()
-    assert per_tx > 0
+    rounds = out.select("source", "tx_id", "released_at").distinct()
+    members_tx = rounds.where("source = 'billingdb.public.members'").groupBy("tx_id").count()
+    assert members_tx.where("count > 1").count() == 0
+    topic_tx = (rounds.where("source <> 'billingdb.public.members'")
+                .withColumn("db", F.substring_index("source", ".", 1))
+                .select("db", "tx_id", "released_at").distinct().groupBy("db", "tx_id").count())
+    assert topic_tx.where("count > 1").count() == 0
+    assert out.where("released_at <= arrived_at").count() == 0
+    n_members = spark.read.parquet(f"{d}/member_changes.parquet").dropDuplicates(["lsn", "id"]).count()
+    assert out.where("source = 'billingdb.public.members'").count() == n_members
+    assert out.where("source <> 'billingdb.public.members'").count() > 0
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
