@@ -204,3 +204,14 @@ def test_versioned_state_rewrites_only_touched_buckets(spark, tmp_path):
     versions = store._versions()
     assert sorted(versions[touched[0]]) == [0, 1]
     assert all(v == [0] for b, v in versions.items() if b != touched[0])
+
+
+def test_kth_smallest_by_bracketing(spark):
+    import random
+    from rowtide.functions.stats import kth_smallest
+    rnd = random.Random(3)
+    values = [rnd.randrange(-10**12, 10**12) for _ in range(5000)] + [None] * 7
+    df = spark.createDataFrame([(v,) for v in values], "x bigint").repartition(6)
+    ordered = sorted(v for v in values if v is not None)
+    for k in (0, 1, 2499, 2500, 4998, 4999):
+        assert kth_smallest(df, "x", k, accuracy=100, max_collect=50) == ordered[k]
