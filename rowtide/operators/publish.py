@@ -26,13 +26,14 @@ def null_row(keys: Sequence[str], cols: Sequence[tuple[str, str]]) -> Column:
 
 
 def encode_envelope(before: Column, after: Column, source: Column, op: Column,
-                    ts_ms: Column) -> Column:
-    """The bare JSON change envelope, every field present and nulls written as null."""
-    env = F.struct(
-        before.alias("before"), after.alias("after"), source.alias("source"), op.alias("op"),
-        ts_ms.alias("ts_ms"), F.lit(None).cast("string").alias("transaction"),
-    )
-    return F.to_json(env, EXPLICIT_NULLS)
+                    ts_ms: Column, transaction: bool = True) -> Column:
+    """The bare JSON change envelope, every field present and nulls written as null.
+    ``transaction`` adds the (null) transaction block a log-based connector writes."""
+    fields = [before.alias("before"), after.alias("after"), source.alias("source"), op.alias("op"),
+              ts_ms.alias("ts_ms")]
+    if transaction:
+        fields.append(F.lit(None).cast("string").alias("transaction"))
+    return F.to_json(F.struct(*fields), EXPLICIT_NULLS)
 
 
 def source_block(db: str, schema: str, table: str, lsn: Column | None = None,

@@ -143,7 +143,7 @@ def capture_account_changes(spark: SparkSession, data_dir: str, partitions: int
     before = F.when(F.col("before").isNotNull(), _row_json("before"))
     after = F.when(F.col("after").isNotNull(), _row_json("after"))
     value = publish.encode_envelope(before, after, publish.source_block(SOURCE_DB, SOURCE_SCHEMA, SOURCE_TABLE),
-                                    F.col("op"), F.unix_millis(F.col("taken_at")))
+                                    F.col("op"), F.unix_millis(F.col("taken_at")), transaction=False)
     topic = f"{SOURCE_DB}.{SOURCE_SCHEMA}.{SOURCE_TABLE}"
     key = publish.message_key(["id"])
     recs = events.select(

@@ -43,7 +43,7 @@ def test_captured_envelopes_round_trip(spark, data):
     assert len(got) == len(diffs) + len(first)
     for r in got:
         env = json.loads(r.value)
-        assert set(env) == {"before", "after", "source", "op", "ts_ms", "transaction"}
+        assert set(env) == {"before", "after", "source", "op", "ts_ms"}
         assert json.loads(r.msg_key) == {"id": r.id}
         if r.to_snap == 1:
             assert r.op == "r" and env["before"] is None and r.id in first
