@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from datetime import timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 
@@ -38,6 +38,15 @@ def test_job_matches_sql(spark, job, sql, data):
 def test_captured_envelopes_round_trip(spark, data):
     d = sf_dir(data)
     got = a.capture_account_changes(spark, d).collect()
+    epoch = datetime(1970, 1, 1, tzinfo=timezone.utc)
+    taken, rows = {}, {}
+    for r in spark.read.parquet(f"{d}/account_snapshots.parquet").collect():
+        at = r.taken_at.replace(tzinfo=timezone.utc)
+        taken[r.snap_id] = (at - epoch) // timedelta(milliseconds=1)
+        upd = r.updated_at.replace(tzinfo=timezone.utc)
+        rows[(r.snap_id, r.id)] = {"id": r.id, "name": r.name, "email": r.email, "plan": r.plan,
+                                   "balance_cents": r.balance_cents,
+                                   "updated_at": (upd - epoch) // timedelta(microseconds=1)}
     diffs = {(r.to_snap, r.id): r.op for r in a.diff_all_snapshots(spark, d).collect()}
     first = {r.id for r in a.initial_account_events(spark, d).collect()}
     assert len(got) == len(diffs) + len(first)
@@ -52,6 +61,11 @@ def test_captured_envelopes_round_trip(spark, data):
         row = env["after"] if r.op != "d" else env["before"]
         assert row["id"] == r.id and set(row) == {"id", "name", "email", "plan", "balance_cents", "updated_at"}
         assert env["source"] == {"db": "billingdb", "schema": "public", "table": "accounts"}
+        assert env["ts_ms"] == taken[r.to_snap]
+        if r.op != "d":
+            assert env["after"] == rows[(r.to_snap, r.id)]
+        if r.op in ("u", "d"):
+            assert env["before"] == rows[(r.to_snap - 1, r.id)]
 
 
 def _replay_requests(con):
