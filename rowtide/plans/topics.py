@@ -238,7 +238,8 @@ def tombstone_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     is_delete = F.col("shape").isin("envelope", "wrapped") & (F.col("op") == "d")
     p = p.select(*MSG, "key", is_delete.alias("_del"), (F.col("shape") == "tombstone").alias("_tomb"))
     msg_key = ["topic", "partition", "key"]
-    ko = KeyedOrder(p, msg_key, ["offset"], hot=hot_keys(_records(spark, data_dir).select(*msg_key), msg_key))
+    raw_keys = read_table(spark, data_dir, "topic_records").select(*msg_key)
+    ko = KeyedOrder(p, msg_key, ["offset"], hot=hot_keys(raw_keys, msg_key))
     p = ko.neighbours(ko.df, ["_del", "_tomb"])
     issue = (F.when(F.col("_del") & ~F.coalesce(F.col("_next._tomb"), F.lit(False)), F.lit("delete_without_tombstone"))
              .when(F.col("_tomb") & ~F.coalesce(F.col("_prev._del"), F.lit(False)), F.lit("tombstone_without_delete")))
@@ -398,7 +399,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.045,
 # ---------------------------------------------------------------- state from the topic
 
 def _hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return envelope.hot_message_keys(_records(spark, data_dir, USERS))
+    users = read_table(spark, data_dir, "topic_records").where(F.col("topic") == USERS)
+    return envelope.hot_message_keys(users)
 
 
 CURRENT_STATE_FROM_TOPIC_SQL = "WITH " + USERS_CTE + """,
@@ -442,8 +444,9 @@ WHERE t.topic = 'appdb.public.teams'
 def current_team_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current team with its owner's current name: a join of two mirrored tables."""
     team_records = _records(spark, data_dir, TEAMS)
+    team_keys = read_table(spark, data_dir, "topic_records").where(F.col("topic") == TEAMS)
     teams = envelope.current_from_messages(envelope.parse_topic(team_records, TEAMS_ROW), ["id", "name", "owner_id"],
-                                           hot=envelope.hot_message_keys(team_records))
+                                           hot=envelope.hot_message_keys(team_keys))
     users = current_users(spark, data_dir).select(F.col("id").alias("owner_id"), F.col("name").alias("owner_name"))
     return teams.join(users, "owner_id", "left").select(
         F.col("id").alias("team_id"), F.col("name").alias("team_name"), "owner_id", "owner_name")
