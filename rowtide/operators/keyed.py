@@ -3,9 +3,10 @@ key holds a large share of all rows.
 
 A plain ``Window.partitionBy(key).orderBy(...)`` sorts every row of a key in one task.
 Here keys with more than ``bucket_rows`` rows are split into ranges of their first ordering
-column (cut points from ``percentile_approx``); each range is scanned as its own window
-partition, and the rows at range edges are stitched to their neighbours through a small
-summary with one row per range.  Keys below the threshold keep a single range, so the plan
+column: up to 64 coarse ranges cut at ``percentile_approx`` points, each cut again into
+equal-width sub-ranges of about ``bucket_rows`` rows.  Each range is scanned as its own
+window partition, and the rows at range edges are stitched to their neighbours through a
+small summary with one row per range.  Keys below the threshold keep a single range, so the plan
 is the plain window plus one counting aggregate.
 
 The threshold comes from the session setting ``rowtide.keyed.bucketRows`` (default one
@@ -22,7 +23,24 @@ from pyspark.sql import functions as F
 
 BUCKET_ROWS_CONF = "rowtide.keyed.bucketRows"
 DEFAULT_BUCKET_ROWS = 1_000_000
-MAX_RANGES = 1000
+COARSE_RANGES = 64
+SUB_BASE = 10 ** 12
+
+
+def _as_number(df: DataFrame, name: str) -> Column:
+    """The ordering column as a number whose order agrees with the column's: timestamps as
+    epoch microseconds, dates as epoch days, strings by nothing finer than their cut points."""
+    t = df.schema[name].dataType.typeName()
+    c = F.col(name)
+    if t in ("timestamp", "timestamp_ntz"):
+        return F.unix_micros(c.cast("timestamp"))
+    if t == "date":
+        return F.unix_date(c).cast("bigint")
+    if t in ("byte", "short", "integer", "long"):
+        return c.cast("bigint")
+    if t in ("float", "double") or t.startswith("decimal"):
+        return F.floor(c).cast("bigint")
+    raise TypeError(f"cannot split ranges on a {t} column; order by a numeric or time column first")
 
 
 def rows_per_range(spark) -> int:
@@ -59,16 +77,32 @@ class KeyedOrder:
         if not self.split:
             self.df = df.withColumn("_b", F.lit(0)).withColumn("_hot", F.lit(False))
             return
-        ranges = min(MAX_RANGES, math.ceil(top / bucket_rows))
-        pct = [i / ranges for i in range(1, ranges)]
         first = self.order[0]
-        cuts = (df.join(F.broadcast(hot.select(*self.keys)), self.keys, "left_semi")
-                .groupBy(*self.keys)
-                .agg(F.array_sort(F.array_distinct(F.percentile_approx(first, pct, 10_000))).alias("_cuts")))
-        j = df.join(F.broadcast(cuts), self.keys, "left")
-        bucket = F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col(first)))
-        self.df = (j.withColumn("_b", F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(bucket))
-                   .withColumn("_hot", F.col("_cuts").isNotNull()).drop("_cuts"))
+        value = _as_number(df, first)
+        coarse = min(COARSE_RANGES, math.ceil(top / bucket_rows))
+        pct = [i / coarse for i in range(1, coarse)]
+        hot_rows = df.join(F.broadcast(hot.select(*self.keys)), self.keys, "left_semi").select(
+            *self.keys, value.alias("_v"))
+        cuts = (hot_rows.groupBy(*self.keys)
+                .agg(F.array_sort(F.array_distinct(F.percentile_approx("_v", pct, 10_000))).alias("_cuts")))
+        coarse_of = F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col("_v")))
+        # Per hot key and coarse range: value span and row count, at most COARSE_RANGES rows
+        # per hot key.  Each coarse range is cut again into equal-width sub-ranges of about
+        # bucket_rows rows, which costs one division per row instead of a search.
+        spans = (hot_rows.join(F.broadcast(cuts), self.keys).withColumn("_c", coarse_of)
+                 .groupBy(*self.keys, "_c").agg(F.min("_v").alias("_lo"), F.max("_v").alias("_hi"),
+                                                F.count(F.lit(1)).alias("_cn"))
+                 .withColumn("_subs", F.greatest(F.lit(1), F.ceil(F.col("_cn") / F.lit(bucket_rows)))))
+        j = (df.withColumn("_v", value).join(F.broadcast(cuts), self.keys, "left")
+             .withColumn("_c", F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(coarse_of))
+             .join(F.broadcast(spans), [*self.keys, "_c"], "left"))
+        width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
+        sub = F.floor((F.col("_v") - F.col("_lo")).cast("double") / width * F.col("_subs"))
+        sub = F.least(F.coalesce(sub, F.lit(0)), F.col("_subs") - 1)
+        self.df = (j.withColumn("_b", F.when(F.col("_cuts").isNull(), F.lit(0).cast("bigint"))
+                                .otherwise(F.col("_c").cast("bigint") * F.lit(SUB_BASE) + sub.cast("bigint")))
+                   .withColumn("_hot", F.col("_cuts").isNotNull())
+                   .drop("_cuts", "_v", "_c", "_lo", "_hi", "_cn", "_subs"))
 
     def window(self) -> Window:
         return Window.partitionBy(*self.keys, "_b").orderBy(*self.order)
@@ -141,4 +175,6 @@ class KeyedOrder:
         summ = summ.select(*self.keys, "_b", F.sum("_bs").over(
             self._ranges().rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
         res = self._stitch(res, summ)
-        return res.withColumn(out, F.col(out) + F.coalesce(F.col("_carry"), F.lit(0))).drop("_carry")
+        total = (F.when(F.col(out).isNull(), F.col("_carry")).when(F.col("_carry").isNull(), F.col(out))
+                 .otherwise(F.col(out) + F.col("_carry")))
+        return res.withColumn(out, total).drop("_carry")

@@ -59,3 +59,30 @@ def test_connector_jobs_split(spark, tiny_ranges, data):
     d = sf_dir(data)
     assert_matches_sql(c.connector_downtime(spark, d), c.DOWNTIME_SQL, d)
     assert_matches_sql(c.connector_transitions(spark, d), c.STATE_CHANGES_SQL, d)
+
+
+def test_scans_match_plain_windows_on_a_very_hot_key(spark):
+    import random
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    rnd = random.Random(5)
+    # made-up rows: key 1 holds most of them, with unevenly spread positions
+    positions = rnd.sample(range(10**9), 3000)
+    rows = [(1, p, rnd.choice([None, rnd.randrange(100)])) for p in positions[:2400]]
+    rows += [(k, p, rnd.choice([None, rnd.randrange(100)])) for k, p in zip(range(2, 600), positions[2400:])]
+    rows += [(1, p, 5) for p in range(10**9, 10**9 + 200)]
+    df = spark.createDataFrame(rows, "k bigint, pos bigint, x bigint")
+    ko = KeyedOrder(df, ["k"], ["pos"], bucket_rows=7)
+    assert ko.split and ko.df.where("k = 1").select("_b").distinct().count() > 64
+    got = ko.neighbours(ko.df, ["pos", "x"])
+    got = ko.running_last(got, "x", "last_x")
+    got = ko.running_max_before(got, "x", "max_before")
+    got = ko.running_sum(got, "x", "sum_x")
+    w = Window.partitionBy("k").orderBy("pos")
+    want = (df.withColumn("_prev", F.lag(F.struct("pos", "x")).over(w))
+            .withColumn("_next", F.lead(F.struct("pos", "x")).over(w))
+            .withColumn("last_x", F.last("x", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("max_before", F.max("x").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("sum_x", F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    cols = ["k", "pos", "x", "_prev", "_next", "last_x", "max_before", "sum_x"]
+    assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
