@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.messages import LIVE_OPS
 from rowtide.operators import history
-from rowtide.operators.envelope import LOWEST_LSN, is_live_message, valid
+from rowtide.operators.envelope import LOWEST_LSN, hot_message_keys, is_live_message, valid
+from rowtide.operators.keyed import KeyedOrder
 from rowtide.sinks.tables import overwrite_partition
 from rowtide.sinks.versioned import VersionedTable
 
@@ -94,9 +95,9 @@ def merge_messages(parsed: DataFrame, batch_id: int, store: VersionedTable, row_
         v = valid(parsed)
         state = store.read(store.touched(v), before=batch_id)
         carried = state.select("id", F.col("carry_lsn").alias("_state_carry"))
-        w = Window.partitionBy("id").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
-        v = v.join(carried, "id", "left").withColumn(
-            "eff_lsn", F.coalesce(F.col("lsn"), F.last("lsn", ignorenulls=True).over(w), F.col("_state_carry")))
+        ko = KeyedOrder(v.join(carried, "id", "left"), ["id"], ["offset"], hot=hot_message_keys(parsed))
+        v = ko.running_last(ko.df, "lsn", "_batch_carry").withColumn(
+            "eff_lsn", F.coalesce(F.col("lsn"), F.col("_batch_carry"), F.col("_state_carry")))
         rec = F.struct(F.coalesce(F.col("eff_lsn"), F.lit(LOWEST_LSN)).alias("o1"), F.col("offset").alias("o2"),
                        is_live_message().alias("live"), F.col("eff_lsn"),
                        *[F.col(f"after.{c}").alias(c) for c in row_cols])

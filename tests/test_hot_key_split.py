@@ -86,3 +86,10 @@ def test_scans_match_plain_windows_on_a_very_hot_key(spark):
             .withColumn("sum_x", F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     cols = ["k", "pos", "x", "_prev", "_next", "last_x", "max_before", "sum_x"]
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_user_mirror_split(spark, tiny_ranges, data):
+    from rowtide.plans import streams, topics
+    d = sf_dir(data)
+    assert_matches_sql(streams.mirror_users_stream(spark, d), topics.CURRENT_STATE_FROM_TOPIC_SQL, d)
