@@ -111,3 +111,11 @@ def drain(stream: DataFrame, table: str, location: str, checkpoint: str,
 def read_raw(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table).select("json_value", "key", "topic", "partition", "offset", "batch_id",
                                      "event_time")
+
+
+def resume_ingest(stream: DataFrame, table: str, location: str, checkpoint: str) -> dict:
+    """Restart the raw ingest on its checkpoint after a stop (or a pause of the source) and
+    catch up: batches committed before the stop are not re-run, the one in flight is re-run
+    and replaces its own partition, and new messages land in later batches.  Returns this
+    run's progress (micro-batches and rows landed)."""
+    return drain(stream, table, location, checkpoint)
