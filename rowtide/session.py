@@ -8,12 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "rowtide", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "rowtide", shuffle_partitions: int = 8,
                   extra: dict | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution, no UI."""
+    """A session configured the way the jobs expect: UTC, adaptive execution, no UI.
+
+    With ``master=None`` the master comes from the launcher (``spark-submit``).
+    """
+    b = SparkSession.builder.appName(app)
+    if master is not None:
+        b = b.master(master)
     b = (
-        SparkSession.builder.master(master).appName(app)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
