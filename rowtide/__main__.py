@@ -1,6 +1,6 @@
 """Run one ready-made job from the command line and store its result.
 
-    spark-submit --py-files rowtide.zip -m rowtide current_members /data/cdc /out/members
+    spark-submit --py-files rowtide.zip rowtide/__main__.py current_members /data/cdc /out/members
     python -m rowtide --list
 
 The job reads the tables under the data folder (``<table>.parquet``) and its result is
