@@ -220,10 +220,12 @@ FROM t LEFT JOIN u ON t.id = u.id
 
 
 def update_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite account columns by key from staged updates; the latest update wins."""
+    """Overwrite account columns by key from staged updates; the latest update wins.  The
+    ``u`` change of every updated row is written beside the checkpoint folder."""
     reqs = _requests(spark, data_dir).where((F.col("action") == "update") & F.col("id").isNotNull())
-    new, _ = mutations.update_rows(_snapshot(spark, data_dir, 4), reqs, ["id"],
-                                   ["name", "email", "plan"], list(ORDER))
+    new, changes = mutations.update_rows(_snapshot(spark, data_dir, 4), reqs, ["id"],
+                                         ["name", "email", "plan"], list(ORDER))
+    changes.write.mode("errorifexists").parquet(work_dir(spark, "account_updates"))
     return new
 
 
@@ -242,9 +244,11 @@ WHERE snap_id = 4 AND id NOT IN (SELECT id FROM account_requests WHERE action =
 
 
 def delete_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts table after the staged deletes, with unknown or repeated keys ignored."""
+    """The accounts table after the staged deletes, with unknown or repeated keys ignored.
+    The ``d`` change of every removed row is written beside the checkpoint folder."""
     keys = _requests(spark, data_dir).where(F.col("action") == "delete")
-    survivors, _ = mutations.delete_rows(_snapshot(spark, data_dir, 4), keys, ["id"])
+    survivors, removed = mutations.delete_rows(_snapshot(spark, data_dir, 4), keys, ["id"])
+    removed.write.mode("errorifexists").parquet(work_dir(spark, "account_deletes"))
     return survivors
 
 
