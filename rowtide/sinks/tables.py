@@ -9,7 +9,7 @@ partial or complete earlier attempt and nothing else.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 RAW_COLUMNS = ("json_value STRING, event_time TIMESTAMP, key STRING, topic STRING, "
                "partition INT, offset BIGINT, batch_id BIGINT")
@@ -66,30 +66,6 @@ def console_sink(df: DataFrame, n: int = 20) -> None:
     df.show(n, truncate=False)
 
 
-def partitions_of(spark: SparkSession, table: str, column: str) -> list[int]:
-    """The values of an integer partition column, from the catalog (no data is read)."""
-    out = []
-    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
-        for part in row[0].split("/"):
-            k, _, v = part.partition("=")
-            if k == column:
-                out.append(int(v))
-    return sorted(out)
-
-
-def latest_version_before(spark: SparkSession, table: str, version: int, column: str = "version"):
-    """The greatest stored version of a versioned table below ``version``, or None."""
-    older = [v for v in partitions_of(spark, table, column) if v < version]
-    return older[-1] if older else None
-
-
-def drop_versions_before(spark: SparkSession, table: str, version: int, column: str = "version") -> None:
-    """Drop stored versions older than ``version`` once a newer one is committed."""
-    for v in partitions_of(spark, table, column):
-        if v < version:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column} = {v})")
-
-
 def table_location(spark: SparkSession, table: str) -> str:
     """The storage folder of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
