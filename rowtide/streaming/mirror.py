@@ -27,17 +27,12 @@ from rowtide.sinks.versioned import VersionedTable
 
 def merge_changes(batch: DataFrame, batch_id: int, store: VersionedTable, keys: Sequence[str],
                   seq: Sequence[str], cols: Sequence[str], op: str = "op") -> None:
-    """Merge one micro-batch of typed changes into the stored mirror (markers kept).  The
-    batch is read once and kept for its three uses (emptiness, buckets, merge)."""
-    batch = batch.persist()
-    try:
-        if batch.isEmpty():
-            return
-        state = store.read(store.touched(batch), before=batch_id)
-        new = history.apply_changes(state, batch, keys, seq, cols, op)
-        store.write(new, batch_id)
-    finally:
-        batch.unpersist()
+    """Merge one micro-batch of typed changes into the stored mirror (markers kept)."""
+    if batch.isEmpty():
+        return
+    state = store.read(store.touched(batch), before=batch_id)
+    new = history.apply_changes(state, batch, keys, seq, cols, op)
+    store.write(new, batch_id)
 
 
 def mirror_merge_per_batch(stream: DataFrame, store: VersionedTable, checkpoint: str,
