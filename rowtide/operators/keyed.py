@@ -81,10 +81,15 @@ class KeyedOrder:
         value = _as_number(df, first)
         coarse = min(COARSE_RANGES, math.ceil(top / bucket_rows))
         pct = [i / coarse for i in range(1, coarse)]
-        hot_rows = df.join(F.broadcast(hot.select(*self.keys)), self.keys, "left_semi").select(
-            *self.keys, value.alias("_v"))
+        counts = hot.groupBy(*self.keys).agg(F.max("_n").alias("_n"))
+        hot_rows = df.join(F.broadcast(counts), self.keys).select(*self.keys, value.alias("_v"), "_n")
+        # A key gets about one coarse range per bucket_rows rows (at most COARSE_RANGES): every
+        # step-th cut is kept, so all cuts together number at most twice rows / bucket_rows.
+        step = F.ceil(F.lit(coarse) / F.least(F.lit(coarse), F.ceil(F.col("_n") / F.lit(bucket_rows))))
         cuts = (hot_rows.groupBy(*self.keys)
-                .agg(F.array_sort(F.array_distinct(F.percentile_approx("_v", pct, 10_000))).alias("_cuts")))
+                .agg(F.percentile_approx("_v", pct, 10_000).alias("_all"), F.max("_n").alias("_n"))
+                .select(*self.keys, F.array_sort(F.array_distinct(F.filter(
+                    "_all", lambda c, i: (i + 1) % step == 0))).alias("_cuts")))
         coarse_of = F.size(F.filter(F.col("_cuts"), lambda c: c <= F.col("_v")))
         # Per hot key and coarse range: value span and row count, at most COARSE_RANGES rows
         # per hot key.  Each coarse range is cut again into equal-width sub-ranges of about
@@ -96,8 +101,10 @@ class KeyedOrder:
         j = (df.withColumn("_v", value).join(F.broadcast(cuts), self.keys, "left")
              .withColumn("_c", F.when(F.col("_cuts").isNull(), F.lit(0)).otherwise(coarse_of))
              .join(F.broadcast(spans), [*self.keys, "_c"], "left"))
-        width = (F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-        sub = F.floor((F.col("_v") - F.col("_lo")).cast("double") / width * F.col("_subs"))
+        # in floating point: positions may span the whole 64-bit range (e.g. a lowest marker)
+        lo = F.col("_lo").cast("double")
+        width = F.col("_hi").cast("double") - lo + F.lit(1.0)
+        sub = F.floor((F.col("_v").cast("double") - lo) / width * F.col("_subs"))
         sub = F.least(F.coalesce(sub, F.lit(0)), F.col("_subs") - 1)
         self.df = (j.withColumn("_b", F.when(F.col("_cuts").isNull(), F.lit(0).cast("bigint"))
                                 .otherwise(F.col("_c").cast("bigint") * F.lit(SUB_BASE) + sub.cast("bigint")))
