@@ -34,6 +34,16 @@ def valid(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("shape") != "invalid")
 
 
+def split_invalid(records: DataFrame, row_ddl: str) -> tuple[DataFrame, DataFrame]:
+    """Split raw topic records into the ones to keep (unchanged, tombstones included) and
+    the malformed ones to quarantine (raw key and value bytes).  Every record is in exactly
+    one of the two."""
+    labelled = parse_topic(records, row_ddl).select(*records.columns, "shape")
+    kept = labelled.where(F.col("shape") != "invalid").drop("shape")
+    bad = labelled.where(F.col("shape") == "invalid").drop("shape")
+    return kept, bad
+
+
 def table_of(parsed: DataFrame) -> Column:
     """The source table ``schema.table`` of a message: from the envelope's source block, or
     the last two dot-separated parts of the topic for flat rows and tombstones."""

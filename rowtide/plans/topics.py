@@ -137,13 +137,10 @@ QUARANTINE_SQL = "WITH " + LABELLED_CTE + 'SELECT topic, partition, "offset", ke
 def quarantine_invalid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside malformed messages with their raw bytes in a quarantine table and pass every
     other message on, unchanged, to a table of kept messages; returns the quarantine."""
-    r = _records(spark, data_dir)
-    p = envelope.parse_topic(r, KEY_ONLY_ROW)
-    p = p.select(*MSG, "key", "value", "timestamp", "timestampType", "shape")
+    kept, bad = envelope.split_invalid(_records(spark, data_dir), KEY_ONLY_ROW)
     out = work_dir(spark, "quarantine")
-    p.where(F.col("shape") == "invalid").select(*MSG, "key", "value").write.mode("errorifexists").parquet(
-        f"{out}/quarantine")
-    p.where(F.col("shape") != "invalid").drop("shape").write.mode("errorifexists").parquet(f"{out}/kept")
+    bad.select(*MSG, "key", "value").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    kept.write.mode("errorifexists").parquet(f"{out}/kept")
     return spark.read.parquet(f"{out}/quarantine")
 
 

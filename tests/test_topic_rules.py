@@ -288,3 +288,19 @@ def test_approximate_key_metrics(spark, data):
                 assert key not in got
             if key in got:
                 assert abs(got[key] - c) <= n / 200
+
+
+@pytest.mark.parametrize("data", DATA)
+def test_quarantine_and_kept_partition_all_messages(spark, data):
+    from rowtide.functions.messages import KEY_ONLY_ROW
+    from rowtide.operators import envelope
+    d = sf_dir(data)
+    records = spark.read.parquet(f"{d}/topic_records.parquet")
+    kept, bad = envelope.split_invalid(records, KEY_ONLY_ROW)
+    msg = ["topic", "partition", "offset"]
+    assert kept.count() + bad.count() == records.count()
+    assert kept.select(*msg).intersect(bad.select(*msg)).count() == 0
+    assert kept.unionByName(bad).exceptAll(records).count() == 0
+    want_bad = {(m["topic"], m["partition"], m["offset"]) for m in brute.parse(_records(spark, d), ["id"])
+                if m["shape"] == "invalid"}
+    assert {tuple(r) for r in bad.select(*msg).collect()} == want_bad
