@@ -310,6 +310,37 @@ def remaining_request_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return mutations.remaining_keys(_ids(spark, data_dir, "update"), _ids(spark, data_dir, "delete"), "id")
 
 
+MERGE_REQUESTS_SQL = f"""
+WITH snap AS (SELECT id, name, email, plan, balance_cents, updated_at FROM account_snapshots WHERE snap_id = 4),
+ok AS (SELECT * FROM account_requests WHERE request_id NOT IN (SELECT request_id FROM ({CONSTRAINT_VIOLATIONS_SQL}))),
+last_id AS (SELECT greatest((SELECT max(id) FROM account_snapshots),
+                            coalesce((SELECT max(id) FROM account_requests), 0)) AS v),
+fresh AS (SELECT request_id, (SELECT v FROM last_id) + row_number() OVER (ORDER BY requested_at, request_id) AS nid
+          FROM ok WHERE action = 'insert' AND id IS NULL),
+ev AS (SELECT o.request_id, o.action, coalesce(o.id, f.nid) AS id, o.name, o.email, o.plan, o.requested_at
+       FROM ok o LEFT JOIN fresh f USING (request_id) WHERE o.id IS NOT NULL OR f.nid IS NOT NULL),
+marked AS (SELECT ev.*, s.id IS NOT NULL AS init_live,
+                  last_value(CASE ev.action WHEN 'insert' THEN 1 WHEN 'delete' THEN 0 END IGNORE NULLS) OVER (
+                      PARTITION BY ev.id ORDER BY ev.requested_at, ev.request_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_marker
+           FROM ev LEFT JOIN snap s ON s.id = ev.id),
+done AS (SELECT * FROM marked WHERE (action = 'insert' AND NOT coalesce(prev_marker = 1, init_live))
+                                 OR (action IN ('update', 'delete') AND coalesce(prev_marker = 1, init_live))),
+fin AS (SELECT id, arg_max(struct_pack(action := action, name := name, email := email, plan := plan, at := requested_at),
+                           struct_pack(a := requested_at, b := request_id)) AS l,
+               bool_or(action = 'insert') AS inserted
+        FROM done GROUP BY id)
+SELECT coalesce(s.id, fin.id) AS id,
+       CASE WHEN fin.id IS NULL THEN s.name ELSE fin.l.name END AS name,
+       CASE WHEN fin.id IS NULL THEN s.email ELSE fin.l.email END AS email,
+       CASE WHEN fin.id IS NULL THEN s.plan ELSE fin.l.plan END AS plan,
+       CASE WHEN fin.inserted THEN 0 ELSE s.balance_cents END AS balance_cents,
+       CASE WHEN fin.id IS NULL THEN s.updated_at ELSE fin.l.at END AS updated_at
+FROM snap s FULL OUTER JOIN fin ON s.id = fin.id
+WHERE fin.id IS NULL OR fin.l.action <> 'delete'
+"""
+
+
 def merge_account_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all valid staged requests to the latest export in request order and write the
     new accounts table, its applied changes and the quarantined requests.

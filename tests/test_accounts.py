@@ -24,6 +24,7 @@ CASES = [
     (a.union_request_keys, a.UNION_KEYS_SQL),
     (a.remaining_request_keys, a.REMAINING_KEYS_SQL),
     (a.read_accounts_from_database, a.APPLY_SNAPSHOT_DIFF_SQL),
+    (a.merge_account_requests, a.MERGE_REQUESTS_SQL),
 ]
 
 
