@@ -342,6 +342,36 @@ def snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("phase", *CHANGE_COLS)
 
 
+WHOLE_TRANSACTIONS_SQL = f"""
+WITH t AS (SELECT *, CASE WHEN value IS NULL THEN NULL ELSE TRY(decode(value)) END AS txt FROM topic_records),
+j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
+                     THEN txt::JSON END AS js FROM t),
+e AS (SELECT topic, timestamp,
+             CASE WHEN js->>'$.op' IN ('c', 'u', 'd', 'r') AND json_type(js, CASE WHEN js->>'$.op' = 'd'
+                       THEN '$.before.id' ELSE '$.after.id' END) IN ('BIGINT', 'UBIGINT') THEN js
+                  WHEN json_type(js, '$.payload') = 'OBJECT' AND js->>'$.payload.op' IN ('c', 'u', 'd', 'r')
+                       AND json_type(js, CASE WHEN js->>'$.payload.op' = 'd' THEN '$.payload.before.id'
+                       ELSE '$.payload.after.id' END) IN ('BIGINT', 'UBIGINT') THEN js->'$.payload' END AS env
+      FROM j),
+tc AS (SELECT topic, split_part(topic, '.', 1) AS db, timestamp, env->>'$.op' AS op,
+              (CASE WHEN env->>'$.op' = 'd' THEN env->>'$.before.id' ELSE env->>'$.after.id' END)::BIGINT AS id,
+              CASE WHEN json_type(env, '$.source.lsn') IN ('BIGINT', 'UBIGINT') THEN (env->>'$.source.lsn')::BIGINT END AS lsn,
+              CASE WHEN json_type(env, '$.source.txId') IN ('BIGINT', 'UBIGINT') THEN (env->>'$.source.txId')::BIGINT END AS tx_id
+       FROM e WHERE env IS NOT NULL),
+tf AS (SELECT topic, db, id, lsn, arg_min(tx_id, timestamp) AS tx_id, arg_min(op, timestamp) AS op,
+              min(timestamp) AS arrived_at FROM tc WHERE tx_id IS NOT NULL GROUP BY topic, db, id, lsn),
+tr AS (SELECT *, max(arrived_at) OVER (PARTITION BY db, tx_id) AS last FROM tf),
+m AS (SELECT DISTINCT lsn, tx_id, op, id, received_at FROM member_changes),
+mr AS (SELECT *, max(received_at) OVER (PARTITION BY tx_id) AS last FROM m)
+SELECT '{SOURCE_DB}.{SOURCE_SCHEMA}.{SOURCE_TABLE}' AS source,
+       make_timestamp((epoch_us(last) // 3600000000 + 1) * 3600000000) AS released_at,
+       tx_id, lsn, id, op, received_at AS arrived_at FROM mr
+UNION ALL
+SELECT topic AS source, make_timestamp((epoch_us(last) // 3600000000 + 1) * 3600000000) AS released_at,
+       tx_id, lsn, id, op, arrived_at FROM tr
+"""
+
+
 def whole_transaction_batches(spark: SparkSession, data_dir: str, every_seconds: int = 3600) -> DataFrame:
     """Deliver changes downstream in hourly rounds of arrival time, each source transaction
     whole: a change is released in the first round after the last change of its transaction

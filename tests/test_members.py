@@ -26,6 +26,7 @@ CASES = [
     (m.live_members_by_hour, m.LIVE_ROW_COUNT_BY_HOUR_SQL),
     (m.member_routes, m.ROUTE_CHANGES_SQL),
     (m.member_tombstones, m.ADD_TOMBSTONES_SQL),
+    (m.whole_transaction_batches, m.WHOLE_TRANSACTIONS_SQL),
 ]
 
 
