@@ -334,6 +334,15 @@ def publish_member_messages(spark: SparkSession, data_dir: str, partitions: int
 
 # ---------------------------------------------------------------- hand-over and delivery
 
+SNAPSHOT_HANDOVER_SQL = """
+WITH d AS (SELECT DISTINCT * FROM member_changes),
+p AS (SELECT max(lsn) AS at FROM d WHERE op = 'r')
+SELECT 'snapshot' AS phase, d.* FROM d WHERE op = 'r'
+UNION ALL
+SELECT 'stream' AS phase, d.* FROM d, p WHERE d.op <> 'r' AND (p.at IS NULL OR d.lsn > p.at)
+"""
+
+
 def snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start from the members snapshot reads and continue with exactly the live changes
     after the snapshot position: the events a consumer replays, in order, with no gap or

@@ -27,6 +27,7 @@ CASES = [
     (m.member_routes, m.ROUTE_CHANGES_SQL),
     (m.member_tombstones, m.ADD_TOMBSTONES_SQL),
     (m.whole_transaction_batches, m.WHOLE_TRANSACTIONS_SQL),
+    (m.snapshot_then_stream, m.SNAPSHOT_HANDOVER_SQL),
 ]
 
 
