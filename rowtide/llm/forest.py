@@ -66,8 +66,8 @@ class Forest:
         return np.flatnonzero(seen)
 
 
-def nearest(queries: DataFrame, rows: DataFrame, k: int = 10, trees: int = 12, leaf: int = 48,
-            examined: float = 0.3) -> DataFrame:
+def nearest(queries: DataFrame, rows: DataFrame, k: int = 10, trees: int = 24, leaf: int = 32,
+            examined: float = 0.6) -> DataFrame:
     """Each query's ``k`` nearest rows found, by Euclidean distance, ties to the smaller id.
 
     ``queries`` and ``rows`` hold ``id`` and ``vector`` (arrays of one length).  Every row is

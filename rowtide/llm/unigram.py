@@ -44,7 +44,8 @@ def double_array(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nd
     keys = sorted(words)
     size = 1024 + 2 * sum(map(len, keys))
     base, check, piece = (np.full(size + 512, -1, np.int32).tolist() for _ in range(3))
-    check[0], todo, free = 0, [(0, 0, len(keys), 0)], 1
+    # Single children fill the gaps from ``free``; branches are tried from ``roomy``, which moves past crowded parts.
+    check[0], todo, free, roomy = 0, [(0, 0, len(keys), 0)], 1, 1
     while todo:
         state, lo, hi, depth = todo.pop()
         if lo < hi and len(keys[lo]) == depth:
@@ -61,9 +62,13 @@ def double_array(words: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.nd
             continue
         while check[free] != -1:
             free += 1
-        at = max(0, free - children[0][0])
+        first = children[0][0]
+        at = tried = max(0, (roomy if len(children) > 1 else max(free, first)) - first)
         while any(check[at + c] != -1 for c, _, _ in children):
             at += 1
+        if at - tried > 32:
+            roomy = at + first if len(children) > 1 else roomy
+            free = free if len(children) > 1 else at + first
         base[state] = at
         for c, start, stop in children:
             check[at + c] = state
