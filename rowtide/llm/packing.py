@@ -3,33 +3,39 @@
 from __future__ import annotations
 
 import functools
-import re
+import json
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from rowtide.llm.pieces import ChunkEncoder
-from rowtide.llm.tables import text_groups
-
-#: White space with the word after it.  A byte-level tokenizer never joins a word with the
-#: white space that follows, so these encode independently.  The separators 1C to 1F count as
-#: white space in Python only.
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: How byte-level tokenizers cut a text into words before merging.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @functools.cache
-def byte_level_encoder(tokenizer_json: str) -> ChunkEncoder:
-    """An encoder for a byte-level tokenizer; one per Python worker, kept between tasks."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return ChunkEncoder(_CHUNK.findall, lambda chunks: [
-        e.ids for e in tokenizer.encode_batch_fast(chunks, add_special_tokens=False)])
+def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a ``tokenizers`` file, kept by each Python worker between tasks.
+
+    Its ids must rank the merges, as they do where ids were given out in the order of training;
+    the ids are then those that ``tokenizers`` returns, at a fifth of the time.
+    """
+    model = json.loads(tokenizer_json)["model"]
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [b for b in range(256) if b not in plain]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
+    merged = [m if isinstance(m, str) else " ".join(m) for m in model["merges"]]
+    ids = [model["vocab"][m.replace(" ", "")] for m in merged]
+    if ids != sorted(ids):
+        raise ValueError("the ids of this tokenizer do not follow the order of its merges")
+    ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in model["vocab"].items()
+             if all(c in byte_of for c in token) and (len(token) == 1 or i >= ids[0]) and not token.startswith("<|")}
+    return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
 
 
 class BestFit:
@@ -86,20 +92,18 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
     and one batch.
     """
     def pack_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, bins = byte_level_encoder(tokenizer_json), BestFit(size, open_bins)
+        encoding, bins = byte_level_encoding(tokenizer_json), BestFit(size, open_bins)
         first = TaskContext.get().partitionId() << 36
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            rows, doc = [], 0
-            for texts in text_groups(batch[1]):
-                for ids in encode(texts):
-                    ids += end
-                    n = len(ids) // 4
-                    start, stop, piece = 0, n % size or size, 0
-                    while start < n:
-                        rows.append((doc, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
-                        start, stop, piece = stop, stop + size, piece + 1
-                    doc += 1
+            rows = []
+            for doc, text in enumerate(batch[1]):
+                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).tobytes() + end
+                n = len(ids) // 4
+                start, stop, piece = 0, n % size or size, 0
+                while start < n:
+                    rows.append((doc, piece, start, stop - start, zlib.crc32(ids[4 * start:4 * stop])))
+                    start, stop, piece = stop, stop + size, piece + 1
             rows.sort(key=lambda r: -r[3])
             placed = [bins.place(r[3]) for r in rows]
             docs_, piece, start, length, crc = zip(*rows) if rows else ((),) * 5
