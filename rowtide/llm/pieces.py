@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable, Sequence
 
-import numpy as np
-
 #: A chunk longer than this is encoded each time it occurs and never kept.
 KEPT_CHARS = 64
 
@@ -18,7 +17,7 @@ class ChunkEncoder:
     from memory, which holds at most ``limit`` of them.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Sequence], limit: int = 400_000):
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Sequence], limit: int = 1_000_000):
         self.split, self.encode, self.limit, self.known = split, encode, limit, {}
 
     def __call__(self, texts: Sequence[str]) -> list[bytes]:
@@ -27,7 +26,7 @@ class ChunkEncoder:
         if len(self.known) + len(new) > self.limit:
             self.known.clear()
             new = list(set().union(*chunks))
-        self.known.update(zip(new, (np.asarray(ids, "<u4").tobytes() for ids in self.encode(new))))
+        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
         out = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
         for c in new:
             if len(c) > KEPT_CHARS:

@@ -18,7 +18,9 @@ from rowtide.llm.tables import text_groups
 SPACE = "▁"
 #: A piece of unknown text scores this much less than the least likely piece.
 UNKNOWN_PENALTY = 10.0
-_CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+_OTHER = r"\W\d_\u00b2\u00b3\u00b9\u00bc-\u00be\u2070-\u2189\u2460-\u24ff"
+#: Runs of letters and of other characters (raised and enclosed digits among them), each with the markers before it.
+_CHUNK = re.compile(f"{SPACE}*(?:[^{_OTHER}]+|(?:(?!{SPACE})[{_OTHER}])+)|{SPACE}+")
 
 
 @dataclass(frozen=True, eq=False)
@@ -26,7 +28,8 @@ class UnigramModel:
     """Pieces as a double-array trie over their UTF-8 bytes, with a log score for each id.
 
     From state ``s`` the byte ``c`` leads to ``base[s] + c + 1`` if ``check`` there is ``s``;
-    ``piece`` holds the id that ends in a state, or -1.
+    ``piece`` holds the id that ends in a state, or -1.  ``splits`` tells that no piece reaches
+    from one chunk into the next, so that chunks can be encoded on their own.
     """
 
     base: np.ndarray
@@ -35,7 +38,7 @@ class UnigramModel:
     scores: np.ndarray
     texts: tuple[bytes, ...]
     byte_ids: np.ndarray
-    whole_words: bool
+    splits: bool
     unknown: float
 
 
@@ -95,7 +98,7 @@ def load_model(proto: bytes, ranked: bool = False) -> UnigramModel:
                   else b" \xe2\x81\x87 " if sp.is_unknown(i) else sp.id_to_piece(i).replace(SPACE, " ").encode() for i in ids)
     return UnigramModel(*double_array(normal), scores, texts,
                         np.where([sp.is_byte(int(i)) for i in byte_ids], byte_ids, sp.unk_id()),
-                        not any(re.search(f"[^{SPACE}]{SPACE}", p.decode()) for p in normal),
+                        all(_CHUNK.fullmatch(p.decode()) for p in normal),
                         float(scores[list(normal.values())].min()) - UNKNOWN_PENALTY)
 
 
@@ -167,11 +170,10 @@ def _viterbi_block(m: UnigramModel, raw: list[bytes]) -> list[list[int]]:
             offer(s + int(length), rows, best[s, rows] + np.float32(m.unknown), s, -1)
 
     result = []
-    for i, r in enumerate(raw):
+    for r, starts, pieces in zip(raw, came.T.tolist(), piece.T.tolist()):
         ids, end = [], len(r)
-        starts, pieces = came[:, i], piece[:, i]
         while end > 0:
-            start, p = int(starts[end]), int(pieces[end])
+            start, p = starts[end], pieces[end]
             ids.extend([p] if p >= 0 else m.byte_ids[list(r[start:end])][::-1].tolist())
             end = start
         result.append(ids[::-1])
@@ -181,7 +183,7 @@ def _viterbi_block(m: UnigramModel, raw: list[bytes]) -> list[list[int]]:
 @functools.cache
 def _encoder(proto: bytes, ranked: bool) -> tuple[UnigramModel, ChunkEncoder]:
     model = load_model(proto, ranked)
-    split = _CHUNK.findall if model.whole_words else lambda t: [t] if t else []
+    split = _CHUNK.findall if model.splits else lambda t: [t] if t else []
     return model, ChunkEncoder(split, lambda chunks: viterbi(model, chunks))
 
 
