@@ -2,6 +2,9 @@
 
     spark-submit --py-files rowtide.zip rowtide/__main__.py current_members /data/cdc /out/members
     python -m rowtide --list
+    spark-submit ... rowtide/__main__.py ingest appdb.public.users events.raw --location /lake/raw \\
+        --checkpoint /lake/raw-checkpoint --option kafka.bootstrap.servers=broker:9092
+    spark-submit ... rowtide/__main__.py inspect events.raw
 
 The job reads the tables under the data folder (``<table>.parquet``) and its result is
 written as Parquet to the output folder, or shown when no output folder is given.
@@ -11,9 +14,13 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import sys
+
+from pyspark.sql import SparkSession
 
 from rowtide.plans import accounts, connectors, landed, members, streams, topics
 from rowtide.session import build_session
+from rowtide.streaming.ingest import live_ingest
 
 MODULES = (members, accounts, landed, connectors, topics, streams)
 
@@ -29,7 +36,40 @@ def jobs() -> dict:
     return out
 
 
+def table_command(argv: list[str]) -> None:
+    """``ingest`` a topic into a named table until interrupted, or ``inspect`` such a table."""
+    parser = argparse.ArgumentParser(prog="rowtide")
+    commands = parser.add_subparsers(dest="command", required=True)
+    live = commands.add_parser("ingest", help="append a topic's messages to a table until stopped")
+    live.add_argument("topic")
+    live.add_argument("table")
+    live.add_argument("--location", required=True, help="folder of the table")
+    live.add_argument("--checkpoint", required=True, help="folder of the stream's checkpoint")
+    live.add_argument("--source-format", default="kafka")
+    live.add_argument("--option", action="append", default=[], metavar="NAME=VALUE", help="option of the source")
+    live.add_argument("--table-format", default="parquet")
+    live.add_argument("--drain", action="store_true", help="stop when everything there has landed")
+    look = commands.add_parser("inspect", help="count and preview a table")
+    look.add_argument("table")
+    look.add_argument("--rows", type=int, default=100)
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(None, shuffle_partitions=200)
+    if args.command == "inspect":
+        landed.preview_table(spark, args.table, args.rows)
+        return
+    query = live_ingest(spark, args.topic, args.table, args.location, args.checkpoint, args.source_format,
+                        dict(o.split("=", 1) for o in args.option), args.table_format)
+    if args.drain:
+        query.processAllAvailable()
+        query.stop()
+    else:
+        query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] in (["ingest"], ["inspect"]):
+        return table_command(argv)
     parser = argparse.ArgumentParser(prog="rowtide", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")

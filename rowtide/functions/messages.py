@@ -62,6 +62,32 @@ def utf8_text(col: Column | str) -> Column:
     return c.cast("string")
 
 
+def strict_object(text: Column, ddl: str) -> Column:
+    """``text`` parsed as one JSON object, null if it is anything else.
+
+    Spark's parser stops after the first value, so text followed by more would pass.  Here the
+    text is parsed between a name and a closing field, which must be found too, and must also
+    be the only element of an array, which text that closes the wrapper itself is not.
+    """
+    wrapped = F.from_json(
+        F.concat(F.lit('{"w":'), text, F.lit(',"e":1}')), f"w STRUCT<{_colons(ddl)}>, e INT",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when((wrapped["e"] == 1) & single, wrapped["w"])
+
+
+def _colons(ddl: str) -> str:
+    """Top-level ``name TYPE`` fields as the ``name: TYPE`` fields of a struct."""
+    out, depth, start = [], 0, 0
+    for i, c in enumerate(ddl + ","):
+        depth += (c == "<") - (c == ">")
+        if c == "," and not depth:
+            name, kind = ddl[start:i].split(None, 1)
+            out.append(f"{name}: {kind}")
+            start = i + 1
+    return ", ".join(out)
+
+
 def key_id(key_text: Column, field: str = "id") -> Column:
     """The integer key field of a JSON message key such as ``{"id":42}``."""
     return F.from_json(key_text, f"{field} BIGINT")[field]
@@ -105,7 +131,7 @@ def parse_messages(df, row_ddl: str, value_text: Column, key_text: Column | None
     ``source_table``.  Envelope fields are read from ``payload`` when wrapped; a flat message
     becomes an upsert (op ``u``) of its top-level row; a tombstone takes its id from the key.
     """
-    parsed = F.from_json(value_text, envelope_schema(row_ddl))
+    parsed = strict_object(value_text, envelope_schema(row_ddl))
     row_fields = [f.strip().split()[0] for f in row_ddl.split(",")]
     # The parse runs inside a one-row generator: filters on the parsed fields stop above it,
     # so the optimizer cannot push them down as many separate partial re-parses of the text.

@@ -23,6 +23,8 @@ def kth_smallest(df: DataFrame, col: str, k: int, accuracy: int = 10_000,
     offset = 0
     eps = 2.0 / accuracy
     while True:
+        if lo is not None and lo == hi:
+            return lo
         sub = vals
         if lo is not None:
             sub = vals.where((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))

@@ -28,7 +28,7 @@ def latest_change(changes: DataFrame, keys: Sequence[str], seq: Sequence[str],
                   cols: Sequence[str]) -> DataFrame:
     """Per key, the change with the greatest ``seq`` and its ``cols``.
 
-    A hash aggregate with a partial (map-side) step, so a hot key is reduced to one row per
+    An aggregate with a partial (map-side) step, so a hot key is reduced to one row per
     input partition before the shuffle.  Copies tie on ``seq`` and carry equal values.
     """
     rest = [c for c in cols if c not in seq and c not in keys]
@@ -84,6 +84,32 @@ def state_as_of(changes: DataFrame, cut: Column, keys: Sequence[str] = ("id",),
     return current_state(changes.where(cut), keys, seq, cols, op)
 
 
+def change_intervals(changes: DataFrame, keys: Sequence[str] = ("id",), seq: str = "lsn",
+                     cols: Sequence[str] = ("name", "email", "tier"), op: str = "op",
+                     ts_ms: str = "ts_ms") -> DataFrame:
+    """Every distinct change with the position and time of the key's next one.
+
+    This is the form of a history to store: it keeps the deletes, also those that closed no
+    version, so an older change that arrives later is still closed by them.
+    """
+    ch = distinct_changes(changes, keys, [seq])
+    # Hot keys are counted on the key column of the raw log (copies included): one
+    # column read and a partial aggregate, instead of a second pass over the deduped log.
+    ko = KeyedOrder(ch, keys, [seq], hot=hot_keys(changes.select(*keys), list(keys)))
+    nxt = ko.neighbours(ko.df, [F.col(seq).alias("l"), F.col(ts_ms).alias("t")], prev=None, nxt="_next")
+    return nxt.select(*keys, seq, op, *cols, ts_ms, F.col("_next.l").alias("next_seq"),
+                      F.col("_next.t").alias("next_ts_ms"))
+
+
+def versions(intervals: DataFrame, keys: Sequence[str] = ("id",), seq: str = "lsn",
+             cols: Sequence[str] = ("name", "email", "tier"), op: str = "op", ts_ms: str = "ts_ms") -> DataFrame:
+    """The row versions of a stored history: its live changes with their validity interval."""
+    return intervals.where(F.col(op).isin(*LIVE_OPS)).select(
+        *keys, *cols, F.col(seq).alias("valid_from_lsn"), millis_to_timestamp(F.col(ts_ms)).alias("valid_from"),
+        F.col("next_seq").alias("valid_to_lsn"), millis_to_timestamp(F.col("next_ts_ms")).alias("valid_to"),
+        F.col("next_seq").isNull().alias("is_current"))
+
+
 def row_history(changes: DataFrame, keys: Sequence[str] = ("id",), seq: str = "lsn",
                 cols: Sequence[str] = ("name", "email", "tier"), op: str = "op",
                 ts_ms: str = "ts_ms") -> DataFrame:
@@ -93,58 +119,22 @@ def row_history(changes: DataFrame, keys: Sequence[str] = ("id",), seq: str = "l
     key's next change of any op closes it.  A delete closes a version and opens none.
     Columns: keys, cols, valid_from_lsn, valid_from, valid_to_lsn, valid_to, is_current.
     """
-    ch = distinct_changes(changes, keys, [seq])
-    # Hot keys are counted on the key column of the raw log (copies included): one
-    # column read and a partial aggregate, instead of a second pass over the deduped log.
-    ko = KeyedOrder(ch, keys, [seq], hot=hot_keys(changes.select(*keys), list(keys)))
-    nxt = ko.neighbours(ko.df, [F.col(seq).alias("l"), F.col(ts_ms).alias("t")], prev=None, nxt="_next")
-    return (
-        nxt.where(F.col(op).isin(*LIVE_OPS))
-        .select(
-            *[F.col(k) for k in keys], *[F.col(c) for c in cols],
-            F.col(seq).alias("valid_from_lsn"),
-            millis_to_timestamp(F.col(ts_ms)).alias("valid_from"),
-            F.col("_next.l").alias("valid_to_lsn"),
-            millis_to_timestamp(F.col("_next.t")).alias("valid_to"),
-            F.col("_next").isNull().alias("is_current"),
-        )
-    )
+    return versions(change_intervals(changes, keys, seq, cols, op, ts_ms), keys, seq, cols, op, ts_ms)
 
 
-def history_as_changes(history: DataFrame, keys: Sequence[str] = ("id",),
-                       cols: Sequence[str] = ("name", "email", "tier")) -> DataFrame:
-    """Turn a stored history back into the change log that produced it.
+def merge_history(intervals: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",), seq: str = "lsn",
+                  cols: Sequence[str] = ("name", "email", "tier"), op: str = "op", ts_ms: str = "ts_ms") -> DataFrame:
+    """Merge a batch of changes into a stored history (see ``change_intervals``).
 
-    Each version is a live change at ``valid_from_lsn``; a version closed at a position where
-    no version of the key starts was closed by a delete at that position.
-    """
-    starts = history.select(
-        *keys, F.col("valid_from_lsn").alias("lsn"), F.lit("u").alias("op"), *cols,
-        F.unix_millis(F.col("valid_from")).alias("ts_ms"),
-    )
-    closes = history.where(F.col("valid_to_lsn").isNotNull()).select(
-        *keys, F.col("valid_to_lsn").alias("lsn"), F.unix_millis(F.col("valid_to")).alias("ts_ms"))
-    deletes = closes.join(starts.select(*keys, "lsn"), [*keys, "lsn"], "left_anti").select(
-        *keys, "lsn", F.lit("d").alias("op"), *[F.lit(None).cast("string").alias(c) for c in cols],
-        "ts_ms")
-    return starts.unionByName(deletes)
-
-
-def merge_history(history: DataFrame, batch: DataFrame, keys: Sequence[str] = ("id",),
-                  cols: Sequence[str] = ("name", "email", "tier")) -> DataFrame:
-    """Merge a batch of changes into a stored history.
-
-    Keys the batch does not touch keep their stored rows untouched; for touched keys the
-    stored versions are turned back into changes, merged with the batch and re-versioned,
-    which closes the versions the batch supersedes.  Copies within or across the two parts
-    count once.
+    Keys the batch does not touch keep their stored rows; those of touched keys are ordered
+    again together with the batch.  The changes may arrive in any order and repeat: the
+    result is the history of the whole log.
     """
     touched = batch.select(*keys).distinct()
-    kept = history.join(touched, list(keys), "left_anti")
-    old = history_as_changes(history.join(touched, list(keys), "left_semi"), keys, cols)
-    wanted = [*keys, "lsn", "op", *cols, "ts_ms"]
-    redone = row_history(old.select(*wanted).unionByName(batch.select(*wanted)), keys, "lsn", cols)
-    return kept.unionByName(redone)
+    wanted = [*keys, seq, op, *cols, ts_ms]
+    kept = intervals.join(touched, list(keys), "left_anti").select(intervals.columns)
+    again = intervals.join(touched, list(keys), "left_semi").select(*wanted).unionByName(batch.select(*wanted))
+    return kept.unionByName(change_intervals(again, keys, seq, cols, op, ts_ms))
 
 
 def snapshot_handover(changes: DataFrame, snapshot_op: str = "r", keys: Sequence[str] = ("id",),

@@ -360,10 +360,14 @@ def merge_account_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/accounts")
 
 
+ACCOUNTS_TABLE = """"id" BIGINT NOT NULL PRIMARY KEY, "name" VARCHAR(100) NOT NULL, "email" VARCHAR(1000),
+"plan" VARCHAR(100), "balance_cents" BIGINT NOT NULL, "updated_at" TIMESTAMP NOT NULL"""
+
+
 def read_accounts_from_database(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
     """Load the latest export into a relational table that only this process sees, then read
     it back split on ``id`` into ``partitions`` parallel key ranges."""
     url = f"jdbc:derby:memory:accounts_{uuid.uuid4().hex[:12]};create=true"
     table = "accounts"
-    jdbc.load_table(_snapshot(spark, data_dir, 4), url, table)
+    jdbc.load_table(_snapshot(spark, data_dir, 4).select(*ROW_COLS), url, table, ACCOUNTS_TABLE)
     return jdbc.read_source_table(spark, url, table, split_by="id", num_partitions=partitions).select(*ROW_COLS)

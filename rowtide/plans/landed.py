@@ -1,4 +1,4 @@
-"""Jobs over the raw landed table (``landed_events``): the reference count and preview,
+"""Jobs over the raw landed table (``landed_events``): row count and preview,
 versions, first landings and batch audits.
 
 ``landed_events`` has one row per landed message: ``json_value`` (the value as text),
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import landed
-from rowtide.sources.tables import read_table
+from rowtide.sources.tables import read_table, scan_table
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,3 +99,12 @@ FROM m JOIN f USING (topic, partition, "offset") GROUP BY batch_id
 def audit_landed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per micro-batch: repeated rows and messages an earlier batch had already landed."""
     return landed.batch_audit(_landed(spark, data_dir))
+
+
+def preview_table(spark: SparkSession, table: str, n: int = 100) -> int:
+    """Print up to ``n`` untruncated rows of a landed table, by its name, and return its row count."""
+    rows = scan_table(spark, table)
+    landed.preview(rows, n).show(n, truncate=False)
+    total = landed.count_rows(rows).first()[0]
+    print(f"{table}: {total} rows")
+    return total

@@ -114,13 +114,13 @@ def merge_member_history(spark: SparkSession, data_dir: str, split_ms: int = SPL
     """
     ch = _changes(spark, data_dir)
     root = work_dir(spark, "member_history")
-    initial = history.row_history(ch.where(F.col("ts_ms") < split_ms))
+    initial = history.change_intervals(ch.where(F.col("ts_ms") < split_ms))
     initial.write.mode("errorifexists").parquet(f"{root}/v0")
     stored = spark.read.parquet(f"{root}/v0")
     batch = ch.where(F.col("ts_ms") >= split_ms)
     merged = history.merge_history(stored, batch)
     merged.write.mode("errorifexists").parquet(f"{root}/v1")
-    return spark.read.parquet(f"{root}/v1")
+    return history.versions(spark.read.parquet(f"{root}/v1"))
 
 
 APPLY_CHANGE_BATCH_SQL = CURRENT_STATE_SQL
@@ -130,13 +130,16 @@ def apply_member_batch(spark: SparkSession, data_dir: str, split_ms: int = SPLIT
     """Apply a batch of later changes to a previously materialised member state.
 
     The stored state keeps one row per id, deletes as markers; the batch may be in any
-    order and hold repeats.  Returns the new live state.
+    order and hold repeats.  The new state is stored beside the old one, markers included;
+    its live rows are returned.
     """
     ch = _changes(spark, data_dir)
-    state = history.state_markers(ch.where(F.col("ts_ms") <= split_ms))
+    root = work_dir(spark, "member_state")
+    history.state_markers(ch.where(F.col("ts_ms") <= split_ms)).write.parquet(f"{root}/v0")
+    state = spark.read.parquet(f"{root}/v0")
     batch = ch.where(F.col("ts_ms") > split_ms)
-    new = history.apply_changes(state, batch)
-    return new.where(F.col("op").isin("r", "c", "u")).select(*STATE_COLS)
+    history.apply_changes(state, batch).write.parquet(f"{root}/v1")
+    return spark.read.parquet(f"{root}/v1").where(F.col("op").isin("r", "c", "u")).select(*STATE_COLS)
 
 
 DEDUPE_SQL = "SELECT DISTINCT * FROM member_changes"
@@ -355,21 +358,24 @@ WHOLE_TRANSACTIONS_SQL = f"""
 WITH t AS (SELECT *, CASE WHEN value IS NULL THEN NULL ELSE TRY(decode(value)) END AS txt FROM topic_records),
 j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
                      THEN txt::JSON END AS js FROM t),
-e AS (SELECT topic, timestamp,
+e AS (SELECT topic, partition, "offset", timestamp, key, value, js,
              CASE WHEN js->>'$.op' IN ('c', 'u', 'd', 'r') AND json_type(js, CASE WHEN js->>'$.op' = 'd'
                        THEN '$.before.id' ELSE '$.after.id' END) IN ('BIGINT', 'UBIGINT') THEN js
                   WHEN json_type(js, '$.payload') = 'OBJECT' AND js->>'$.payload.op' IN ('c', 'u', 'd', 'r')
                        AND json_type(js, CASE WHEN js->>'$.payload.op' = 'd' THEN '$.payload.before.id'
                        ELSE '$.payload.after.id' END) IN ('BIGINT', 'UBIGINT') THEN js->'$.payload' END AS env
       FROM j),
-tc AS (SELECT topic, split_part(topic, '.', 1) AS db, timestamp, env->>'$.op' AS op,
-              (CASE WHEN env->>'$.op' = 'd' THEN env->>'$.before.id' ELSE env->>'$.after.id' END)::BIGINT AS id,
+tc AS (SELECT topic, split_part(topic, '.', 1) AS db, timestamp, topic || ':' || partition || ':' || "offset" AS place,
+              CASE WHEN value IS NULL THEN 'd' WHEN env IS NULL THEN 'u' ELSE env->>'$.op' END AS op,
+              (CASE WHEN value IS NULL THEN decode(key)::JSON->>'$.id' WHEN env IS NULL THEN js->>'$.id'
+                    WHEN env->>'$.op' = 'd' THEN env->>'$.before.id' ELSE env->>'$.after.id' END)::BIGINT AS id,
               CASE WHEN json_type(env, '$.source.lsn') IN ('BIGINT', 'UBIGINT') THEN (env->>'$.source.lsn')::BIGINT END AS lsn,
               CASE WHEN json_type(env, '$.source.txId') IN ('BIGINT', 'UBIGINT') THEN (env->>'$.source.txId')::BIGINT END AS tx_id
-       FROM e WHERE env IS NOT NULL),
-tf AS (SELECT topic, db, id, lsn, arg_min(tx_id, timestamp) AS tx_id, arg_min(op, timestamp) AS op,
-              min(timestamp) AS arrived_at FROM tc WHERE tx_id IS NOT NULL GROUP BY topic, db, id, lsn),
-tr AS (SELECT *, max(arrived_at) OVER (PARTITION BY db, tx_id) AS last FROM tf),
+       FROM e WHERE value IS NULL OR env IS NOT NULL OR json_type(js, '$.id') IN ('BIGINT', 'UBIGINT')),
+tf AS (SELECT topic, db, id, lsn, coalesce(lsn::VARCHAR, place) AS change, arg_min(tx_id, timestamp) AS tx_id,
+              arg_min(op, timestamp) AS op, arg_min(place, timestamp) AS place, min(timestamp) AS arrived_at
+       FROM tc GROUP BY topic, db, id, lsn, coalesce(lsn::VARCHAR, place)),
+tr AS (SELECT *, max(arrived_at) OVER (PARTITION BY db, coalesce(tx_id::VARCHAR, place)) AS last FROM tf),
 m AS (SELECT DISTINCT lsn, tx_id, op, id, received_at FROM member_changes),
 mr AS (SELECT *, max(received_at) OVER (PARTITION BY tx_id) AS last FROM m)
 SELECT '{SOURCE_DB}.{SOURCE_SCHEMA}.{SOURCE_TABLE}' AS source,
@@ -388,18 +394,23 @@ def whole_transaction_batches(spark: SparkSession, data_dir: str, every_seconds:
 
     Covers the members log (``tx_id``, arrival ``received_at``) and the captured topics
     (envelope ``source.txId`` per source database, arrival = broker timestamp; a transaction
-    may span the topics of one database).  One row per distinct change with its source.
+    may span the topics of one database).  Snapshot reads, flat rows and tombstones carry no
+    transaction and are released as one each; what has no log position is told apart by its
+    place in the topic.  One row per distinct change with its source.
     """
     members_part = history.release_whole_transactions(_changes(spark, data_dir), every_seconds=every_seconds)
     members_part = members_part.select(
         F.lit(f"{SOURCE_DB}.{SOURCE_SCHEMA}.{SOURCE_TABLE}").alias("source"), "released_at", "tx_id", "lsn",
         "id", "op", F.col("received_at").alias("arrived_at"))
     parsed = envelope.parse_topic(spread(read_table(spark, data_dir, "topic_records")), KEY_ONLY_ROW)
-    changes = parsed.where(F.col("shape").isin("envelope", "wrapped") & F.col("tx_id").isNotNull()).withColumn(
-        "source_db", F.substring_index(F.col("topic"), ".", 1))
+    place = F.concat_ws(":", "topic", "partition", "offset")
+    changes = parsed.where(F.col("shape") != "invalid").select(
+        "topic", "id", "lsn", "tx_id", F.when(F.col("shape") == "tombstone", "d").otherwise(F.col("op")).alias("op"),
+        "timestamp", F.coalesce(F.col("lsn").cast("string"), place).alias("change"),
+        F.coalesce(F.concat_ws(":", F.substring_index("topic", ".", 1), F.col("tx_id").cast("string"),
+                               F.when(F.col("tx_id").isNull(), place)), place).alias("unit"))
     topic_part = history.release_whole_transactions(
-        changes, tx=["source_db", "tx_id"], arrival="timestamp", every_seconds=every_seconds,
-        keys=("topic", "id"), seq="lsn")
+        changes, tx="unit", arrival="timestamp", every_seconds=every_seconds, keys=("topic", "id"), seq="change")
     topic_part = topic_part.select(F.col("topic").alias("source"), "released_at", "tx_id", "lsn", "id", "op",
                                    F.col("timestamp").alias("arrived_at"))
     return members_part.unionByName(topic_part)

@@ -10,6 +10,7 @@ reach the Parquet scan.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -379,15 +380,16 @@ def approx_keys_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
         F.approx_count_distinct("key", rsd).cast("double").alias("estimated_keys"))
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.045,
-                    tracked: int = 8192, k: int = 25) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.045) -> DataFrame:
     """Keys carrying a large share of each topic's messages, in one bounded-memory pass.
 
-    A frequent-items sketch per topic (``approx_top_k``, at most ``tracked`` counters) gives
-    estimates within about ``3.5 n / tracked`` of the true counts; keys whose estimate is at
-    least ``share`` of the topic's messages are reported.  With the defaults every key with
-    5% of the messages is found and none under 4% is.
+    A frequent-items sketch per topic (``approx_top_k``) gives estimates within about
+    ``3.5 n / tracked`` of the true counts; keys whose estimate is at least ``share`` of the
+    topic's messages are reported.  The number of counters and of keys asked for follow from
+    ``share``: the error stays below a hundredth of it, and no more keys than asked for can
+    reach it.  With the default every key with 5% of the messages is found and none under 4%.
     """
+    tracked, k = max(8192, math.ceil(350 / share)), math.ceil(1.1 / share) + 1
     r = _records(spark, data_dir).where(F.col("key").isNotNull()).select("topic", utf8_text("key").alias("key"))
     agg = r.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(key, {k}, {tracked})").alias("_top"))

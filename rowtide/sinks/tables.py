@@ -61,9 +61,14 @@ def append_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
     df.write.format(fmt).mode("append").saveAsTable(table)
 
 
-def console_sink(df: DataFrame, n: int = 20) -> None:
-    """Print the first ``n`` rows of a batch with untruncated cells, as the console sink does."""
-    df.show(n, truncate=False)
+def console_sink(df: DataFrame) -> None:
+    """Print every row of a batch, untruncated, fetching one partition at a time.
+
+    The source's rate limit bounds what a batch prints.
+    """
+    print(" | ".join(df.columns))
+    for row in df.toLocalIterator():
+        print(" | ".join("NULL" if v is None else str(v) for v in row))
 
 
 def table_location(spark: SparkSession, table: str) -> str:

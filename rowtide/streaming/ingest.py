@@ -29,13 +29,14 @@ def raw_rows(stream: DataFrame) -> DataFrame:
         "topic", "partition", "offset")
 
 
-def prepare_raw_table(spark: SparkSession, table: str, location: str, checkpoint: str) -> None:
+def prepare_raw_table(spark: SparkSession, table: str, location: str, checkpoint: str,
+                      table_format: str = "parquet") -> None:
     """Create the namespace and the raw table up front, and refuse a new checkpoint on a
     table that already has rows (a fresh checkpoint restarts batch ids at 0 and would
     overwrite earlier batches)."""
     if "." in table:
         ensure_namespace(spark, table.rsplit(".", 1)[0])
-    ensure_table(spark, table, RAW_COLUMNS, location)
+    ensure_table(spark, table, RAW_COLUMNS, location, fmt=table_format)
     if checkpoint_is_new(spark, checkpoint) and not spark.table(table).isEmpty():
         raise RuntimeError(f"table {table} already has rows; resume it with its own checkpoint")
 
@@ -49,14 +50,15 @@ def land_batch(batch: DataFrame, batch_id: int, table: str) -> None:
 
 def ingest_raw(stream: DataFrame, table: str, location: str, checkpoint: str,
                trigger: dict | None = None,
-               writer: Callable[[DataFrame, int, str], None] = land_batch) -> StreamingQuery:
+               writer: Callable[[DataFrame, int, str], None] = land_batch,
+               table_format: str = "parquet") -> StreamingQuery:
     """Start the raw ingest of a message stream into ``table``.
 
     ``trigger`` is passed to ``writeStream.trigger`` (the default trigger when omitted;
     ``{"availableNow": True}`` drains what is there and stops).
     """
     spark = stream.sparkSession
-    prepare_raw_table(spark, table, location, checkpoint)
+    prepare_raw_table(spark, table, location, checkpoint, table_format)
     w = (raw_rows(stream).writeStream.outputMode("append")
          .foreachBatch(lambda df, bid: writer(df, bid, table))
          .option("checkpointLocation", checkpoint))
@@ -65,7 +67,26 @@ def ingest_raw(stream: DataFrame, table: str, location: str, checkpoint: str,
     return w.start()
 
 
-def fan_out_batch(batch: DataFrame, batch_id: int, table: str, console_rows: int = 20) -> None:
+def live_ingest(spark: SparkSession, topic: str, table: str, location: str, checkpoint: str,
+                source_format: str = "kafka", options: dict | None = None,
+                table_format: str = "parquet") -> StreamingQuery:
+    """Subscribe to one topic and append its messages to a named table until stopped.
+
+    ``source_format`` is ``kafka`` or a file format whose files have the Kafka columns
+    (``options["path"]`` names their folder).  Database and table are created if absent.
+    """
+    options = dict(options or {})
+    if source_format == "kafka":
+        stream = spark.readStream.format("kafka").options(
+            **{"subscribe": topic, "startingOffsets": "earliest"} | options).load()
+    else:
+        path = options.pop("path")
+        schema = spark.read.format(source_format).load(path).schema
+        stream = spark.readStream.format(source_format).schema(schema).options(**options).load(path)
+    return ingest_raw(stream.where(F.col("topic") == topic), table, location, checkpoint, table_format=table_format)
+
+
+def fan_out_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     """Feed one micro-batch to the console and to the raw table, reading it once.
 
     The batch is persisted for the two sinks and released afterwards; an error in either
@@ -75,7 +96,7 @@ def fan_out_batch(batch: DataFrame, batch_id: int, table: str, console_rows: int
     try:
         if batch.isEmpty():
             return
-        console_sink(batch.select("json_value", "event_time"), console_rows)
+        console_sink(batch.select("json_value", "event_time"))
         overwrite_partition(batch, table, "batch_id", batch_id)
     finally:
         batch.unpersist()

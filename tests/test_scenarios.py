@@ -17,13 +17,13 @@ from rowtide.sinks.tables import skip_empty
 # Five transactions against a users table: insert 5, update 5 (change 8 keeps its row as it
 # was), delete 2, insert 3, update 6 (ids 1 and 8 end with the same name).
 SCENARIO = [
-    (1, 1, "c", 1, "Juan Garcia"), (2, 1, "c", 2, "Maria Rodriguez"), (3, 1, "c", 3, "Carlos Martinez"),
-    (4, 1, "c", 4, "Ana Lopez"), (5, 1, "c", 5, "Pedro Gonzalez"), (6, 2, "u", 1, "Laura Perez"),
-    (7, 2, "u", 2, "Miguel Sanchez"), (8, 2, "u", 3, "Carlos Martinez"), (9, 2, "u", 4, "Sofia Romero"),
-    (10, 2, "u", 5, "Luis Torres"), (11, 3, "d", 4, None), (12, 3, "d", 2, None),
-    (13, 4, "c", 6, "Elena Diaz"), (14, 4, "c", 7, "Juan Lopez"), (15, 4, "c", 8, "Ana Perez"),
-    (16, 5, "u", 1, "Maria Torres"), (17, 5, "u", 3, "Pedro Diaz"), (18, 5, "u", 5, "Laura Garcia"),
-    (19, 5, "u", 6, "Luis Romero"), (20, 5, "u", 7, "Sofia Sanchez"), (21, 5, "u", 8, "Maria Torres"),
+    (1, 1, "c", 1, "Tove Arnesen"), (2, 1, "c", 2, "Imre Bakos"), (3, 1, "c", 3, "Yuki Fukuda"),
+    (4, 1, "c", 4, "Nils Hedlund"), (5, 1, "c", 5, "Oona Virtanen"), (6, 2, "u", 1, "Sanjay Kulkarni"),
+    (7, 2, "u", 2, "Freya Whitlock"), (8, 2, "u", 3, "Yuki Fukuda"), (9, 2, "u", 4, "Bram Jansen"),
+    (10, 2, "u", 5, "Halima Odhiambo"), (11, 3, "d", 4, None), (12, 3, "d", 2, None),
+    (13, 4, "c", 6, "Piotr Zawada"), (14, 4, "c", 7, "Greta Lindqvist"), (15, 4, "c", 8, "Emeka Nwosu"),
+    (16, 5, "u", 1, "Aroha Ngata"), (17, 5, "u", 3, "Dmitri Orlov"), (18, 5, "u", 5, "Leila Haddad"),
+    (19, 5, "u", 6, "Kofi Mensah"), (20, 5, "u", 7, "Wen Zhao"), (21, 5, "u", 8, "Aroha Ngata"),
 ]
 
 
@@ -40,10 +40,10 @@ def _state(df):
 def test_scenario_state_and_history(spark, log):
     cols = ("name", "ts_ms")
     assert _state(history.current_state(log, cols=cols)) == {
-        1: "Maria Torres", 3: "Pedro Diaz", 5: "Laura Garcia", 6: "Luis Romero", 7: "Sofia Sanchez",
-        8: "Maria Torres"}
+        1: "Aroha Ngata", 3: "Dmitri Orlov", 5: "Leila Haddad", 6: "Kofi Mensah", 7: "Wen Zhao",
+        8: "Aroha Ngata"}
     assert _state(history.state_as_of(log, F.col("lsn") <= 12, cols=cols)) == {
-        1: "Laura Perez", 3: "Carlos Martinez", 5: "Luis Torres"}
+        1: "Sanjay Kulkarni", 3: "Yuki Fukuda", 5: "Halima Odhiambo"}
     h = history.row_history(log, cols=("name",))
     assert h.count() == 19 and h.where("is_current").count() == 6
     ops = {r.op: r.changes for r in audit.changes_by_operation(log).collect()}
@@ -66,7 +66,7 @@ def test_scenario_any_split_applies_to_the_same_state(spark, log):
         new = history.apply_changes(state, log.where(F.col("lsn") > cut), cols=cols)
         assert _state(new.where(F.col("op").isin("r", "c", "u"))) == whole
     # an old update arriving after the delete must not revive the row
-    late = spark.createDataFrame([(9, 2, "u", 4, "Sofia Romero", 9000)], log.schema)
+    late = spark.createDataFrame([(9, 2, "u", 4, "Bram Jansen", 9000)], log.schema)
     state = history.state_markers(log, cols=cols)
     assert 4 not in _state(history.apply_changes(state, late, cols=cols).where(F.col("op") != "d"))
 
@@ -87,20 +87,20 @@ def test_scenario_snapshot_diff(spark, log):
 
 # Every message shape a topic may carry, with the label each must get (made-up values).
 SHAPES = [
-    (b'{"before":null,"after":{"id":1,"name":"Juan Garc\xc3\xada"},"op":"c","ts_ms":1000}', "envelope"),
-    (b'{"before":null,"after":{"id":1,"name":"Ana Diaz"},"op":"u","ts_ms":2000}', "envelope"),
+    (b'{"before":null,"after":{"id":1,"name":"Tove \xc3\x85rnesen"},"op":"c","ts_ms":1000}', "envelope"),
+    (b'{"before":null,"after":{"id":1,"name":"Rhys Pritchard"},"op":"u","ts_ms":2000}', "envelope"),
     (b'{"before":{"id":1},"after":null,"op":"d","ts_ms":3000}', "envelope"),
-    (b'{"after":{"id":2,"name":"Ana Diaz","city":"Lima"},"op":"r"}', "envelope"),
-    (b'{"schema":{},"payload":{"after":{"id":3,"name":"Luis Perez"},"op":"c"}}', "wrapped"),
-    (b'{"id":4,"name":"Elena Lopez"}', "flat"),
+    (b'{"after":{"id":2,"name":"Rhys Pritchard","city":"Lima"},"op":"r"}', "envelope"),
+    (b'{"schema":{},"payload":{"after":{"id":3,"name":"Mina Sato"},"op":"c"}}', "wrapped"),
+    (b'{"id":4,"name":"Jonas Weber"}', "flat"),
     (None, "tombstone"),
     (b"", "invalid"),
     (b"null", "invalid"),
     (b'{"op":', "invalid"),
     (b"[1,2,3]", "invalid"),
     (b'\xff\xfe{"op":"c"}', "invalid"),
-    (b'{"after":{"id":"x","name":"Ana Diaz"},"op":"c"}', "invalid"),
-    (b'{"after":{"id":5,"name":"Ana Diaz"},"op":"z"}', "invalid"),
+    (b'{"after":{"id":"x","name":"Rhys Pritchard"},"op":"c"}', "invalid"),
+    (b'{"after":{"id":5,"name":"Rhys Pritchard"},"op":"z"}', "invalid"),
     (b'{"after":{"id":5},"op":"C"}', "invalid"),
 ]
 
@@ -118,10 +118,10 @@ def test_every_shape_gets_its_label(spark, messages):
 
 def test_parsed_fields_of_each_shape(spark, messages):
     rows = {r.offset: r for r in envelope.parse_topic(messages, USERS_ROW).collect()}
-    assert rows[0].after.name == "Juan García" and rows[0].op == "c" and rows[0].id == 1
+    assert rows[0].after.name == "Tove Årnesen" and rows[0].op == "c" and rows[0].id == 1
     assert rows[2].id == 1 and rows[2].op == "d" and rows[2].after is None
     assert rows[4].op == "c" and rows[4].id == 3
-    assert rows[5].op == "u" and rows[5].id == 4 and rows[5].after.name == "Elena Lopez"
+    assert rows[5].op == "u" and rows[5].id == 4 and rows[5].after.name == "Jonas Weber"
     assert rows[6].op is None and rows[6].id == 9
     unwrapped = {r.offset for r in envelope.unwrap_new_state(envelope.parse_topic(messages, USERS_ROW),
                                                              ["id", "name", "email"]).collect()}
