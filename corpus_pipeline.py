@@ -27,10 +27,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep documents that the rules learnt from ``labels`` score at 0.3 or more."""
     stats = quality.statistics(F.col("text"))
+    docs = stored(docs.select(F.struct(*docs.columns).alias("doc"), *(c.alias(name) for name, c in stats.items())),
+                  "statistics")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    known = stored(docs.select("doc_id", *(c.alias(name) for name, c in stats.items())).join(labels, "doc_id"),
-                   "labelled-statistics")
-    return docs.where(quality.fit(known, list(stats), "quality").score(stats) >= 0.3)
+    known = docs.join(labels, F.col("doc.doc_id") == labels["doc_id"])
+    model = quality.fit(known, list(stats), "quality")
+    return docs.where(model.score({name: F.col(name) for name in stats}) >= 0.3).select("doc.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

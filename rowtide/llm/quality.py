@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ def statistics(text: Column) -> dict[str, Column]:
     A null text counts as empty; an empty one has zeros throughout.
     """
     t = F.coalesce(text, F.lit(""))
-    words = F.filter(F.split(t, r"\s+"), lambda w: w != "")
+    words = F.array_remove(F.split(t, r"\s+"), "")
     n = F.greatest(F.size(words), F.lit(1))
     per_word = lambda pattern: F.regexp_count(t, F.lit(pattern)) / n
     return {
@@ -29,7 +31,7 @@ def statistics(text: Column) -> dict[str, Column]:
         "symbols": per_word(r"[#$%&*!|<>{}=~^@_\\]"),
         "capitals": per_word(r"\p{Lu}"),
         "short_words": per_word(r"(?<!\S)\p{L}{1,3}(?!\S)"),
-        "repeats": per_word(r"(?<!\S)(\S+)(?=\s+\1(?!\S))"),
+        "repeats": per_word(r"(?<!\S)(\S++)(?=\s+\1(?!\S))"),
         "digits": per_word(r"[0-9]"),
     }
 
@@ -79,8 +81,8 @@ def fit(rows: DataFrame, names: list[str], label: str, trees: int = 12, depth: i
 
     A forest of shallow trees proposes the rules; a logistic regression with an absolute
     (lasso) penalty then weighs them and leaves most at zero.  Rows without a label are
-    ignored.  With fewer than two classes the model has no rules and returns the share of
-    label 1 (0.5 without labelled rows).
+    ignored.  With fewer than two classes, or where no bound tells them apart, the model has
+    no rules and returns the share of label 1 (0.5 without labelled rows).
     """
     rows = rows.select(*names, F.col(label).cast("double").alias("label")).where("label is not null")
     n, ones = rows.agg(F.count("label"), F.sum("label")).first()
@@ -90,12 +92,14 @@ def fit(rows: DataFrame, names: list[str], label: str, trees: int = 12, depth: i
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, seed=seed).fit(
         vector.transform(rows).select("features", "label"))
     rules = sorted(tree_rules(forest.toDebugString, names))
+    if not rules:
+        return RuleModel(math.log(ones / (n - ones)), ())
     stats = {name: F.col(name) for name in names}
-    flags = [f"r{i}" for i in range(len(rules))]
-    table = VectorAssembler(inputCols=flags, outputCol="features").transform(
-        rows.select("label", *(_holds(r, stats).cast("double").alias(f) for r, f in zip(rules, flags))))
-    # Rows with the same flags are one weighted row, which keeps the fit small however many there are.
-    table = table.groupBy("features", "label").agg(F.count(F.lit(1)).cast("double").alias("weight")).cache()
+    # Rows that the same rules hold for are one weighted row, which keeps the fit small however many there are.
+    held = F.array_compact(F.array(*(F.when(_holds(r, stats), i) for i, r in enumerate(rules))))
+    table = rows.groupBy(held.alias("held"), "label").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    flags = F.transform(F.sequence(F.lit(0), F.lit(len(rules) - 1)), lambda i: F.array_contains("held", i).cast("double"))
+    table = table.select("label", "weight", array_to_vector(flags).alias("features")).coalesce(1).cache()
     fitted = LogisticRegression(elasticNetParam=1.0, regParam=penalty, weightCol="weight", maxIter=60).fit(table)
     table.unpersist()
     return RuleModel(float(fitted.intercept), tuple(
