@@ -118,7 +118,7 @@ class KeyedOrder:
         return Window.partitionBy(*self.keys).orderBy("_b")
 
     def _stitch(self, df: DataFrame, summary: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(summary), [*self.keys, "_b"], "left")
+        return df.join(summary, [*self.keys, "_b"], "left")  # broadcast only if Spark finds it small
 
     def neighbours(self, df: DataFrame, fields: Sequence[str | Column], prev: str | None = "_prev",
                    nxt: str | None = "_next") -> DataFrame:

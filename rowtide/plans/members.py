@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.stats import lower_median_distinct
 from rowtide.functions.messages import KEY_ONLY_ROW
-from rowtide.operators import audit, envelope, history, publish
+from rowtide.operators import audit, envelope, history, moves, publish
 from rowtide.operators.sequence import number_rows
 from rowtide.session import work_dir
 from rowtide.sinks.topic import publish_changes
@@ -264,6 +264,24 @@ def live_members_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.live_rows_by_hour(_changes(spark, data_dir))
 
 
+TIER_MOVES_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM member_changes),
+n AS (SELECT unnest(generate_series(min(ts_ms) // 86400000, max(ts_ms) // 86400000)) AS n FROM d),
+s AS (SELECT n, id, arg_max({'op': op, 'tier': tier}, lsn) FILTER (WHERE ts_ms < n * 86400000) AS a,
+             arg_max({'op': op, 'tier': tier}, lsn) AS b
+      FROM n JOIN d ON ts_ms < (n + 1) * 86400000 GROUP BY n, id),
+t AS (SELECT DATE '1970-01-01' + n::INT AS day, coalesce(a.op <> 'd', false) AS was_member,
+             CASE WHEN a.op <> 'd' THEN a.tier END AS from_tier, b.op <> 'd' AS is_member,
+             CASE WHEN b.op <> 'd' THEN b.tier END AS to_tier FROM s)
+SELECT *, count(*) AS ids FROM t WHERE was_member OR is_member GROUP BY ALL
+"""
+
+
+def member_tier_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How members moved between tiers, joined and left on each UTC day, those who stayed included."""
+    return moves.daily_moves(_changes(spark, data_dir), "tier")
+
+
 # ---------------------------------------------------------------- publishing
 
 def _members_source() -> F.Column:

@@ -136,6 +136,25 @@ def mirror_members_per_batch(spark: SparkSession, data_dir: str, options: dict |
         "id", "name", "email", "tier", "lsn", "ts_ms")
 
 
+TIER_TOTALS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM member_changes),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC) AS rn FROM d)
+SELECT tier, count(*) AS members FROM r WHERE rn = 1 AND op IN ('r', 'c', 'u') GROUP BY tier
+"""
+
+
+def member_tier_totals_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
+    """Keep the number of live members per tier up to date as changes stream in."""
+    s = Scratch(spark, "tier_totals")
+    store = VersionedTable(spark, s.table("mirror"), MEMBER_STATE, s.path("mirror"), ["id"])
+    totals = VersionedTable(spark, s.table("totals"), "tier STRING, n BIGINT", s.path("totals"), ["tier"], buckets=1)
+    q = (_member_stream(spark, data_dir, options).writeStream.foreachBatch(
+        lambda df, bid: mirror.merge_with_totals(df, bid, store, totals, "tier", ["id"], ["lsn"], STATE_COLS))
+        .option("checkpointLocation", s.path("checkpoint")).trigger(**DRAIN).start())
+    q.awaitTermination()
+    return totals.current().where("n > 0").select("tier", F.col("n").alias("members"))
+
+
 def mirror_users_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Keep a live mirror of the users table from the message stream, whatever the message
     shape; malformed messages are set aside.  Returns the live rows."""

@@ -31,8 +31,7 @@ def merge_changes(batch: DataFrame, batch_id: int, store: VersionedTable, keys:
     if batch.isEmpty():
         return
     state = store.read(store.touched(batch), before=batch_id)
-    new = history.apply_changes(state, batch, keys, seq, cols, op)
-    store.write(new, batch_id)
+    store.write(history.apply_changes(state, batch, keys, seq, cols, op), batch_id)
 
 
 def mirror_merge_per_batch(stream: DataFrame, store: VersionedTable, checkpoint: str,
@@ -70,6 +69,23 @@ def live_rows(mirror: DataFrame, op: str = "op") -> DataFrame:
     return mirror.where(F.col(op).isin(*LIVE_OPS))
 
 
+def merge_with_totals(batch: DataFrame, batch_id: int, store: VersionedTable, totals: VersionedTable, group: str,
+                      keys: Sequence[str], seq: Sequence[str], cols: Sequence[str]) -> None:
+    """Merge one micro-batch into the mirror and bring the number of live rows per ``group`` up to date.
+
+    The buckets that the batch touches are counted before and after the merge, and the
+    difference is added to the totals of the batch before.  A retry starts from those totals
+    again and counts nothing twice.  A group that lost its last row stays with ``n`` = 0.
+    """
+    touched = store.touched(batch)
+    if not touched:
+        return
+    merge_changes(batch, batch_id, store, keys, seq, cols)
+    count = lambda before, n: live_rows(store.read(touched, before)).select(group, F.lit(n).cast("bigint").alias("n"))
+    rows = count(batch_id + 1, 1).union(count(batch_id, -1)).union(totals.read(before=batch_id).select(group, "n"))
+    totals.write(rows.groupBy(group).agg(F.sum("n").alias("n")), batch_id)
+
+
 # ---------------------------------------------------------------- raw messages of any shape
 
 MESSAGE_MIRROR_COLUMNS = ("id BIGINT, o1 BIGINT, o2 BIGINT, live BOOLEAN, eff_lsn BIGINT, {row}, "

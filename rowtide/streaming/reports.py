@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.messages import first_line
+from rowtide.operators.keyed import KeyedOrder
 from rowtide.sinks.tables import overwrite_partition
 from rowtide.sinks.versioned import VersionedTable
 
@@ -54,19 +55,20 @@ ALERT_COLUMNS = "connector STRING, task_id INT, failed_at TIMESTAMP, trace_head
 def failure_alerts_batch(polls: DataFrame, batch_id: int, last_poll: VersionedTable, alerts_table: str) -> None:
     """Alerts of one micro-batch of polls: a poll is an alert when it is FAILED and the
     task's previous poll (possibly from an earlier batch, kept in the ``last_poll`` state
-    table) is not.  Polls recorded twice at one time count once (least ``check_id``)."""
+    table) is not.  Polls recorded twice at one time count once (least ``check_id``).  A task
+    with very many polls in the batch is scanned in several ranges of poll time."""
     if polls.isEmpty():
         return
     p = polls.groupBy("connector", "task_id", "checked_at").agg(
         F.min(F.struct("check_id", "state", "trace")).alias("_p")).select(
-        "connector", "task_id", "checked_at", "_p.state", "_p.trace", F.lit(False).alias("_old"))
+        "connector", "task_id", "checked_at", "_p.state", "_p.trace", F.lit(True).alias("_new"))
     last = last_poll.read(last_poll.touched(p), before=batch_id)
     both = p.unionByName(last.select("connector", "task_id", "checked_at", "state",
-                                     F.lit(None).cast("string").alias("trace"), F.lit(True).alias("_old")))
-    w = Window.partitionBy("connector", "task_id").orderBy("checked_at", F.col("_old").desc())
-    both = both.withColumn("_prev", F.lag("state").over(w))
-    alerts = both.where(~F.col("_old") & (F.col("state") == "FAILED")
-                        & (F.col("_prev").isNull() | (F.col("_prev") != "FAILED")))
+                                     F.lit(None).cast("string").alias("trace"), F.lit(False).alias("_new")))
+    ko = KeyedOrder(both, ["connector", "task_id"], ["checked_at", "_new"])
+    before = F.col("_prev.state")
+    alerts = ko.neighbours(ko.df, ["state"], nxt=None).where(
+        F.col("_new") & (F.col("state") == "FAILED") & (before.isNull() | (before != "FAILED")))
     overwrite_partition(alerts.select("connector", "task_id", F.col("checked_at").alias("failed_at"),
                                       first_line(F.col("trace")).alias("trace_head")),
                         alerts_table, "batch_id", batch_id)

@@ -28,6 +28,7 @@ CASES = [
     (m.member_tombstones, m.ADD_TOMBSTONES_SQL),
     (m.whole_transaction_batches, m.WHOLE_TRANSACTIONS_SQL),
     (m.snapshot_then_stream, m.SNAPSHOT_HANDOVER_SQL),
+    (m.member_tier_moves, m.TIER_MOVES_DAILY_SQL),
 ]
 
 
