@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Sequence
 
 #: A chunk longer than this is encoded each time it occurs and never kept.
@@ -13,11 +12,12 @@ class ChunkEncoder:
     """Token ids of texts as little-endian unsigned 32-bit numbers.
 
     ``split`` cuts a text into chunks that encode independently of each other, and ``encode``
-    encodes a list of distinct chunks.  Natural text repeats its words, so most chunks come
-    from memory, which holds at most ``limit`` of them.
+    returns the ids of each of a list of distinct chunks in that form.  Natural text repeats its
+    words, so most chunks come from memory, which holds at most ``limit`` of them.
     """
 
-    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], Sequence], limit: int = 1_000_000):
+    def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]],
+                 limit: int = 1_000_000):
         self.split, self.encode, self.limit, self.known = split, encode, limit, {}
 
     def __call__(self, texts: Sequence[str]) -> list[bytes]:
@@ -26,7 +26,7 @@ class ChunkEncoder:
         if len(self.known) + len(new) > self.limit:
             self.known.clear()
             new = list(set().union(*chunks))
-        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self.encode(new))))
+        self.known.update(zip(new, self.encode(new)))
         out = [b"".join(map(self.known.__getitem__, c)) for c in chunks]
         for c in new:
             if len(c) > KEPT_CHARS:

@@ -20,7 +20,8 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 _OTHER = r"\W\d_\u00b2\u00b3\u00b9\u00bc-\u00be\u2070-\u2189\u2460-\u24ff"
 #: Runs of letters and of other characters (raised and enclosed digits among them), each with the markers before it.
-_CHUNK = re.compile(f"{SPACE}*(?:[^{_OTHER}]+|(?:(?!{SPACE})[{_OTHER}])+)|{SPACE}+")
+#: Plain letters have an alternative of their own because they match faster.
+_CHUNK = re.compile(f"{SPACE}*(?:[A-Za-z]+[^{_OTHER}]*|[^{_OTHER}]+|(?:(?!{SPACE})[{_OTHER}])+)|{SPACE}+")
 
 
 @dataclass(frozen=True, eq=False)
@@ -102,8 +103,8 @@ def load_model(proto: bytes, ranked: bool = False) -> UnigramModel:
                         float(scores[list(normal.values())].min()) - UNKNOWN_PENALTY)
 
 
-def viterbi(model: UnigramModel, chunks: list[str]) -> list[list[int]]:
-    """The ids of the likeliest segmentation of each chunk.
+def viterbi(model: UnigramModel, chunks: list[str]) -> list[bytes]:
+    """The ids of the likeliest segmentation of each chunk, as little-endian unsigned 32-bit numbers.
 
     All chunks advance together, one start position and one trie step at a time, so each
     numpy call serves every chunk that is still in the trie.  Characters that no piece covers
@@ -125,7 +126,7 @@ def viterbi(model: UnigramModel, chunks: list[str]) -> list[list[int]]:
     return out
 
 
-def _viterbi_block(m: UnigramModel, raw: list[bytes]) -> list[list[int]]:
+def _viterbi_block(m: UnigramModel, raw: list[bytes]) -> list[bytes]:
     n, width = len(raw), max(map(len, raw))
     size = np.array([len(r) for r in raw])
     text = np.full((width + 1, n), -1, np.int16)
@@ -169,15 +170,21 @@ def _viterbi_block(m: UnigramModel, raw: list[bytes]) -> list[list[int]]:
             rows = live[bare & (chars == length)]
             offer(s + int(length), rows, best[s, rows] + np.float32(m.unknown), s, -1)
 
-    result = []
-    for r, starts, pieces in zip(raw, came.T.tolist(), piece.T.tolist()):
-        ids, end = [], len(r)
-        while end > 0:
-            start, p = starts[end], pieces[end]
-            ids.extend([p] if p >= 0 else m.byte_ids[list(r[start:end])][::-1].tolist())
-            end = start
-        result.append(ids[::-1])
-    return result
+    # All chunks are read backwards together; an unknown character gives the ids of its bytes.
+    rows, end, found = np.arange(n), size, []
+    while len(rows):
+        start, ids = came[end, rows], piece[end, rows]
+        found.append((rows[ids >= 0], ids[ids >= 0]))
+        rest, last, first = (x[ids < 0] for x in (rows, end, start))
+        while len(rest):
+            last = last - 1
+            found.append((rest, m.byte_ids[text[last, rest]]))
+            rest, last, first = (x[last > first] for x in (rest, last, first))
+        rows, end = rows[start > 0], start[start > 0]
+    rows, ids = (np.concatenate(x[::-1]) for x in zip(*found))
+    data = ids[np.argsort(rows, kind="stable")].astype("<u4").tobytes()
+    ends = np.cumsum(np.bincount(rows, minlength=n) * 4).tolist()
+    return [data[i:j] for i, j in zip([0, *ends], ends)]
 
 
 @functools.cache
