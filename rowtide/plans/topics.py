@@ -415,10 +415,17 @@ WHERE shape = 'flat' OR (shape IN ('envelope', 'wrapped') AND op IN ('c', 'u', '
 """
 
 
+def current_rows(spark: SparkSession, data_dir: str, topic: str, row_ddl: str) -> DataFrame:
+    """The current rows of the table behind ``topic``, whose columns ``row_ddl`` names."""
+    keys = read_table(spark, data_dir, "topic_records").where(F.col("topic") == topic)
+    cols = [field.split()[0] for field in row_ddl.split(",")]
+    return envelope.current_from_messages(envelope.parse_topic(_records(spark, data_dir, topic), row_ddl), cols,
+                                          hot=envelope.hot_message_keys(keys))
+
+
 def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current users table rebuilt end to end from the captured messages."""
-    return envelope.current_from_messages(_users(spark, data_dir), ["id", "name", "email"],
-                                          hot=_hot_users(spark, data_dir))
+    return current_rows(spark, data_dir, USERS, USERS_ROW)
 
 
 CURRENT_TEAM_OWNERS_SQL = "WITH " + LABELLED_CTE + f""",
@@ -445,10 +452,7 @@ WHERE t.topic = 'appdb.public.teams'
 
 def current_team_owners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current team with its owner's current name: a join of two mirrored tables."""
-    team_records = _records(spark, data_dir, TEAMS)
-    team_keys = read_table(spark, data_dir, "topic_records").where(F.col("topic") == TEAMS)
-    teams = envelope.current_from_messages(envelope.parse_topic(team_records, TEAMS_ROW), ["id", "name", "owner_id"],
-                                           hot=envelope.hot_message_keys(team_keys))
+    teams = current_rows(spark, data_dir, TEAMS, TEAMS_ROW)
     users = current_users(spark, data_dir).select(F.col("id").alias("owner_id"), F.col("name").alias("owner_name"))
     return teams.join(users, "owner_id", "left").select(
         F.col("id").alias("team_id"), F.col("name").alias("team_name"), "owner_id", "owner_name")
