@@ -44,14 +44,19 @@ def test_compaction_keeps_every_row(spark, tmp_path, monkeypatch):
     try:
         want = sorted(map(repr, spark.table("small_files").collect()))
 
-        def fail(*_):
-            raise OSError("stopped before the table points to the new files")
+        run = type(spark).sql
+
+        def stopped(session, text):
+            if text.startswith("ALTER"):
+                raise OSError("stopped after the new files, before the table points to them")
+            return run(session, text)
 
         with monkeypatch.context() as m:
-            m.setattr(compact, "table_location", fail)
+            m.setattr(type(spark), "sql", stopped)
             with pytest.raises(OSError):
                 compact.compact_table(spark, "small_files")
         assert compact.data_files(spark.table("small_files"))[0] == 5
+        assert sorted(map(repr, spark.table("small_files").collect())) == want
         sizes = compact.compact_table(spark, "small_files")
         assert (sizes["before"][0], sizes["after"][0]) == (5, 1)
         assert sorted(map(repr, spark.table("small_files").collect())) == want and len(want) == 20
