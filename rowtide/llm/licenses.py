@@ -141,10 +141,10 @@ class Scanner:
             for template, j in self.seeds.get(word, ()):
                 n = len(template.words)
                 slack = 1 + int(self.slack * n)
-                start, stop = max(0, i - j - slack), min(len(words), i - j + n + slack)
-                if (id(template), start) in tried:
+                if (id(template), i - j) in tried:
                     continue
-                tried.add((id(template), start))
+                tried.add((id(template), i - j))
+                start, stop = max(0, i - j - slack), min(len(words), i - j + n + slack)
                 pairs = align(words[start:stop], template.words)
                 if len(pairs) >= self.coverage * n:
                     first, last = start + pairs[0][0], start + pairs[-1][0]

@@ -50,6 +50,16 @@ def test_license_scan(spark):
     assert licenses.scan(docs(spark, []).where("false")).count() == 0
 
 
+def licenses_in(text):
+    return [name for name, *_ in licenses.Scanner(licenses.templates(), 0.8).scan(text)]
+
+
+def test_license_after_a_word_of_its_notice():
+    assert licenses_in("Version 1.2. Licensed under the Apache License, Version 2.0.") == ["Apache-2.0"]
+    assert licenses_in("In general: This work is licensed under the GNU General Public License, version 3.") == [
+        "GPL-3.0-only"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame(
         [(1, "http://a", "<p>é</p>"), (2, "http://a b\r\nX: y", "<p>é</p>"), (3, None, None), (4, "u", ""),
