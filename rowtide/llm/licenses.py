@@ -2,54 +2,56 @@
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by SPDX identifier: the one-line forms and the standard headers or texts.
+#: Notices by SPDX identifier: the one-line forms and the standard headers or texts.  Words in braces
+#: tell a license from others with the same wording; a match has them all, unbroken.
 TEMPLATES = {
     "Apache-2.0": (
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+        "Licensed under the {Apache License, Version 2.0}.",
+        "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
         "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
         "CONDITIONS OF ANY KIND, either express or implied."),
     "MIT": (
-        "Released under the MIT License.",
-        "Licensed under the MIT License.",
+        "Released under the {MIT License}.",
+        "Licensed under the {MIT License}.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
         "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
         "conditions:"),
-    "GPL-3.0-only": ("This work is licensed under the GNU General Public License, version 3.",),
+    "GPL-3.0-only": ("This work is licensed under the {GNU General Public License, version 3}.",),
     "GPL-3.0-or-later": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-        "option) any later version.",),
+        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General "
+        "Public License} as published by the Free Software Foundation, either {version 3} of the License, or (at your "
+        "option) {any later version}.",),
     "GPL-2.0-or-later": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
-        "option) any later version.",),
-    "BSD-3-Clause": ("Licensed under the BSD 3-Clause License.",),
+        "This program is free software; you can redistribute it and/or modify it under the terms of the {GNU General "
+        "Public License} as published by the Free Software Foundation; either {version 2} of the License, or (at your "
+        "option) {any later version}.",),
+    "BSD-3-Clause": ("Licensed under the {BSD 3-Clause} License.",),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",),
     "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
-    "CC-BY-4.0": ("Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",),
+    "CC-BY-4.0": ("Licensed under {CC BY 4.0}.",
+                  "This work is licensed under a {Creative Commons Attribution 4.0} International License."),
+    "CC-BY-SA-4.0": ("Licensed under {CC BY-SA 4.0}.",
+                     "This work is licensed under a {Creative Commons Attribution-ShareAlike 4.0} International License."),
+    "CC-BY-NC-4.0": ("Licensed under {CC BY-NC 4.0}.",
+                     "This work is licensed under a {Creative Commons Attribution-NonCommercial 4.0} International "
                      "License."),
 }
 
@@ -60,10 +62,21 @@ _WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 class Template:
     license: str
     words: tuple[str, ...]
+    names: tuple[tuple[int, int], ...] = ()     # first and end position of the words in each pair of braces
 
 
 def templates(notices: dict[str, tuple[str, ...]] = TEMPLATES) -> list[Template]:
-    return [Template(name, tuple(_WORD.findall(n.lower()))) for name, forms in notices.items() for n in forms]
+    out = []
+    for license, forms in notices.items():
+        for form in forms:
+            words, names = [], []
+            for k, part in enumerate(re.split("[{}]", form.lower())):
+                found = _WORD.findall(part)
+                if k % 2 and found:
+                    names.append((len(words), len(words) + len(found)))
+                words += found
+            out.append(Template(license, tuple(words), tuple(names)))
+    return out
 
 
 def rising(values: list[int]) -> list[int]:
@@ -83,7 +96,7 @@ def rising(values: list[int]) -> list[int]:
     return out[::-1]
 
 
-def align(text: tuple[str, ...], template: tuple[str, ...]) -> list[tuple[int, int]]:
+def align(text: Sequence[str], template: Sequence[str]) -> list[tuple[int, int]]:
     """Positions (text, template) of matching words, in order in both.
 
     Words that occur once in each are anchors, of which the longest increasing subsequence is
@@ -113,43 +126,71 @@ def align(text: tuple[str, ...], template: tuple[str, ...]) -> list[tuple[int, i
 
 
 class Scanner:
-    """Finds notices with at least ``coverage`` of their template's words."""
+    """Finds notices with at least ``coverage`` of their template's words and all of its names."""
 
     def __init__(self, forms: list[Template], coverage: float, slack: float = 0.25):
-        self.coverage, self.slack = coverage, slack
-        common = Counter(w for t in forms for w in set(t.words))
-        # A match misses few of its template's words, so it has one of the rarest: those seed the windows.
-        self.seeds: dict[str, list[tuple[Template, int]]] = {}
-        for t in forms:
-            missing = int((1 - coverage) * len(t.words)) + 1
-            rare = sorted(range(len(t.words)), key=lambda j: (-len(t.words[j]), common[t.words[j]], j))[:missing]
-            for j in rare:
-                self.seeds.setdefault(t.words[j], []).append((t, j))
-        self.any_seed = re.compile("|".join(sorted(map(re.escape, self.seeds))))
+        self.forms, self.slack = forms, slack
+        self.least = [max(1, math.ceil(coverage * len(t.words) - 1e-9)) for t in forms]
+        self.distinct = [frozenset(t.words) for t in forms]
+        common = Counter(w for words in self.distinct for w in words)
+        # A match has every name, and else at least one of any words that are more than it may miss: the rarest of
+        # those seed the windows.
+        self.seeds: dict[str, list[tuple[int, int]]] = {}
+        for k, t in enumerate(forms):
+            among, n = (range(*t.names[0]), 1) if t.names else (range(len(t.words)), len(t.words) - self.least[k] + 1)
+            for j in sorted(among, key=lambda j: (-len(t.words[j]), common[t.words[j]], j))[:n]:
+                self.seeds.setdefault(t.words[j], []).append((k, j))
+
+    def _enough(self, k: int, words: Iterable[str]) -> bool:
+        """Whether ``words`` lack no more of the template's words than a match may miss."""
+        lacking = len(self.distinct[k]) - len(self.distinct[k].intersection(words))
+        return lacking <= len(self.forms[k].words) - self.least[k]
+
+    def _match(self, words: list[str], k: int, at: int) -> list[tuple[int, int]]:
+        """Matching positions (text, template) for a template that would begin near ``at``, or none."""
+        t = self.forms[k]
+        slack = 1 + int(self.slack * len(t.words))
+        start, stop = max(0, at - slack), min(len(words), at + len(t.words) + slack)
+        a, b = t.names[0] if t.names else (0, 0)
+        if a < b and (at + a < 0 or tuple(words[at + a:at + b]) != t.words[a:b]):
+            return []
+        if not self._enough(k, words[start:stop]):
+            return []
+        if a == b:
+            pairs = [(start + i, j) for i, j in align(words[start:stop], t.words)]
+        else:       # the name is in place: align what is before and after it
+            pairs = [(start + i, j) for i, j in align(words[start:at + a], t.words[:a])]
+            pairs += [(at + j, j) for j in range(a, b)]
+            pairs += [(at + b + i, b + j) for i, j in align(words[at + b:stop], t.words[b:])]
+        place = {j: i for i, j in pairs}
+        whole = all(place.get(j, -1) == place.get(a, -2) + j - a for a, b in t.names for j in range(a, b))
+        return pairs if whole and len(pairs) >= self.least[k] else []
 
     def scan(self, text: str) -> list[tuple[str, float, int, int]]:
         """License, coverage, and first and end character of each notice; where notices overlap, the best."""
         low = text.lower()
         if len(low) != len(text):   # a few capitals lower to two characters
             low = "".join(c if len(c.lower()) > 1 else c.lower() for c in text)
-        if not self.any_seed.search(low):
+        words = _WORD.findall(low)
+        present = set(words)
+        seeds = self.seeds.keys() & present
+        possible = {k for k in {k for w in seeds for k, _ in self.seeds[w]} if self._enough(k, present)}
+        if not possible:
             return []
+        live = {w: [s for s in self.seeds[w] if s[0] in possible] for w in seeds}
         spans = [m.span() for m in _WORD.finditer(low)]
-        words = tuple(low[a:b] for a, b in spans)
         found, tried = [], set()
         for i, word in enumerate(words):
-            for template, j in self.seeds.get(word, ()):
-                n = len(template.words)
-                slack = 1 + int(self.slack * n)
-                if (id(template), i - j) in tried:
+            for k, j in live.get(word, ()):
+                if (k, i - j) in tried:
                     continue
-                tried.add((id(template), i - j))
-                start, stop = max(0, i - j - slack), min(len(words), i - j + n + slack)
-                pairs = align(words[start:stop], template.words)
-                if len(pairs) >= self.coverage * n:
-                    first, last = start + pairs[0][0], start + pairs[-1][0]
+                tried.add((k, i - j))
+                pairs = self._match(words, k, i - j)
+                if pairs:
+                    n, first, last = len(self.forms[k].words), pairs[0][0], pairs[-1][0]
                     density = len(pairs) / (last - first + 1)
-                    found.append((len(pairs) / n * min(1.0, density), n, -first, last, template.license, len(pairs) / n))
+                    found.append((len(pairs) / n * min(1.0, density), n, -first, last, self.forms[k].license,
+                                  len(pairs) / n))
         kept: list[tuple[int, int, str, float]] = []
         for _, n, first, last, name, share in sorted(found, key=lambda f: (-round(f[0], 6), -f[1], -f[2], f[4])):
             if all(last < a or -first > b for a, b, _, _ in kept):

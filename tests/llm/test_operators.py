@@ -60,6 +60,16 @@ def test_license_after_a_word_of_its_notice():
         "GPL-3.0-only"]
 
 
+def test_license_name_must_match_and_any_other_word_may_miss():
+    assert licenses_in("Distributed under the MIT License.") == ["MIT"]
+    assert "MIT" not in licenses_in("Licensed under the Zlib License.")
+    assert licenses_in("Licensed under the Unheard-of License.") == []
+    words = "granted to all who ask for it".split()
+    for missing in words[:6]:
+        scanner = licenses.Scanner(licenses.templates({"X": (" ".join(words),)}), 6 / 7)
+        assert scanner.scan(" ".join(w for w in words if w != missing)), missing
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame(
         [(1, "http://a", "<p>é</p>"), (2, "http://a b\r\nX: y", "<p>é</p>"), (3, None, None), (4, "u", ""),
