@@ -13,39 +13,90 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by SPDX identifier: the one-line forms and the standard headers or texts.  Words in braces
-#: tell a license from others with the same wording; a match has them all, unbroken.
-TEMPLATES = {
+_BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided "
+    "with the distribution. ")
+_BSD_ADVERTISING = (
+    "{All advertising materials} mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the copyright holder. ")
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "{products derived from this software} without specific prior written permission. ")
+_BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+    "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+    "PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, "
+    "INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE "
+    "GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF "
+    "LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY "
+    "OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
+    "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
+    "the Software, and to permit persons to whom the Software is furnished to do so")
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "hereby granted")
+
+#: Notices by SPDX identifier: the one-line forms and the standard headers or texts, of long licenses the title.
+#: Words in braces tell a license from others with the same wording; a match has them all, unbroken.
+_TEXTS = {
     "Apache-2.0": (
         "Licensed under the {Apache License, Version 2.0}.",
         "Licensed under the {Apache License, Version 2.0} (the \"License\"); you may not use this file except in "
         "compliance with the License. You may obtain a copy of the License at "
         "http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable law or agreed to in writing, "
         "software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
-        "CONDITIONS OF ANY KIND, either express or implied."),
+        "CONDITIONS OF ANY KIND, either express or implied.",
+        "{Apache License Version 2.0, January 2004}"),
     "MIT": (
         "Released under the {MIT License}.",
         "Licensed under the {MIT License}.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-        "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of "
-        "the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-        "conditions:"),
-    "GPL-3.0-only": ("This work is licensed under the {GNU General Public License, version 3}.",),
-    "GPL-3.0-or-later": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the {GNU General "
-        "Public License} as published by the Free Software Foundation, either {version 3} of the License, or (at your "
-        "option) {any later version}.",),
-    "GPL-2.0-or-later": (
-        "This program is free software; you can redistribute it and/or modify it under the terms of the {GNU General "
-        "Public License} as published by the Free Software Foundation; either {version 2} of the License, or (at your "
-        "option) {any later version}.",),
-    "BSD-3-Clause": ("Licensed under the {BSD 3-Clause} License.",),
-    "ISC": (
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",),
+        _MIT_GRANT + ", subject to the following conditions:"),
+    "MIT-0": (_MIT_GRANT + ". {THE SOFTWARE IS PROVIDED} \"AS IS\"",),
+    "BSD-2-Clause": (_BSD_TERMS + _BSD_DISCLAIMER,),
+    "BSD-3-Clause": ("Licensed under the {BSD 3-Clause} License.", _BSD_TERMS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
+    "BSD-4-Clause": (_BSD_TERMS + _BSD_ADVERTISING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,),
+    "ISC": (_ISC_GRANT + ", provided that the above copyright notice and this {permission notice appear in all copies}.",),
+    "0BSD": (_ISC_GRANT + ". {THE SOFTWARE IS PROVIDED} \"AS IS\"",),
+    "Zlib": (
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be "
+        "held liable for any damages arising from the use of this software. Permission is granted to anyone to use "
+        "this software for any purpose, including commercial applications, and to alter it and redistribute it "
+        "freely, subject to the following restrictions:",),
+    "BSL-1.0": (
+        "Distributed under the {Boost Software License, Version 1.0}.",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, "
+        "distribute, execute, and transmit the Software, and to prepare derivative works of the Software"),
+    "Unlicense": (
+        "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, "
+        "publish, use, compile, sell, or distribute this software",),
     "MPL-2.0": (
-        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",),
+        "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}.",
+        "{Mozilla Public License Version 2.0} 1. Definitions"),
+    "MPL-1.1": (
+        "The contents of this file are subject to the {Mozilla Public License Version 1.1} (the \"License\"); you may "
+        "not use this file except in compliance with the License.",),
+    "EPL-1.0": (
+        "This program and the accompanying materials are made available under the terms of the {Eclipse Public License "
+        "v1.0} which accompanies this distribution",),
+    "EPL-2.0": (
+        "This program and the accompanying materials are made available under the terms of the {Eclipse Public License "
+        "2.0} which is available at",),
+    "CC0-1.0": ("{CC0 1.0 Universal}",),
+    "Artistic-2.0": ("{Artistic License 2.0} Copyright (c) 2000-2006, The Perl Foundation.",),
+    "GPL-2.0-only": ("{GNU General Public License Version 2, June 1991}",),
+    "GPL-3.0-only": ("This work is licensed under the {GNU General Public License, version 3}.",
+                     "{GNU General Public License Version 3, 29 June 2007}"),
+    "LGPL-2.0-only": ("{GNU Library General Public License Version 2, June 1991}",),
+    "LGPL-2.1-only": ("{GNU Lesser General Public License Version 2.1, February 1999}",),
+    "LGPL-3.0-only": ("{GNU Lesser General Public License Version 3, 29 June 2007}",),
+    "AGPL-3.0-only": ("{GNU Affero General Public License Version 3, 19 November 2007}",),
     "CC-BY-4.0": ("Licensed under {CC BY 4.0}.",
                   "This work is licensed under a {Creative Commons Attribution 4.0} International License."),
     "CC-BY-SA-4.0": ("Licensed under {CC BY-SA 4.0}.",
@@ -55,14 +106,81 @@ TEMPLATES = {
                      "License."),
 }
 
-_WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
+#: What licenses are called in notices such as "Released under the MIT License."
+_NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0"),
+    "MIT": ("MIT License",),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"),
+    "BSD-4-Clause": ("BSD 4-Clause", "4-Clause BSD"),
+    "ISC": ("ISC License",),
+    "Zlib": ("Zlib License",),
+    "BSL-1.0": ("Boost Software License 1.0", "Boost Software License, Version 1.0"),
+    "MPL-1.1": ("Mozilla Public License 1.1", "Mozilla Public License, Version 1.1", "MPL 1.1"),
+    "MPL-2.0": ("Mozilla Public License 2.0", "Mozilla Public License, Version 2.0", "Mozilla Public License, v. 2.0",
+                "MPL 2.0"),
+    "EPL-1.0": ("Eclipse Public License 1.0", "Eclipse Public License v1.0", "Eclipse Public License, Version 1.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, Version 2.0"),
+    "CC0-1.0": ("CC0 1.0", "Creative Commons Zero"),
+    "Artistic-2.0": ("Artistic License 2.0", "Artistic License, Version 2.0"),
+}
+_GNU = (("GPL", "General", ("2", "3")), ("LGPL", "Library General", ("2",)), ("LGPL", "Lesser General", ("2.1", "3")),
+        ("AGPL", "Affero General", ("3",)))
+_LATER = ("or later", "or any later version", "or (at your option) any later version")
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _notices() -> dict[str, tuple[str, ...]]:
+    """The texts above, the headers of the GNU licenses, and one-line notices by name."""
+    out = {license: list(forms) for license, forms in _TEXTS.items()}
+
+    def add(license: str, *forms: str) -> None:
+        known = out.setdefault(license, [])
+        known.extend(f for f in forms if f not in known)
+
+    def add_names(license: str, names: Iterable[str]) -> None:
+        for name in names:
+            add(license, f"Licensed {{under}} the {{{name}}}", f"{{under}} {{{name}}}",
+                f"{{under}} the terms of the {{{name}}}")
+
+    for license, names in _NAMES.items():
+        add_names(license, names)
+    for short, kind, versions in _GNU:
+        full = f"GNU {kind} Public License"
+        for v in versions:
+            spdx = f"{short}-{v if '.' in v else v + '.0'}"
+            header = ("This program is free software; you can redistribute it and/or modify it under the terms of the "
+                      f"{{{full}}} as published by the Free Software Foundation; ")
+            add(f"{spdx}-or-later", f"{header}either {{version {v}}} of the License, or (at your option) "
+                                    "{any later version}.")
+            add(f"{spdx}-only", f"{header}{{version {v}}} of the License.",
+                header.replace(f"{full}}}", f"{full} version {v}}}"),
+                header.replace(f"{full}}}", f"{full}, version {v},}}"))
+            numbers = dict.fromkeys((v, v if "." in v else v + ".0"))
+            names = [f"{name} {style}{n}" for name in (full, f"GNU {short}", short) for n in numbers
+                     for style in ("version ", "v", "")] + [f"{name}v{n}" for name in (f"GNU {short}", short) for n in numbers]
+            add_names(f"{spdx}-only", names)
+            add_names(f"{spdx}-or-later", [f"{name}{later}" for name in names for later in ("+", *(" " + w for w in _LATER))])
+    for short, kind in _CREATIVE_COMMONS.items():
+        for v in ("3.0", "4.0"):
+            add_names(f"CC-{short}-{v}", (f"CC {short} {v}", f"Creative Commons {kind} {v}"))
+    return {license: tuple(forms) for license, forms in out.items()}
+
+
+# A plus sign after a version means "or later".
+_WORD = re.compile(r"[^\W_]+(?:\.[0-9]+)*(?:(?<=[0-9])\+)?")
+
+TEMPLATES = _notices()
 
 
 @dataclass(frozen=True)
 class Template:
     license: str
     words: tuple[str, ...]
-    names: tuple[tuple[int, int], ...] = ()     # first and end position of the words in each pair of braces
+    names: tuple[tuple[int, int], ...] = ()     # first and end position of the words in braces, longest first
 
 
 def templates(notices: dict[str, tuple[str, ...]] = TEMPLATES) -> list[Template]:
@@ -75,6 +193,7 @@ def templates(notices: dict[str, tuple[str, ...]] = TEMPLATES) -> list[Template]
                 if k % 2 and found:
                     names.append((len(words), len(words) + len(found)))
                 words += found
+            names.sort(key=lambda n: n[0] - n[1])
             out.append(Template(license, tuple(words), tuple(names)))
     return out
 
@@ -188,11 +307,11 @@ class Scanner:
                 pairs = self._match(words, k, i - j)
                 if pairs:
                     n, first, last = len(self.forms[k].words), pairs[0][0], pairs[-1][0]
-                    density = len(pairs) / (last - first + 1)
-                    found.append((len(pairs) / n * min(1.0, density), n, -first, last, self.forms[k].license,
-                                  len(pairs) / n))
+                    # Matching words less those that only the template or only the text has.
+                    score = 3 * len(pairs) - n - (last - first + 1)
+                    found.append((score, n, -first, last, self.forms[k].license, len(pairs) / n))
         kept: list[tuple[int, int, str, float]] = []
-        for _, n, first, last, name, share in sorted(found, key=lambda f: (-round(f[0], 6), -f[1], -f[2], f[4])):
+        for _, n, first, last, name, share in sorted(found, key=lambda f: (-f[0], -f[1], -f[2], f[4])):
             if all(last < a or -first > b for a, b, _, _ in kept):
                 kept.append((-first, last, name, share))
         return [(name, share, spans[a][0], spans[b][1]) for a, b, name, share in sorted(kept)]

@@ -70,6 +70,42 @@ def test_license_name_must_match_and_any_other_word_may_miss():
         assert scanner.scan(" ".join(w for w in words if w != missing)), missing
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+%s
+THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS" AND ANY EXPRESS OR IMPLIED
+WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL,
+EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT
+OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY
+OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+GNU = """This library is free software: you can redistribute it and/or modify it under the
+terms of the GNU %s Public License as published by the Free Software Foundation, either
+version %s of the License%s."""
+
+
+def test_licenses_with_much_the_same_text():
+    third = """3. The name of the author may not be used to endorse or promote products derived
+   from this software without specific prior written permission."""
+    later = ", or (at your option) any later version"
+    assert licenses_in(BSD % "") == ["BSD-2-Clause"]
+    assert licenses_in(BSD % third) == ["BSD-3-Clause"]
+    for kind, version, name in (("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Affero General", "3", "AGPL-3.0"),
+                                ("Lesser General", "2.1", "LGPL-2.1"), ("Lesser General", "3", "LGPL-3.0")):
+        assert licenses_in(GNU % (kind, version, later)) == [f"{name}-or-later"]
+        assert licenses_in(GNU % (kind, version, "")) == [f"{name}-only"]
+    assert licenses_in("Released under GPLv3+. Some words. Licensed under the Zlib License.") == ["GPL-3.0-or-later", "Zlib"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame(
         [(1, "http://a", "<p>é</p>"), (2, "http://a b\r\nX: y", "<p>é</p>"), (3, None, None), (4, "u", ""),
