@@ -137,22 +137,19 @@ def merge_history(intervals: DataFrame, batch: DataFrame, keys: Sequence[str] =
     return kept.unionByName(change_intervals(again, keys, seq, cols, op, ts_ms))
 
 
-def snapshot_handover(changes: DataFrame, snapshot_op: str = "r", keys: Sequence[str] = ("id",),
-                      seq: str = "lsn", op: str = "op") -> tuple[DataFrame, int | None]:
-    """Split a change log into an initial snapshot and the live changes that follow it.
-
-    The snapshot position is the greatest seq of the snapshot reads; the handover keeps
-    every snapshot row and exactly the distinct live changes after that position, so
-    nothing in between is lost (gap) or applied twice (overlap).  Returns the ordered
-    events with ``phase`` (``snapshot`` or ``stream``) and the position.
+def snapshot_handover(changes: DataFrame, at: int, keys: Sequence[str] = ("id",), seq: str = "lsn",
+                      op: str = "op") -> DataFrame:
+    """The table as it stood at position ``at`` as read events, then every later change.
+
+    The position alone decides, not the arrival, so a change that reaches the log while the
+    table is read is in the snapshot or follows it, never both.  Read events keep the position of
+    the row's last change.  Adds ``phase`` (``snapshot`` or ``stream``).
     """
-    ch = distinct_changes(changes, keys, [seq])
-    position = ch.where(F.col(op) == snapshot_op).agg(F.max(seq)).first()[0]
-    snap = ch.where(F.col(op) == snapshot_op).withColumn("phase", F.lit("snapshot"))
-    live = ch.where(F.col(op) != snapshot_op)
-    if position is not None:
-        live = live.where(F.col(seq) > F.lit(position))
-    return snap.unionByName(live.withColumn("phase", F.lit("stream"))), position
+    cols = [c for c in changes.columns if c not in (*keys, seq, op)]
+    rows = state_as_of(changes, F.col(seq) <= F.lit(at), keys, [seq], cols, op)
+    later = distinct_changes(changes.where(F.col(seq) > F.lit(at)), keys, [seq])
+    return rows.withColumn(op, F.lit("r")).withColumn("phase", F.lit("snapshot")).unionByName(
+        later.withColumn("phase", F.lit("stream")))
 
 
 def release_whole_transactions(changes: DataFrame, tx: str | Sequence[str] = "tx_id",

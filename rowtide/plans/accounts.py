@@ -114,6 +114,42 @@ def initial_account_events(spark: SparkSession, data_dir: str, seq: int = 0) ->
     return capture.snapshot_events(_snapshot(spark, data_dir, 1), seq, list(ROW_COLS))
 
 
+EXPORT_HANDOVER_SQL = """
+WITH t AS (SELECT snap_id, min(taken_at) AS taken_at, lead(snap_id) OVER (ORDER BY snap_id) AS later
+           FROM account_snapshots GROUP BY snap_id),
+o AS (SELECT t.later AS snap_id, a.* EXCLUDE (snap_id) FROM account_snapshots a JOIN t USING (snap_id)
+      WHERE t.later IS NOT NULL),
+n AS (SELECT * FROM account_snapshots WHERE snap_id > (SELECT min(snap_id) FROM t)),
+e AS (SELECT 'snapshot' AS phase, snap_id, 'r' AS op, id, name, email, plan, balance_cents, updated_at
+      FROM account_snapshots WHERE snap_id = (SELECT min(snap_id) FROM t)
+      UNION ALL
+      SELECT 'stream' AS phase, coalesce(n.snap_id, o.snap_id) AS snap_id,
+             CASE WHEN o.id IS NULL THEN 'c' WHEN n.id IS NULL THEN 'd' ELSE 'u' END AS op, coalesce(n.id, o.id) AS id,
+             CASE WHEN n.id IS NULL THEN o.name ELSE n.name END AS name,
+             CASE WHEN n.id IS NULL THEN o.email ELSE n.email END AS email,
+             CASE WHEN n.id IS NULL THEN o.plan ELSE n.plan END AS plan,
+             CASE WHEN n.id IS NULL THEN o.balance_cents ELSE n.balance_cents END AS balance_cents,
+             CASE WHEN n.id IS NULL THEN o.updated_at ELSE n.updated_at END AS updated_at
+      FROM o FULL OUTER JOIN n ON o.snap_id = n.snap_id AND o.id = n.id
+      WHERE o.id IS NULL OR n.id IS NULL OR o.name IS DISTINCT FROM n.name
+         OR o.email IS DISTINCT FROM n.email OR o.plan IS DISTINCT FROM n.plan
+         OR o.balance_cents IS DISTINCT FROM n.balance_cents OR o.updated_at IS DISTINCT FROM n.updated_at)
+SELECT e.*, epoch_ms(t.taken_at) AS ts_ms FROM e JOIN t USING (snap_id)
+"""
+
+
+def export_then_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start from the first export of the accounts table and continue with the changes that each
+    later one shows (``snap_id``, taken at ``ts_ms``).  Applying them gives the last export."""
+    snaps = _snapshots(spark, data_dir)
+    taken = snaps.groupBy("snap_id").agg(F.unix_millis(F.min("taken_at")).alias("ts_ms"))
+    first = snaps.join(snaps.agg(F.min("snap_id").alias("snap_id")), "snap_id").select(
+        F.lit("snapshot").alias("phase"), "snap_id", F.lit("r").alias("op"), *ROW_COLS)
+    diffs = capture.flatten_diff(capture.diff_consecutive(snaps, "snap_id", ["id"], COMPARE), ["id"], COMPARE, ["to_snap"])
+    later = diffs.withColumnRenamed("to_snap", "snap_id").withColumn("phase", F.lit("stream"))
+    return first.unionByName(later).join(taken, "snap_id").select("phase", "snap_id", "op", *ROW_COLS, "ts_ms")
+
+
 def _row_json(prefix: str) -> F.Column:
     return F.struct(*[F.col(f"{prefix}.{c}") for c in ("id", "name", "email", "plan", "balance_cents")],
                     F.unix_micros(F.col(f"{prefix}.updated_at")).alias("updated_at"))

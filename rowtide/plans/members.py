@@ -357,19 +357,25 @@ def publish_member_messages(spark: SparkSession, data_dir: str, partitions: int
 
 SNAPSHOT_HANDOVER_SQL = """
 WITH d AS (SELECT DISTINCT * FROM member_changes),
-p AS (SELECT max(lsn) AS at FROM d WHERE op = 'r')
-SELECT 'snapshot' AS phase, d.* FROM d WHERE op = 'r'
+l AS (SELECT DISTINCT lsn FROM d),
+k AS (SELECT lsn AS at FROM (SELECT lsn, row_number() OVER (ORDER BY lsn) AS i,
+       count(*) OVER () AS n FROM l) WHERE i = (n - 1) // 2 + 1),
+s AS (SELECT d.*, row_number() OVER (PARTITION BY id ORDER BY lsn DESC) AS rn FROM d, k WHERE lsn <= k.at)
+SELECT 'snapshot' AS phase, lsn, tx_id, 'r' AS op, id, name, email, tier, ts_ms, received_at
+FROM s WHERE rn = 1 AND op <> 'd'
 UNION ALL
-SELECT 'stream' AS phase, d.* FROM d, p WHERE d.op <> 'r' AND (p.at IS NULL OR d.lsn > p.at)
+SELECT 'stream' AS phase, lsn, tx_id, op, id, name, email, tier, ts_ms, received_at FROM d, k WHERE lsn > k.at
 """
 
 
-def snapshot_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Start from the members snapshot reads and continue with exactly the live changes
-    after the snapshot position: the events a consumer replays, in order, with no gap or
-    overlap.  Applying them gives the same table as the whole log."""
-    events, _ = history.snapshot_handover(_changes(spark, data_dir))
-    return events.select("phase", *CHANGE_COLS)
+def snapshot_then_stream(spark: SparkSession, data_dir: str, at: int | None = None) -> DataFrame:
+    """Start from the members table at a log position and continue with exactly the later
+    changes: the events a new consumer needs, with no gap or overlap.  Applying them gives the
+    same table as the whole log.  Without ``at`` the position is the lower median one."""
+    ch = _changes(spark, data_dir)
+    if at is None:
+        at = lower_median_distinct(ch, "lsn")
+    return history.snapshot_handover(ch, at).select("phase", *CHANGE_COLS)
 
 
 WHOLE_TRANSACTIONS_SQL = f"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.messages import SESSIONS_ROW, TEAMS_ROW, USERS_ROW
-from rowtide.plans import members, topics
+from rowtide.plans import accounts, members, topics
 from rowtide.session import work_dir
 from rowtide.sources.tables import read_table
 
@@ -50,3 +50,22 @@ def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(rows.select(F.lit(name).alias("source_table"), "id",
                                  F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"}).alias("row")))
     return reduce(DataFrame.unionByName, parts)
+
+
+HANDOVER_SQL = f"""
+SELECT 'billingdb.public.members' AS source_table, * FROM ({members.SNAPSHOT_HANDOVER_SQL})
+UNION ALL BY NAME
+SELECT 'billingdb.public.accounts' AS source_table, * FROM ({accounts.EXPORT_HANDOVER_SQL})
+"""
+
+
+def hand_over_tables(spark: SparkSession, data_dir: str, at: int | None = None) -> DataFrame:
+    """Everything a new consumer of the members and accounts tables needs: the rows of each at
+    one point, then its later changes.  Members go by log position (``at``, ``lsn``), accounts by
+    export (``snap_id``); columns that only the other table has are null."""
+    rows = members.snapshot_then_stream(spark, data_dir, at).withColumn("source_table", F.lit("billingdb.public.members"))
+    exports = accounts.export_then_changes(spark, data_dir).withColumn(
+        "source_table", F.lit("billingdb.public.accounts"))
+    return rows.unionByName(exports, allowMissingColumns=True).select(
+        "source_table", "phase", "snap_id", "lsn", "tx_id", "op", "id", "name", "email", "tier", "plan", "balance_cents",
+        "updated_at", "ts_ms", "received_at")

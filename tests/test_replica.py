@@ -7,10 +7,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.operators import history
 from rowtide.plans import replica
 from rowtide.sinks import compact
 from tests import brute
-from tests.conftest import sf_dir
+from tests.conftest import assert_matches_sql, sf_dir
 
 FIELDS = {"appdb.public.users": ["id", "name", "email"], "appdb.public.teams": ["id", "name", "owner_id"],
           "appdb.audit.sessions": ["id", "user_id", "user_agent", "started_at"]}
@@ -36,6 +37,25 @@ def test_replica_holds_every_included_table(spark):
         "crmdb.public.contacts", "billingdb.public.members", "billingdb.public.accounts"}
 
 
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_handover_of_both_tables(spark, data):
+    d = sf_dir(data)
+    events = replica.hand_over_tables(spark, d).cache()
+    assert_matches_sql(events, replica.HANDOVER_SQL, d)
+    log = spark.read.parquet(f"{d}/member_changes.parquet")
+    at = events.where("phase = 'stream' and lsn is not null").agg(F.min("lsn")).first()[0] - 1
+    members = events.where("phase = 'snapshot' and source_table = 'billingdb.public.members'")
+    assert {(r.id, r.lsn) for r in members.collect()} == {
+        (r.id, r.lsn) for r in history.current_state(log.where(F.col("lsn") <= at)).collect()}
+    table = {}
+    for r in events.where("source_table = 'billingdb.public.accounts'").orderBy("snap_id").collect():
+        table[r.id] = None if r.op == "d" else (r.name, r.email, r.plan, r.balance_cents, r.updated_at)
+    exports = spark.read.parquet(f"{d}/account_snapshots.parquet")
+    last = exports.where(F.col("snap_id") == exports.agg(F.max("snap_id")).first()[0])
+    assert {i: row for i, row in table.items() if row} == {
+        r.id: (r.name, r.email, r.plan, r.balance_cents, r.updated_at) for r in last.collect()}
+
+
 def test_compaction_keeps_every_row(spark, tmp_path, monkeypatch):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (None, "")], "id bigint, text string")
     for _ in range(5):
