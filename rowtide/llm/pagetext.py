@@ -39,8 +39,14 @@ FRAME_NAMES = frozenset(
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
-#: Of those, the ones that never contain others of their kind and may stay unclosed.
-_LEAVES = frozenset("p li dt dd tr hr h1 h2 h3 h4 h5 h6".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Of the blocks, the ones that decide whether the text after them is a heading.
+_LEAVES = _HEADINGS | frozenset("p li dt dd tr hr".split())
+_LISTS_AND_TABLES = frozenset("ul ol menu dl table".split())
+_SECTIONS = frozenset("thead tbody tfoot".split())
+#: Elements whose end tag may be missing: what an opening one closes.
+_CLOSED_BY = {"li": frozenset(("li",)), "dt": frozenset(("dt", "dd")), "dd": frozenset(("dt", "dd")),
+              "tr": frozenset(("tr",)), **dict.fromkeys(_SECTIONS, _SECTIONS | {"tr"})}
 _SPACED = frozenset(("br", "td", "th", "img", "option"))
 
 _TOKEN = re.compile(
@@ -50,6 +56,30 @@ _NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _WORD = re.compile(r"[^\W\d_]+")
 
 
+def _close_implied(stack: list[tuple[str, bool, bool]], name: str) -> None:
+    """Close the open elements that end where ``name`` opens, though their end tags are missing."""
+    if stack and (stack[-1][0] == "p" or stack[-1][0] in _HEADINGS and name in _HEADINGS):
+        stack.pop()
+    closed = _CLOSED_BY.get(name, ())
+    in_table = name == "tr" or name in _SECTIONS
+    i, first = len(stack) - 1, None
+    while closed and i >= 0 and (stack[i][0] != "table" if in_table else stack[i][0] in ("address", "div", *closed)):
+        if stack[i][0] in closed:
+            first = i
+            if not in_table:
+                break
+        i -= 1
+    if first is not None and (not in_table or i >= 0):
+        del stack[first:]
+
+
+def _close_cell(stack: list[tuple[str, bool, bool]]) -> None:
+    """Close what is open in a table's cell."""
+    row = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in ("tr", "table")), None)
+    if row is not None:
+        del stack[row + 1 + (stack[row][0] == "table" and len(stack) > row + 1 and stack[row + 1][0] in _SECTIONS):]
+
+
 @dataclass
 class Block:
     text: str
@@ -99,10 +129,14 @@ def blocks(page: str) -> list[Block]:
         if m["end"] or m["end2"]:
             if name == "a":
                 link = False
+            elif name in ("td", "th"):
+                _close_cell(stack)
             elif name in BLOCKS:
                 flush()
-                open_at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == name), None)
-                if open_at is not None:
+                inner = name in _LEAVES     # ends in its own list or table only
+                open_at = next((i for i in range(len(stack) - 1, -1, -1)
+                                if stack[i][0] == name or inner and stack[i][0] in _LISTS_AND_TABLES), None)
+                if open_at is not None and stack[open_at][0] == name:
                     del stack[open_at:]
             continue
         if name in HIDDEN:
@@ -115,12 +149,15 @@ def blocks(page: str) -> list[Block]:
             link = True
         elif name in _SPACED:
             parts.append(" ")
+            if name in ("td", "th"):
+                _close_cell(stack)
         elif name in BLOCKS:
             flush()
             link = False
             if name in _LEAVES:
                 state["heading"] = name[0] == "h" and name != "hr"
-            if name not in _LEAVES or _framed(attrs):
+            _close_implied(stack, name)
+            if name != "hr":
                 above = stack[-1] if stack else ("", False, False)
                 out_of_page = name not in ("html", "body") and (
                     name in FRAME or (name != "main" and _framed(attrs)))

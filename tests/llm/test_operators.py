@@ -106,6 +106,19 @@ def test_licenses_with_much_the_same_text():
     assert licenses_in("Released under GPLv3+. Some words. Licensed under the Zlib License.") == ["GPL-3.0-or-later", "Zlib"]
 
 
+def test_missing_end_tags_do_not_hide_the_text_after_a_frame_element():
+    def kept(page):
+        return [b.text for b in pagetext.blocks(page)]
+    assert kept('<p class="ad">Buy<p>Article text') == ["Article text"]
+    assert kept('<p class="ad">Buy<h2>Title</h2>Text') == ["Title", "Text"]
+    assert kept('<ul><li class="ad">Buy<li>One<li>Two</ul>') == ["One", "Two"]
+    assert kept('<ul><li class="menu">A<ul><li>B</li></ul>C</li><li>D</ul>') == ["D"]
+    assert kept('<dl><dt class="ad">Buy<dd class="ad">now<dt>Term<dd>Meaning</dl>') == ["Term", "Meaning"]
+    assert kept('<table><tbody class="ad"><tr><td>Buy<tbody><tr class="ad"><td>now<tr><td>Cell</table>') == ["Cell"]
+    assert kept('<table><tr><td><p class="ad">Buy<td>Cell</table>') == ["Cell"]
+    assert kept('<hr class="nav">Text') == ["Text"]
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame(
         [(1, "http://a", "<p>é</p>"), (2, "http://a b\r\nX: y", "<p>é</p>"), (3, None, None), (4, "u", ""),
