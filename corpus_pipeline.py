@@ -36,15 +36,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once."""
-    groups = stored(simhash.near_duplicates(docs).select("doc_id", "component_id"), "groups")
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    """Keep one document of each near-duplicate group, one with the smallest id.
+
+    Rows are told apart by id and text, so different texts that share an id are each judged alone.
+    """
+    rows = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    groups = stored(simhash.near_duplicates(rows, "row_key").select("row_key", "component_id"), "groups")
+    dropped = groups.where("row_key <> component_id").select("row_key").distinct()
+    kept = rows.join(dropped, "row_key", "left_anti")
+    repeated = groups.groupBy("row_key").count().where("count > 1").select("row_key")
     if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").union(once.select(kept.columns)).select(docs.columns)
+        return kept.select(docs.columns)
+    once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return kept.join(repeated, "row_key", "left_anti").select(docs.columns).union(once.select(docs.columns))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

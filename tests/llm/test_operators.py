@@ -119,6 +119,15 @@ def test_missing_end_tags_do_not_hide_the_text_after_a_frame_element():
     assert kept('<hr class="nav">Text') == ["Text"]
 
 
+def test_near_duplicates_of_texts_that_share_an_id(spark):
+    texts = [" ".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=200)) for seed in range(5)]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (3, texts[1]), (4, texts[2]), (4, texts[3]), (5, texts[4]),
+            (5, texts[4])]
+    kept = corpus_pipeline.without_near_duplicates(spark, docs(spark, rows), "")
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted(
+        [(1, texts[0]), (2, texts[1]), (4, texts[2]), (4, texts[3]), (5, texts[4])])
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = spark.createDataFrame(
         [(1, "http://a", "<p>é</p>"), (2, "http://a b\r\nX: y", "<p>é</p>"), (3, None, None), (4, "u", ""),
