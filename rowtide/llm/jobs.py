@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.llm import forest, language, licenses, packing, pagetext, quality, simhash, topk, unigram, warc
+from rowtide.llm import (bpe, forest, language, licenses, merkle, packing, pagetext, quality, simhash, topk, unigram, warc,
+                         whitening)
 from rowtide.llm.blocks import finite
 from rowtide.llm.tables import stored
 from rowtide.session import work_dir
@@ -103,3 +105,34 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
         "doc_id", unigram.encode(F.col("text"), model, ranked=True).alias("ids"))
     return ids.select("doc_id", "ids", F.size("ids").alias("n_ids"),
                       unigram.decode(F.col("ids"), model, ranked=True).alias("decoded"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """All vectors, in 1/1024 steps, on their leading principal components at unit variance."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024) + 100_000)
+    rows = read_table(spark, data_dir, "embeddings").where(finite(F.col("embedding"))).select(
+        "vec_id", steps.alias("steps"))
+    return whitening.whiten(rows, "vec_id", "steps", components).withColumn(
+        "deviation", F.col("deviation").cast("bigint"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded by byte-pair merges and decoded again, as digests of the ids and the text."""
+    tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir).decode()
+    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                      F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Merkle tree over all documents, with every row's proof checked.
+
+    To show that changes are found, each document whose id's CRC-32 is a multiple of 5 is checked
+    as if its text had been lower-cased since.
+    """
+    kept = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    return merkle.manifest(read_table(spark, data_dir, "documents"), "doc_id", "source",
+                           merkle.leaf(*kept, F.col("text")),
+                           F.when(fold("doc_id", 5) == 0, merkle.leaf(*kept, lowered)))
