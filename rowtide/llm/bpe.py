@@ -10,10 +10,12 @@ from __future__ import annotations
 import codecs
 import functools
 import heapq
+import itertools
 import json
 import re
 import sys
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -22,6 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from rowtide.llm.pieces import ChunkEncoder
+from rowtide.llm.tables import text_groups
 
 #: The contractions that the tokenizers cut off as words of their own.
 CONTRACTIONS = "'s|'t|'re|'ve|'m|'ll|'d"
@@ -108,6 +111,23 @@ class Merges:
 
     def apply(self, symbols: Sequence[int]) -> list[int]:
         """``symbols`` after all merges, the earliest merge first and from left to right."""
+        return self._apply_long(symbols) if len(symbols) > 64 else self._apply_short(symbols)
+
+    def _apply_short(self, symbols: Sequence[int]) -> list[int]:
+        out, rank, none = list(symbols), self.rank.get, len(self.made)
+        ranks = [rank(pair, none) for pair in zip(out, out[1:])]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            out[i:i + 2] = [self.made[best]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((out[i - 1], out[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank((out[i], out[i + 1]), none)
+        return out
+
+    def _apply_long(self, symbols: Sequence[int]) -> list[int]:
+        """The same with a heap, in time that grows little more than the number of symbols."""
         out, n = list(symbols), len(symbols)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         rank = self.rank
@@ -174,7 +194,7 @@ class Tokenizer:
             self.pieces[i] = bytes(map(byte_of.__getitem__, token)) if spec["decoder"] else token.encode()
         for token, i in self.special.items():
             self.pieces[i] = token.encode()
-        self.encoder = ChunkEncoder(self.cut, self.encode_words)
+        self.encoder = ChunkEncoder(self.cut, self.encode_words, limit=300_000)
 
     def normalize(self, text: str) -> str:
         for step in self.normalizers:
@@ -193,15 +213,18 @@ class Tokenizer:
             out += [part] if i % 2 else words(self.normalize(part), self.spaced)
         return out
 
-    def word_symbols(self, word: str) -> Iterator[int]:
-        data = word.encode("utf-8", "replace")
-        yield from map(self.inner.__getitem__, data[:-1])
-        yield self.final[data[-1]]
-
     def encode_words(self, chunks: list[str]) -> list[bytes]:
         """The ids of each word as little-endian unsigned 32-bit numbers."""
-        return [np.array([self.special[c]] if c in self.special else [*self.merges.stream(self.word_symbols(c))],
-                         "<u4").tobytes() for c in chunks]
+        out, inner, final = [], self.inner.__getitem__, self.final
+        for chunk in chunks:
+            if chunk in self.special:
+                ids = [self.special[chunk]]
+            else:
+                data = chunk.encode("utf-8", "replace")
+                symbols = itertools.chain(map(inner, data[:-1]), [final[data[-1]]])
+                ids = self.merges.apply([*symbols]) if len(data) < 1000 else self.merges.stream(symbols)
+            out.append(array("I", ids).tobytes())
+        return out
 
     def encode(self, texts: Sequence[str]) -> list[np.ndarray]:
         return [np.frombuffer(ids, "<i4") for ids in self.encoder(texts)]
@@ -235,6 +258,23 @@ def load(tokenizer_json: str) -> Tokenizer:
     return Tokenizer(tokenizer_json)
 
 
+def ids_of(texts: pa.Array, model: Tokenizer) -> pa.Array:
+    ids = [found for group in text_groups(texts, 500_000) for found in model.encode(group)]
+    ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
+    flat = np.concatenate(ids) if ids else np.array([], np.int32)
+    return pa.LargeListArray.from_arrays(ends, flat).cast(pa.list_(pa.int32()))
+
+
+def text_of(lists: pa.Array, model: Tokenizer, block: int = 65_536) -> pa.Array:
+    out = []
+    for row in lists:
+        decoder, values = Decoder(model), row.values
+        n = len(values) if values is not None else 0
+        parts = [decoder.feed(values.slice(i, block).to_pylist()) for i in range(0, n, block)]
+        out.append("".join(parts) + decoder.close())
+    return pa.array(out, pa.string())
+
+
 def encode(text: Column, tokenizer_json: str) -> Column:
     """The token ids of ``text`` as an array of int, special tokens in the text included.
 
@@ -243,24 +283,25 @@ def encode(text: Column, tokenizer_json: str) -> Column:
     """
     @F.arrow_udf("array<int>")
     def of(texts: pa.Array) -> pa.Array:
-        ids = load(tokenizer_json).encode([t.as_py() or "" for t in texts])
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int64)
-        return pa.LargeListArray.from_arrays(ends, np.concatenate(ids)).cast(pa.list_(pa.int32())) if ids else pa.array(
-            [], pa.list_(pa.int32()))
+        return ids_of(texts, load(tokenizer_json))
 
     return of(text)
 
 
-def decode(ids: Column, tokenizer_json: str, block: int = 65_536) -> Column:
+def decode(ids: Column, tokenizer_json: str) -> Column:
     """The text of token ids, special tokens included; a null array counts as empty."""
     @F.arrow_udf("string")
     def of(lists: pa.Array) -> pa.Array:
-        out = []
-        for row in lists:
-            decoder, values = Decoder(load(tokenizer_json)), row.values
-            n = len(values) if values is not None else 0
-            parts = [decoder.feed(values.slice(i, block).to_pylist()) for i in range(0, n, block)]
-            out.append("".join(parts) + decoder.close())
-        return pa.array(out, pa.string())
+        return text_of(lists, load(tokenizer_json))
 
     return of(ids)
+
+
+def round_trip(text: Column, tokenizer_json: str) -> Column:
+    """``ids`` and ``decoded``, as ``encode`` and then ``decode`` give them, in one pass over the text."""
+    @F.arrow_udf("ids array<int>, decoded string")
+    def of(texts: pa.Array) -> pa.Array:
+        ids = ids_of(texts, load(tokenizer_json))
+        return pa.StructArray.from_arrays([ids, text_of(ids, load(tokenizer_json))], ["ids", "decoded"])
+
+    return of(text)

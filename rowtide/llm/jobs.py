@@ -119,10 +119,11 @@ def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 8) ->
 def document_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded by byte-pair merges and decoded again, as digests of the ids and the text."""
     tokenizer = tokenizer_file("word_bpe_49k.json", tokenizer_dir).decode()
-    ids = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode(F.col("text"), tokenizer).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
-                      F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids"), tokenizer), 256).alias("decoded_sha256"))
+    found = read_table(spark, data_dir, "documents").select(
+        "doc_id", bpe.round_trip(F.col("text"), tokenizer).alias("found")).select("doc_id", "found.*")
+    return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

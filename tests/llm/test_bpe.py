@@ -54,5 +54,7 @@ def test_columns_on_odd_rows(spark):
     out = out.withColumn("back", bpe.decode(F.col("found"), model)).orderBy("id").collect()
     assert [r.back for r in out] == [t or "" for t in texts]
     assert out[6].found[1] == 50256 and out[0].found == []
+    both = rows.select("id", bpe.round_trip(F.col("text"), model).alias("r")).orderBy("id").collect()
+    assert [(r.r.ids, r.r.decoded) for r in both] == [(r.found, r.back) for r in out]
     assert rows.where("false").select(bpe.encode(F.col("text"), model)).count() == 0
     assert rows.select(bpe.decode(F.when(F.col("id") > 0, F.col("ids")), model).alias("t")).first().t == ""
