@@ -266,11 +266,10 @@ def ids_of(texts: pa.Array, model: Tokenizer) -> pa.Array:
 
 
 def text_of(lists: pa.Array, model: Tokenizer, block: int = 65_536) -> pa.Array:
-    out = []
-    for row in lists:
-        decoder, values = Decoder(model), row.values
-        n = len(values) if values is not None else 0
-        parts = [decoder.feed(values.slice(i, block).to_pylist()) for i in range(0, n, block)]
+    out, ends, ids = [], [0, *np.cumsum(lists.value_lengths().fill_null(0)).tolist()], lists.flatten().to_numpy()
+    for start, end in zip(ends, ends[1:]):
+        decoder = Decoder(model)
+        parts = [decoder.feed(ids[i:min(i + block, end)].tolist()) for i in range(start, end, block)]
         out.append("".join(parts) + decoder.close())
     return pa.array(out, pa.string())
 
