@@ -396,8 +396,8 @@ def merge_account_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/accounts")
 
 
-ACCOUNTS_TABLE = """"id" BIGINT NOT NULL PRIMARY KEY, "name" VARCHAR(100) NOT NULL, "email" VARCHAR(1000),
-"plan" VARCHAR(100), "balance_cents" BIGINT NOT NULL, "updated_at" TIMESTAMP NOT NULL"""
+ACCOUNTS_TABLE = """"id" BIGINT NOT NULL PRIMARY KEY, "name" VARCHAR(100) NOT NULL, "email" CLOB,
+"plan" CLOB, "balance_cents" BIGINT NOT NULL, "updated_at" TIMESTAMP NOT NULL"""
 
 
 def read_accounts_from_database(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
