@@ -152,27 +152,6 @@ def snapshot_handover(changes: DataFrame, at: int, keys: Sequence[str] = ("id",)
         later.withColumn("phase", F.lit("stream")))
 
 
-def release_whole_transactions(changes: DataFrame, tx: str | Sequence[str] = "tx_id",
-                               arrival: str = "received_at", every_seconds: int = 3600,
-                               keys: Sequence[str] = ("id",), seq: str = "lsn") -> DataFrame:
-    """Assign every change to the delivery round in which its whole transaction is present.
-
-    Delivery runs every ``every_seconds`` of arrival time; a transaction is released in the
-    first round after its last change first arrived, so a reader never sees part of one.
-    Adds ``released_at``.  The per-transaction summary is an aggregate joined back on ``tx``.
-    """
-    txs = [tx] if isinstance(tx, str) else list(tx)
-    # Copies of a change count from their first arrival (a deterministic choice of copy).
-    rest = [c for c in changes.columns if c not in (*keys, seq, arrival)]
-    ch = changes.groupBy(*keys, seq).agg(F.min(F.struct(arrival, *rest)).alias("_f")).select(
-        *keys, seq, "_f.*")
-    last = ch.groupBy(*txs).agg(F.max(arrival).alias("_last"))
-    secs = F.unix_seconds(F.col("_last"))
-    rounds = last.select(*txs, F.timestamp_seconds((F.floor(secs / every_seconds) + 1) * every_seconds)
-                         .alias("released_at"))
-    return ch.join(rounds, txs)
-
-
 def evolve_schema(*versions: DataFrame) -> DataFrame:
     """Read tables written before and after columns were added as one table: columns are
     matched by name and a column missing from older rows is null there."""

@@ -15,13 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.stats import lower_median_distinct
-from rowtide.functions.messages import KEY_ONLY_ROW
-from rowtide.operators import audit, envelope, history, moves, publish
+from rowtide.operators import audit, history, moves, publish
 from rowtide.operators.sequence import number_rows
 from rowtide.session import work_dir
 from rowtide.sinks.topic import publish_changes
 from rowtide.sources.topic import read_topic
-from rowtide.sources.tables import read_table, spread
+from rowtide.sources.tables import read_table
 
 VALUE_COLS = ("name", "email", "tier")
 STATE_COLS = ("id", "name", "email", "tier", "lsn", "ts_ms")
@@ -353,7 +352,7 @@ def publish_member_messages(spark: SparkSession, data_dir: str, partitions: int
                        F.col("value").cast("string").alias("value"))
 
 
-# ---------------------------------------------------------------- hand-over and delivery
+# ---------------------------------------------------------------- hand-over
 
 SNAPSHOT_HANDOVER_SQL = """
 WITH d AS (SELECT DISTINCT * FROM member_changes),
@@ -376,65 +375,3 @@ def snapshot_then_stream(spark: SparkSession, data_dir: str, at: int | None = No
     if at is None:
         at = lower_median_distinct(ch, "lsn")
     return history.snapshot_handover(ch, at).select("phase", *CHANGE_COLS)
-
-
-WHOLE_TRANSACTIONS_SQL = f"""
-WITH t AS (SELECT *, CASE WHEN value IS NULL THEN NULL ELSE TRY(decode(value)) END AS txt FROM topic_records),
-j AS (SELECT *, CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt::JSON) = 'OBJECT'
-                     THEN txt::JSON END AS js FROM t),
-e AS (SELECT topic, partition, "offset", timestamp, key, value, js,
-             CASE WHEN js->>'$.op' IN ('c', 'u', 'd', 'r') AND json_type(js, CASE WHEN js->>'$.op' = 'd'
-                       THEN '$.before.id' ELSE '$.after.id' END) IN ('BIGINT', 'UBIGINT') THEN js
-                  WHEN json_type(js, '$.payload') = 'OBJECT' AND js->>'$.payload.op' IN ('c', 'u', 'd', 'r')
-                       AND json_type(js, CASE WHEN js->>'$.payload.op' = 'd' THEN '$.payload.before.id'
-                       ELSE '$.payload.after.id' END) IN ('BIGINT', 'UBIGINT') THEN js->'$.payload' END AS env
-      FROM j),
-tc AS (SELECT topic, split_part(topic, '.', 1) AS db, timestamp, topic || ':' || partition || ':' || "offset" AS place,
-              CASE WHEN value IS NULL THEN 'd' WHEN env IS NULL THEN 'u' ELSE env->>'$.op' END AS op,
-              (CASE WHEN value IS NULL THEN decode(key)::JSON->>'$.id' WHEN env IS NULL THEN js->>'$.id'
-                    WHEN env->>'$.op' = 'd' THEN env->>'$.before.id' ELSE env->>'$.after.id' END)::BIGINT AS id,
-              CASE WHEN json_type(env, '$.source.lsn') IN ('BIGINT', 'UBIGINT') THEN (env->>'$.source.lsn')::BIGINT END AS lsn,
-              CASE WHEN json_type(env, '$.source.txId') IN ('BIGINT', 'UBIGINT') THEN (env->>'$.source.txId')::BIGINT END AS tx_id
-       FROM e WHERE value IS NULL OR env IS NOT NULL OR json_type(js, '$.id') IN ('BIGINT', 'UBIGINT')),
-tf AS (SELECT topic, db, id, lsn, coalesce(lsn::VARCHAR, place) AS change, arg_min(tx_id, timestamp) AS tx_id,
-              arg_min(op, timestamp) AS op, arg_min(place, timestamp) AS place, min(timestamp) AS arrived_at
-       FROM tc GROUP BY topic, db, id, lsn, coalesce(lsn::VARCHAR, place)),
-tr AS (SELECT *, max(arrived_at) OVER (PARTITION BY db, coalesce(tx_id::VARCHAR, place)) AS last FROM tf),
-m AS (SELECT DISTINCT lsn, tx_id, op, id, received_at FROM member_changes),
-mr AS (SELECT *, max(received_at) OVER (PARTITION BY tx_id) AS last FROM m)
-SELECT '{SOURCE_DB}.{SOURCE_SCHEMA}.{SOURCE_TABLE}' AS source,
-       make_timestamp((epoch_us(last) // 3600000000 + 1) * 3600000000) AS released_at,
-       tx_id, lsn, id, op, received_at AS arrived_at FROM mr
-UNION ALL
-SELECT topic AS source, make_timestamp((epoch_us(last) // 3600000000 + 1) * 3600000000) AS released_at,
-       tx_id, lsn, id, op, arrived_at FROM tr
-"""
-
-
-def whole_transaction_batches(spark: SparkSession, data_dir: str, every_seconds: int = 3600) -> DataFrame:
-    """Deliver changes downstream in hourly rounds of arrival time, each source transaction
-    whole: a change is released in the first round after the last change of its transaction
-    arrived, so a reader never sees part of a transaction.
-
-    Covers the members log (``tx_id``, arrival ``received_at``) and the captured topics
-    (envelope ``source.txId`` per source database, arrival = broker timestamp; a transaction
-    may span the topics of one database).  Snapshot reads, flat rows and tombstones carry no
-    transaction and are released as one each; what has no log position is told apart by its
-    place in the topic.  One row per distinct change with its source.
-    """
-    members_part = history.release_whole_transactions(_changes(spark, data_dir), every_seconds=every_seconds)
-    members_part = members_part.select(
-        F.lit(f"{SOURCE_DB}.{SOURCE_SCHEMA}.{SOURCE_TABLE}").alias("source"), "released_at", "tx_id", "lsn",
-        "id", "op", F.col("received_at").alias("arrived_at"))
-    parsed = envelope.parse_topic(spread(read_table(spark, data_dir, "topic_records")), KEY_ONLY_ROW)
-    place = F.concat_ws(":", "topic", "partition", "offset")
-    changes = parsed.where(F.col("shape") != "invalid").select(
-        "topic", "id", "lsn", "tx_id", F.when(F.col("shape") == "tombstone", "d").otherwise(F.col("op")).alias("op"),
-        "timestamp", F.coalesce(F.col("lsn").cast("string"), place).alias("change"),
-        F.coalesce(F.concat_ws(":", F.substring_index("topic", ".", 1), F.col("tx_id").cast("string"),
-                               F.when(F.col("tx_id").isNull(), place)), place).alias("unit"))
-    topic_part = history.release_whole_transactions(
-        changes, tx="unit", arrival="timestamp", every_seconds=every_seconds, keys=("topic", "id"), seq="change")
-    topic_part = topic_part.select(F.col("topic").alias("source"), "released_at", "tx_id", "lsn", "id", "op",
-                                   F.col("timestamp").alias("arrived_at"))
-    return members_part.unionByName(topic_part)

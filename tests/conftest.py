@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("topic_records", "landed_events", "member_changes", "account_snapshots",
-          "account_requests", "capture_tables", "connector_status")
+          "account_requests", "capture_tables", "connector_status", "transaction_markers", "member_reads")
 
 
 def data_root() -> str:

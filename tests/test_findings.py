@@ -11,7 +11,7 @@ from rowtide.__main__ import main
 from rowtide.functions.messages import USERS_ROW, parse_messages
 from rowtide.functions.stats import kth_smallest
 from rowtide.operators import history
-from rowtide.plans import members, topics
+from rowtide.plans import topics, transactions
 from rowtide.sinks import tables
 from rowtide.streaming import ingest
 
@@ -66,7 +66,7 @@ def test_a_failing_sink_fails_the_batch(spark, monkeypatch, sink):
 
 def test_every_valid_message_is_delivered(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    out = members.whole_transaction_batches(spark, data).where("source like 'appdb.%'")
+    out = transactions.release_whole_transactions(spark, data).where("source like 'appdb.%'")
     labels = topics.classify_messages(spark, data)
     flat = labels.where("label in ('flat', 'tombstone')").count()
     assert flat and out.where("lsn is null").count() == flat

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from rowtide.plans import members as m
 from tests.conftest import assert_matches_sql, sf_dir
@@ -26,7 +25,6 @@ CASES = [
     (m.live_members_by_hour, m.LIVE_ROW_COUNT_BY_HOUR_SQL),
     (m.member_routes, m.ROUTE_CHANGES_SQL),
     (m.member_tombstones, m.ADD_TOMBSTONES_SQL),
-    (m.whole_transaction_batches, m.WHOLE_TRANSACTIONS_SQL),
     (m.snapshot_then_stream, m.SNAPSHOT_HANDOVER_SQL),
     (m.member_tier_moves, m.TIER_MOVES_DAILY_SQL),
 ]
@@ -49,23 +47,6 @@ def test_handover_replays_to_current_state(spark, data):
     assert_matches_sql(replayed, m.CURRENT_STATE_SQL, d)
 
 
-@pytest.mark.parametrize("data", ["sf0.001", "odd"])
-def test_transactions_released_whole(spark, data):
-    d = sf_dir(data)
-    out = m.whole_transaction_batches(spark, d)
-    rounds = out.select("source", "tx_id", "released_at").distinct()
-    members_tx = rounds.where("source = 'billingdb.public.members'").groupBy("tx_id").count()
-    assert members_tx.where("count > 1").count() == 0
-    topic_tx = (rounds.where("source <> 'billingdb.public.members'")
-                .withColumn("db", F.substring_index("source", ".", 1))
-                .select("db", "tx_id", "released_at").distinct().groupBy("db", "tx_id").count())
-    assert topic_tx.where("count > 1").count() == 0
-    assert out.where("released_at <= arrived_at").count() == 0
-    n_members = spark.read.parquet(f"{d}/member_changes.parquet").dropDuplicates(["lsn", "id"]).count()
-    assert out.where("source = 'billingdb.public.members'").count() == n_members
-    assert out.where("source <> 'billingdb.public.members'").count() > 0
-
-
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_envelopes_round_trip(spark, data):
     import json
