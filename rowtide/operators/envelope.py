@@ -111,6 +111,23 @@ def current_from_messages(parsed: DataFrame, row_cols: Sequence[str], key: str =
         key, *[F.col(f"_l.{c}").alias(c) for c in row_cols if c != key], F.col("_l.eff_lsn").alias("lsn"))
 
 
+def deciding_messages(parsed: DataFrame, key: str = "id") -> DataFrame:
+    """The at most three messages per key that still matter once later ones have arrived.
+
+    These are the one that decides so far, the latest one (its log position is what a later flat row or
+    tombstone borrows), and the latest one that has no position yet and may get one from earlier
+    messages.  Positions that were borrowed are kept as ``lsn``, so the rest of the topic is not
+    needed to order these messages again.
+    """
+    v = with_effective_lsn(parsed, key)
+    rec = lambda *order: F.max(F.struct(*order, F.struct(
+        "offset", "shape", "op", F.col("eff_lsn").alias("lsn"), "after").alias("_m")))["_m"]
+    placed = F.col("eff_lsn").isNotNull()
+    most = v.groupBy(key, placed.alias("_placed")).agg(
+        F.array_distinct(F.array(rec("eff_lsn", "offset"), rec("offset"))).alias("_few"))
+    return most.select(key, F.inline("_few"))
+
+
 def as_of_join(probes: DataFrame, probe_key: str, probe_pos: str, parsed: DataFrame,
                value: str, key: str = "id", hot: DataFrame | None = None) -> DataFrame:
     """For each probe ``(probe_key, probe_pos)``, the keyed row's ``value`` as it stood at

@@ -17,7 +17,6 @@ from rowtide.functions.messages import USERS_ROW
 from rowtide.operators import envelope
 from rowtide.session import work_dir
 from rowtide.sinks.tables import ensure_namespace, ensure_table, overwrite_partition
-from rowtide.sinks.versioned import VersionedTable
 from rowtide.sources.tables import spread
 from rowtide.sources.topic import read_change_stream, table_path
 from rowtide.streaming import ingest, mirror, reports
@@ -30,7 +29,6 @@ TYPED_USER_COLUMNS = ("partition INT, offset BIGINT, shape STRING, op STRING, id
                       "tx_id BIGINT, ts_ms BIGINT, commit_time TIMESTAMP, before_name STRING, "
                       "before_email STRING, name STRING, email STRING, batch_id BIGINT")
 QUARANTINE_COLUMNS = "topic STRING, partition INT, offset BIGINT, key BINARY, value BINARY, batch_id BIGINT"
-STATE_COLS = ("name", "email", "tier", "ts_ms")
 
 
 class Scratch:
@@ -116,24 +114,20 @@ def mirror_members_stream(spark: SparkSession, data_dir: str, options: dict | No
     """Keep the latest state of every member in the streaming state store (deletes kept as
     markers) and publish updated keys into a stored mirror; return its live rows."""
     s = Scratch(spark, "member_mirror")
-    store = VersionedTable(spark, s.table("mirror"), MEMBER_STATE, s.path("mirror"), ["id"])
-    q = mirror.mirror_stream(_member_stream(spark, data_dir, options), store, s.path("checkpoint"),
-                             cols=STATE_COLS, trigger=DRAIN)
-    q.awaitTermination()
-    return mirror.live_rows(store.current()).select(
-        "id", "name", "email", "tier", "lsn", "ts_ms")
+    stored = mirror.change_mirror(spark, s.table("mirror"), MEMBER_STATE, s.path("mirror"))
+    latest = mirror.latest_per_key_stream(_member_stream(spark, data_dir, options))
+    mirror.mirror_stream(latest, stored, s.path("checkpoint"), DRAIN).awaitTermination()
+    return mirror.live_rows(stored.read()).select("id", "name", "email", "tier", "lsn", "ts_ms")
 
 
 def mirror_members_per_batch(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Merge each streamed micro-batch of member changes into a stored mirror table,
     safely on retry; return its live rows."""
     s = Scratch(spark, "member_merge")
-    store = VersionedTable(spark, s.table("mirror"), MEMBER_STATE, s.path("mirror"), ["id"])
-    stream = _member_stream(spark, data_dir, options).select("id", "lsn", "op", *STATE_COLS)
-    q = mirror.mirror_merge_per_batch(stream, store, s.path("checkpoint"), cols=STATE_COLS, trigger=DRAIN)
-    q.awaitTermination()
-    return mirror.live_rows(store.current()).select(
-        "id", "name", "email", "tier", "lsn", "ts_ms")
+    stored = mirror.change_mirror(spark, s.table("mirror"), MEMBER_STATE, s.path("mirror"))
+    mirror.mirror_merge_per_batch(_member_stream(spark, data_dir, options), stored, s.path("checkpoint"),
+                                  DRAIN).awaitTermination()
+    return mirror.live_rows(stored.read()).select("id", "name", "email", "tier", "lsn", "ts_ms")
 
 
 TIER_TOTALS_SQL = """
@@ -146,13 +140,10 @@ SELECT tier, count(*) AS members FROM r WHERE rn = 1 AND op IN ('r', 'c', 'u') G
 def member_tier_totals_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
     """Keep the number of live members per tier up to date as changes stream in."""
     s = Scratch(spark, "tier_totals")
-    store = VersionedTable(spark, s.table("mirror"), MEMBER_STATE, s.path("mirror"), ["id"])
-    totals = VersionedTable(spark, s.table("totals"), "tier STRING, n BIGINT", s.path("totals"), ["tier"], buckets=1)
-    q = (_member_stream(spark, data_dir, options).writeStream.foreachBatch(
-        lambda df, bid: mirror.merge_with_totals(df, bid, store, totals, "tier", ["id"], ["lsn"], STATE_COLS))
-        .option("checkpointLocation", s.path("checkpoint")).trigger(**DRAIN).start())
-    q.awaitTermination()
-    return totals.current().where("n > 0").select("tier", F.col("n").alias("members"))
+    totals = mirror.group_totals(spark, s.table("totals"), s.path("totals"), "tier")
+    mirror.keep_totals(mirror.group_moves(_member_stream(spark, data_dir, options), "tier"), totals,
+                       s.path("checkpoint"), DRAIN).awaitTermination()
+    return totals.read().where("n > 0").select("tier", F.col("n").alias("members"))
 
 
 def mirror_users_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
@@ -160,19 +151,17 @@ def mirror_users_stream(spark: SparkSession, data_dir: str, options: dict | None
     shape; malformed messages are set aside.  Returns the live rows."""
     s = Scratch(spark, "user_mirror")
     quarantine = s.table("quarantine")
-    row_cols = ["name", "email"]
-    store = VersionedTable(spark, s.table("mirror"), mirror.MESSAGE_MIRROR_COLUMNS.format(
-        row="name STRING, email STRING"), s.path("mirror"), ["id"])
+    stored = mirror.message_mirror(spark, s.table("mirror"), "STRUCT<id: BIGINT, name: STRING, email: STRING>",
+                                   s.path("mirror"))
     ensure_table(spark, quarantine, QUARANTINE_COLUMNS, s.path("quarantine"))
 
     def write(batch: DataFrame, bid: int) -> None:
-        mirror.merge_messages(envelope.parse_topic(spread(batch), USERS_ROW), bid, store, row_cols, quarantine)
+        mirror.merge_messages(envelope.parse_topic(spread(batch), USERS_ROW), bid, stored, quarantine)
 
     q = (_topic_stream(spark, data_dir, "appdb.public.users", options).writeStream.foreachBatch(write)
          .option("checkpointLocation", s.path("checkpoint")).trigger(**DRAIN).start())
     q.awaitTermination()
-    m = store.current()
-    return m.where("live").select("id", "name", "email", F.col("eff_lsn").alias("lsn"))
+    return envelope.current_from_messages(stored.rows(), ["id", "name", "email"])
 
 
 # ---------------------------------------------------------------- stateful reports
@@ -224,8 +213,7 @@ def connector_alerts_stream(spark: SparkSession, data_dir: str, options: dict |
     ensure_table(spark, alerts, reports.ALERT_COLUMNS, s.path("alerts"))
     stream = read_change_stream(spark, table_path(data_dir, "connector_status"), options=options,
                                 schema=STATUS_COLUMNS)
-    last_poll = VersionedTable(spark, s.table("last_poll"), reports.ALERT_STATE_COLUMNS, s.path("last_poll"),
-                               ["connector", "task_id"])
+    last_poll = reports.last_polls(spark, s.table("last_poll"), s.path("last_poll"))
     q = reports.failure_alerts(stream, last_poll, alerts, s.path("checkpoint"), trigger=DRAIN)
     q.awaitTermination()
     return spark.table(alerts).drop("batch_id")

@@ -1,48 +1,45 @@
 """Mirrors: the latest state of every row, kept current as changes stream in.
 
-The stored mirror is a ``VersionedTable``: each micro-batch reads the latest version of the
-hash buckets its keys fall in, merges its changes and writes those buckets as its own
-version, so a retried batch rewrites the same version from the same input and untouched
-buckets are never rewritten.  Deletes stay in the mirror as markers carrying their log
+A stored mirror is a ``Deltas`` table: each micro-batch appends the deciding change of every key it
+touches, and reading picks the latest one per key.  Deletes stay as markers with their log
 position, so an older change that arrives late never revives a row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState
 
 from rowtide.functions.messages import LIVE_OPS
-from rowtide.operators import history
-from rowtide.operators.envelope import LOWEST_LSN, hot_message_keys, is_live_message, valid
-from rowtide.operators.keyed import KeyedOrder
+from rowtide.operators import envelope, history
+from rowtide.sinks.deltas import Deltas
 from rowtide.sinks.tables import overwrite_partition
-from rowtide.sinks.versioned import VersionedTable
+
+
+def _start(stream: DataFrame, mode: str, write, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    w = stream.writeStream.outputMode(mode).foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(**trigger) if trigger else w).start()
 
 
 # ---------------------------------------------------------------- typed change logs
 
-def merge_changes(batch: DataFrame, batch_id: int, store: VersionedTable, keys: Sequence[str],
-                  seq: Sequence[str], cols: Sequence[str], op: str = "op") -> None:
-    """Merge one micro-batch of typed changes into the stored mirror (markers kept)."""
-    if batch.isEmpty():
-        return
-    state = store.read(store.touched(batch), before=batch_id)
-    store.write(history.apply_changes(state, batch, keys, seq, cols, op), batch_id)
-
-
-def mirror_merge_per_batch(stream: DataFrame, store: VersionedTable, checkpoint: str,
-                           keys: Sequence[str] = ("id",), seq: Sequence[str] = ("lsn",),
-                           cols: Sequence[str] = ("name", "email", "tier", "ts_ms"),
-                           trigger: dict | None = None) -> StreamingQuery:
-    """Merge each micro-batch of a change stream into a stored mirror table."""
-    w = (stream.writeStream.foreachBatch(
-        lambda df, bid: merge_changes(df, bid, store, keys, seq, cols))
-        .option("checkpointLocation", checkpoint))
-    return (w.trigger(**trigger) if trigger else w).start()
+def change_mirror(spark: SparkSession, table: str, columns: str, location: str, keys: Sequence[str] = ("id",),
+                  seq: Sequence[str] = ("lsn",), cols: Sequence[str] = ("name", "email", "tier", "ts_ms"),
+                  compact_every: int = 50) -> Deltas:
+    """A mirror of a typed change log; reading gives the deciding change of each key."""
+    return Deltas(spark, table, columns, location, lambda rows: history.state_markers(rows, keys, seq, cols),
+                  compact_every)
+
+
+def mirror_merge_per_batch(stream: DataFrame, mirror: Deltas, checkpoint: str, trigger: dict | None = None
+                           ) -> StreamingQuery:
+    """Merge each micro-batch of a change stream into a stored mirror."""
+    return _start(stream, "append", mirror.write, checkpoint, trigger)
 
 
 def latest_per_key_stream(stream: DataFrame, keys: Sequence[str] = ("id",), seq: Sequence[str] = ("lsn",),
@@ -52,82 +49,67 @@ def latest_per_key_stream(stream: DataFrame, keys: Sequence[str] = ("id",), seq:
     return history.state_markers(stream, keys, seq, cols, op)
 
 
-def mirror_stream(stream: DataFrame, store: VersionedTable, checkpoint: str,
-                  keys: Sequence[str] = ("id",), seq: Sequence[str] = ("lsn",),
-                  cols: Sequence[str] = ("name", "email", "tier", "ts_ms"),
-                  trigger: dict | None = None) -> StreamingQuery:
-    """Keep the latest state per key in the state store and publish the keys each
-    micro-batch updated into the stored mirror."""
-    latest = latest_per_key_stream(stream, keys, seq, cols)
-    w = (latest.writeStream.outputMode("update").foreachBatch(
-        lambda df, bid: merge_changes(df, bid, store, keys, seq, cols))
-        .option("checkpointLocation", checkpoint))
-    return (w.trigger(**trigger) if trigger else w).start()
+def mirror_stream(latest: DataFrame, mirror: Deltas, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Publish the keys that each micro-batch updated (see ``latest_per_key_stream``) into a stored mirror."""
+    return _start(latest, "update", mirror.write, checkpoint, trigger)
 
 
 def live_rows(mirror: DataFrame, op: str = "op") -> DataFrame:
     return mirror.where(F.col(op).isin(*LIVE_OPS))
 
 
-def merge_with_totals(batch: DataFrame, batch_id: int, store: VersionedTable, totals: VersionedTable, group: str,
-                      keys: Sequence[str], seq: Sequence[str], cols: Sequence[str]) -> None:
-    """Merge one micro-batch into the mirror and bring the number of live rows per ``group`` up to date.
+# ---------------------------------------------------------------- running totals
+
+def group_moves(stream: DataFrame, group: str, key: str = "id", seq: str = "lsn", op: str = "op") -> DataFrame:
+    """How each micro-batch changes the number of live rows per ``group``: rows of the group, ``n`` = +1 or -1.
 
-    The buckets that the batch touches are counted before and after the merge, and the
-    difference is added to the totals of the batch before.  A retry starts from those totals
-    again and counts nothing twice.  A group that lost its last row stays with ``n`` = 0.
+    The state store holds one small row per key, its latest position and group, so late and
+    repeated changes move nothing.  ``group`` is a string column, ``key`` and ``seq`` are bigint.
     """
-    touched = store.touched(batch)
-    if not touched:
-        return
-    merge_changes(batch, batch_id, store, keys, seq, cols)
-    count = lambda before, n: live_rows(store.read(touched, before)).select(group, F.lit(n).cast("bigint").alias("n"))
-    rows = count(batch_id + 1, 1).union(count(batch_id, -1)).union(totals.read(before=batch_id).select(group, "n"))
-    totals.write(rows.groupBy(group).agg(F.sum("n").alias("n")), batch_id)
+    def move(_, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        old = state.get if state.exists else (None, False, None)
+        newest = old
+        for part in parts:
+            for at, kind, value in zip(part[seq].tolist(), part[op], part[group]):
+                if newest[0] is None or at > newest[0]:
+                    newest = (at, kind in LIVE_OPS, value if kind in LIVE_OPS and isinstance(value, str) else None)
+        state.update(newest)
+        if old[1:] != newest[1:]:
+            moves = [(old[2], -1)] * old[1] + [(newest[2], 1)] * newest[1]
+            yield pd.DataFrame(moves, columns=[group, "n"]).astype({group: object, "n": "int64"})
 
+    return stream.select(key, seq, op, group).groupBy(key).applyInPandasWithState(
+        move, f"`{group}` string, n bigint", "seq bigint, live boolean, grp string", "update", "NoTimeout")
 
-# ---------------------------------------------------------------- raw messages of any shape
 
-MESSAGE_MIRROR_COLUMNS = ("id BIGINT, o1 BIGINT, o2 BIGINT, live BOOLEAN, eff_lsn BIGINT, {row}, "
-                          "carry_off BIGINT, carry_lsn BIGINT")
+def group_totals(spark: SparkSession, table: str, location: str, group: str, compact_every: int = 50) -> Deltas:
+    """Totals per group as the sum of what each micro-batch changed."""
+    return Deltas(spark, table, f"{group} STRING, n BIGINT", location,
+                  lambda rows: rows.groupBy(group).agg(F.sum("n").alias("n")), compact_every)
 
 
-def merge_messages(parsed: DataFrame, batch_id: int, store: VersionedTable, row_cols: Sequence[str],
-                   quarantine: str | None = None) -> None:
-    """Merge one micro-batch of parsed messages (any shape) into a message mirror.
+def keep_totals(moves: DataFrame, totals: Deltas, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Add the moves of each micro-batch (see ``group_moves``) to the stored totals; a retry counts nothing twice."""
+    return _start(moves, "update", totals.write, checkpoint, trigger)
 
-    Besides the deciding message per key, the mirror carries the log position of the key's
-    latest-offset message that had one, which flat rows and tombstones of later batches
-    borrow.  Invalid messages go to ``quarantine`` (raw key and value) when given.
-    """
+
+# ---------------------------------------------------------------- raw messages of any shape
+
+def message_mirror(spark: SparkSession, table: str, row_struct: str, location: str, compact_every: int = 50) -> Deltas:
+    """A mirror of a table whose changes come as messages of any shape, with the few messages
+    per key that decide its row.  Micro-batches must follow each other in offset order, as a
+    topic is read."""
+    return Deltas(spark, table, f"id BIGINT, offset BIGINT, shape STRING, op STRING, lsn BIGINT, after {row_struct}",
+                  location, envelope.deciding_messages, compact_every)
+
+
+def merge_messages(parsed: DataFrame, batch_id: int, mirror: Deltas, quarantine: str | None = None) -> None:
+    """Merge one micro-batch of parsed messages into a message mirror; invalid ones go to
+    ``quarantine`` (raw key and value) when given."""
     parsed = parsed.persist()
     try:
-        if parsed.isEmpty():
-            return
         if quarantine:
-            bad = parsed.where(F.col("shape") == "invalid").select(
-                "topic", "partition", "offset", "key", "value")
-            overwrite_partition(bad, quarantine, "batch_id", batch_id)
-        v = valid(parsed)
-        state = store.read(store.touched(v), before=batch_id)
-        carried = state.select("id", F.col("carry_lsn").alias("_state_carry"))
-        ko = KeyedOrder(v.join(carried, "id", "left"), ["id"], ["offset"], hot=hot_message_keys(parsed))
-        v = ko.running_last(ko.df, "lsn", "_batch_carry").withColumn(
-            "eff_lsn", F.coalesce(F.col("lsn"), F.col("_batch_carry"), F.col("_state_carry")))
-        rec = F.struct(F.coalesce(F.col("eff_lsn"), F.lit(LOWEST_LSN)).alias("o1"), F.col("offset").alias("o2"),
-                       is_live_message().alias("live"), F.col("eff_lsn"),
-                       *[F.col(f"after.{c}").alias(c) for c in row_cols])
-        carry = F.struct(F.col("offset").alias("carry_off"), F.col("lsn").alias("carry_lsn"))
-        batch = v.groupBy("id").agg(
-            F.max(rec).alias("_d"), F.max(F.when(F.col("lsn").isNotNull(), carry)).alias("_c"))
-        old = state.select("id", F.struct("o1", "o2", "live", "eff_lsn", *row_cols).alias("_od"),
-                           F.struct("carry_off", "carry_lsn").alias("_oc"))
-        j = old.join(batch, "id", "full_outer")
-        dec = F.greatest(F.col("_od"), F.col("_d"))
-        car = F.greatest(F.col("_oc"), F.col("_c"))
-        new = j.select("id", dec.alias("_x"), car.alias("_y")).select(
-            "id", "_x.o1", "_x.o2", "_x.live", "_x.eff_lsn", *[F.col(f"_x.{c}") for c in row_cols],
-            "_y.carry_off", "_y.carry_lsn")
-        store.write(new, batch_id)
+            overwrite_partition(parsed.where(F.col("shape") == "invalid"), quarantine, "batch_id", batch_id)
+        mirror.write(envelope.valid(parsed), batch_id)
     finally:
         parsed.unpersist()

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rowtide.functions.messages import first_line
 from rowtide.operators.keyed import KeyedOrder
 from rowtide.sinks.tables import overwrite_partition
-from rowtide.sinks.versioned import VersionedTable
+from rowtide.sinks.deltas import Deltas
 
 
 def dedupe_stream(stream: DataFrame, keys: Sequence[str] = ("lsn", "id")) -> DataFrame:
@@ -22,11 +22,11 @@ def dedupe_stream(stream: DataFrame, keys: Sequence[str] = ("lsn", "id")) -> Dat
 
 
 def append_batches(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append each micro-batch to ``table`` (partitioned by ``batch_id``), retry-safe."""
-    def write(df: DataFrame, bid: int) -> None:
-        if not df.isEmpty():
-            overwrite_partition(df, table, "batch_id", bid)
-    w = stream.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+    """Append each micro-batch to ``table`` (partitioned by ``batch_id``), retry-safe.  A stateful
+    stream is evaluated once per batch."""
+    w = (stream.writeStream.outputMode("append")
+         .foreachBatch(lambda df, bid: overwrite_partition(df, table, "batch_id", bid))
+         .option("checkpointLocation", checkpoint))
     return (w.trigger(**trigger) if trigger else w).start()
 
 
@@ -52,7 +52,16 @@ ALERT_STATE_COLUMNS = "connector STRING, task_id INT, checked_at TIMESTAMP, stat
 ALERT_COLUMNS = "connector STRING, task_id INT, failed_at TIMESTAMP, trace_head STRING, batch_id BIGINT"
 
 
-def failure_alerts_batch(polls: DataFrame, batch_id: int, last_poll: VersionedTable, alerts_table: str) -> None:
+def last_polls(spark: SparkSession, table: str, location: str) -> Deltas:
+    """The latest poll of every connector task."""
+    def latest(polls: DataFrame) -> DataFrame:
+        newest = polls.groupBy("connector", "task_id").agg(F.max(F.struct("checked_at", "state")).alias("_l"))
+        return newest.select("connector", "task_id", "_l.checked_at", "_l.state")
+
+    return Deltas(spark, table, ALERT_STATE_COLUMNS, location, latest)
+
+
+def failure_alerts_batch(polls: DataFrame, batch_id: int, last_poll: Deltas, alerts_table: str) -> None:
     """Alerts of one micro-batch of polls: a poll is an alert when it is FAILED and the
     task's previous poll (possibly from an earlier batch, kept in the ``last_poll`` state
     table) is not.  Polls recorded twice at one time count once (least ``check_id``).  A task
@@ -62,7 +71,7 @@ def failure_alerts_batch(polls: DataFrame, batch_id: int, last_poll: VersionedTa
     p = polls.groupBy("connector", "task_id", "checked_at").agg(
         F.min(F.struct("check_id", "state", "trace")).alias("_p")).select(
         "connector", "task_id", "checked_at", "_p.state", "_p.trace", F.lit(True).alias("_new"))
-    last = last_poll.read(last_poll.touched(p), before=batch_id)
+    last = last_poll.read(before=batch_id)
     both = p.unionByName(last.select("connector", "task_id", "checked_at", "state",
                                      F.lit(None).cast("string").alias("trace"), F.lit(False).alias("_new")))
     ko = KeyedOrder(both, ["connector", "task_id"], ["checked_at", "_new"])
@@ -72,11 +81,10 @@ def failure_alerts_batch(polls: DataFrame, batch_id: int, last_poll: VersionedTa
     overwrite_partition(alerts.select("connector", "task_id", F.col("checked_at").alias("failed_at"),
                                       first_line(F.col("trace")).alias("trace_head")),
                         alerts_table, "batch_id", batch_id)
-    newest = both.groupBy("connector", "task_id").agg(F.max(F.struct("checked_at", "state")).alias("_l"))
-    last_poll.write(newest.select("connector", "task_id", "_l.checked_at", "_l.state"), batch_id)
+    last_poll.write(p, batch_id)
 
 
-def failure_alerts(stream: DataFrame, last_poll: VersionedTable, alerts_table: str,
+def failure_alerts(stream: DataFrame, last_poll: Deltas, alerts_table: str,
                    checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     w = (stream.writeStream.foreachBatch(lambda df, bid: failure_alerts_batch(df, bid, last_poll, alerts_table))
          .option("checkpointLocation", checkpoint))

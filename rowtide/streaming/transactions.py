@@ -34,6 +34,11 @@ class WholeTransactions:
                               (self.complete, f"{keys}, batches ARRAY<BIGINT>")):
             ensure_table(spark, table, schema + ", batch_id BIGINT", f"{location}/{table.rsplit('.', 1)[1]}")
 
+    def _read(self, table: str) -> DataFrame:
+        """A table as it is now; streams write to it in sessions of their own."""
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
+
     def land(self, changes: DataFrame, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
         return append_batches(changes, self.landed, checkpoint, trigger)
 
@@ -59,19 +64,19 @@ class WholeTransactions:
     def _deliver(self, counts: DataFrame, batch_id: int) -> None:
         # Written first: the counts come from the state store and can be evaluated only once.
         overwrite_partition(counts.where("arrived >= announced"), self.complete, "batch_id", batch_id)
-        complete = self.spark.table(self.complete).where(F.col("batch_id") == batch_id)
+        complete = self._read(self.complete).where(F.col("batch_id") == batch_id)
         batches = [b for b, in complete.select(F.explode("batches")).distinct().collect()]
         if batches:
-            landed = self.spark.table(self.landed).where(F.col("batch_id").isin(batches)).drop("batch_id")
+            landed = self._read(self.landed).where(F.col("batch_id").isin(batches)).drop("batch_id")
             whole = landed.join(complete.select(*self.tx), self.tx, "left_semi").dropDuplicates([*self.tx, "change"])
             overwrite_partition(whole, self.delivered, "batch_id", batch_id)
 
     def outside(self, keys: Sequence[str]) -> DataFrame:
         """Landed changes that belong to no transaction, each once; nothing holds them back."""
-        return self.spark.table(self.landed).where(F.col(self.tx[-1]).isNull()).drop("batch_id").dropDuplicates(
+        return self._read(self.landed).where(F.col(self.tx[-1]).isNull()).drop("batch_id").dropDuplicates(
             list(keys))
 
     def waiting(self) -> DataFrame:
         """Landed changes whose transaction is not complete yet, copies included."""
-        landed = self.spark.table(self.landed).where(F.col(self.tx[-1]).isNotNull()).drop("batch_id")
-        return landed.join(self.spark.table(self.complete).select(*self.tx), self.tx, "left_anti")
+        landed = self._read(self.landed).where(F.col(self.tx[-1]).isNotNull()).drop("batch_id")
+        return landed.join(self._read(self.complete).select(*self.tx), self.tx, "left_anti")

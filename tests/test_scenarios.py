@@ -185,27 +185,6 @@ def test_small_building_blocks(spark, messages, tmp_path):
     assert builder is not None
 
 
-def test_versioned_state_rewrites_only_touched_buckets(spark, tmp_path):
-    from rowtide.sinks.versioned import VersionedTable
-    spark.sql("CREATE DATABASE IF NOT EXISTS rowtide_versioned")
-    store = VersionedTable(spark, "rowtide_versioned.state", "id BIGINT, v STRING", str(tmp_path / "state"),
-                           ["id"], buckets=4)
-    first = spark.createDataFrame([(i, "a") for i in range(20)], "id bigint, v string")
-    store.write(first, 0)
-    batch = spark.createDataFrame([(3, "b")], "id bigint, v string")
-    touched = store.touched(batch)
-    assert len(touched) == 1
-    state = store.read(touched, before=1)
-    new = state.where("id <> 3").unionByName(batch)
-    store.write(new, 1)
-    store.write(new, 1)  # a retried batch writes the same version again
-    now = {r.id: r.v for r in store.current().collect()}
-    assert now == {**{i: "a" for i in range(20)}, 3: "b"}
-    versions = store._versions()
-    assert sorted(versions[touched[0]]) == [0, 1]
-    assert all(v == [0] for b, v in versions.items() if b != touched[0])
-
-
 def test_kth_smallest_by_bracketing(spark):
     import random
     from rowtide.functions.stats import kth_smallest

@@ -87,21 +87,3 @@ def test_new_checkpoint_on_filled_table_is_refused(spark, tmp_path):
     assert again == {"batches": 0, "rows": 0}
     with pytest.raises(RuntimeError, match="already has rows"):
         ingest.drain(stream, table, loc, str(tmp_path / "ck2"))
-
-
-def test_tier_totals_over_many_batches_and_a_retry(spark, tmp_path):
-    """A batch that fails after its merge and runs again leaves the totals as they should be."""
-    log = "id bigint, lsn bigint, op string, name string, email string, tier string, ts_ms bigint"
-    row = lambda i, lsn, op, tier: (i, lsn, op, "n", None, tier, lsn)
-    batches = [[row(1, 1, "c", "a"), row(2, 2, "c", "a"), row(3, 3, "c", None)],
-               [row(1, 5, "u", "b"), row(2, 6, "d", None), row(1, 5, "u", "b")],
-               [row(1, 4, "u", "a"), row(4, 7, "c", "b")]]
-    s = streams.Scratch(spark, "totals_test")
-    store = streams.VersionedTable(spark, s.table("m"), streams.MEMBER_STATE, str(tmp_path / "m"), ["id"], buckets=2)
-    totals = streams.VersionedTable(spark, s.table("t"), "tier STRING, n BIGINT", str(tmp_path / "t"), ["tier"], buckets=1)
-    wanted = [{"a": 2, None: 1}, {"b": 1, None: 1}, {"b": 2, None: 1}]
-    for i, (rows, want) in enumerate(zip(batches, wanted)):
-        for _ in range(2):
-            streams.mirror.merge_with_totals(spark.createDataFrame(rows, log), i, store, totals, "tier", ["id"], ["lsn"],
-                                             streams.STATE_COLS)
-            assert {r.tier: r.n for r in totals.current().collect() if r.n} == want
