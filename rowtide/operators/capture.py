@@ -69,3 +69,13 @@ def snapshot_events(table: DataFrame, seq_value: int, cols: Sequence[str]) -> Da
     which sorts before every live change.  There is no before image."""
     return table.select(*cols[:1], F.lit("r").alias("op"), F.lit(seq_value).cast("bigint").alias("seq"),
                         *cols[1:])
+
+
+def chunk_reads_as_changes(reads: DataFrame, low: str = "low_lsn", seq: str = "lsn", op: str = "op") -> DataFrame:
+    """Rows read in chunks of a table that went on changing, as changes for the same mirror as its log.
+
+    A read takes the log position noted before its chunk began.  It includes every change up to there, and
+    any change after it, also one made while the chunk was read, replaces the row.  So reads and
+    changes may arrive in any order, and a chunk that stopped part-way and was read again does no harm.
+    """
+    return reads.withColumnRenamed(low, seq).withColumn(op, F.lit("r"))

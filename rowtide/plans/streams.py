@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.messages import USERS_ROW
-from rowtide.operators import envelope
+from rowtide.operators import capture, envelope
 from rowtide.session import work_dir
 from rowtide.sinks.tables import ensure_namespace, ensure_table, overwrite_partition
 from rowtide.sources.tables import spread
@@ -25,6 +25,7 @@ DRAIN = {"availableNow": True}
 MEMBER_COLUMNS = ("lsn BIGINT, tx_id BIGINT, op STRING, id BIGINT, name STRING, email STRING, tier STRING, "
                   "ts_ms BIGINT, received_at TIMESTAMP")
 MEMBER_STATE = "id BIGINT, lsn BIGINT, op STRING, name STRING, email STRING, tier STRING, ts_ms BIGINT"
+MEMBER_READS = "low_lsn BIGINT, id BIGINT, name STRING, email STRING, tier STRING"
 TYPED_USER_COLUMNS = ("partition INT, offset BIGINT, shape STRING, op STRING, id BIGINT, lsn BIGINT, "
                       "tx_id BIGINT, ts_ms BIGINT, commit_time TIMESTAMP, before_name STRING, "
                       "before_email STRING, name STRING, email STRING, batch_id BIGINT")
@@ -130,6 +131,35 @@ def mirror_members_per_batch(spark: SparkSession, data_dir: str, options: dict |
     return mirror.live_rows(stored.read()).select("id", "name", "email", "tier", "lsn", "ts_ms")
 
 
+CHUNKED_SNAPSHOT_SQL = """
+WITH e AS (SELECT id, name, email, tier, low_lsn AS lsn, 'r' AS op FROM member_reads UNION
+           SELECT id, name, email, tier, lsn, op FROM member_changes WHERE lsn > (SELECT min(low_lsn) FROM member_reads))
+SELECT id, l.name, l.email, l.tier, l.lsn
+FROM (SELECT id, max({'lsn': lsn, 'op': op, 'name': name, 'email': email, 'tier': tier}) AS l FROM e GROUP BY id)
+WHERE l.op <> 'd'
+"""
+
+
+def mirror_members_from_chunks_stream(spark: SparkSession, data_dir: str, options: dict | None = None) -> DataFrame:
+    """Build the members mirror from a snapshot read in chunks while the table goes on changing.
+
+    Only changes after the first chunk's position are used, as a capture that starts with the
+    snapshot sees them; reads and changes stream into one mirror.  Returns its live rows.
+    """
+    s = Scratch(spark, "chunked_snapshot")
+    path = table_path(data_dir, "member_reads")
+    start = spark.read.schema(MEMBER_READS).parquet(path).agg(F.min("low_lsn")).first()[0]
+    reads = capture.chunk_reads_as_changes(read_change_stream(spark, path, options=options, schema=MEMBER_READS))
+    changes = _member_stream(spark, data_dir, options)
+    if start is not None:
+        changes = changes.where(F.col("lsn") > start)
+    columns = ["id", "lsn", "op", "name", "email", "tier", "ts_ms"]
+    both = reads.withColumn("ts_ms", F.lit(None).cast("bigint")).select(*columns).unionByName(changes.select(*columns))
+    stored = mirror.change_mirror(spark, s.table("mirror"), MEMBER_STATE, s.path("mirror"))
+    mirror.mirror_merge_per_batch(both, stored, s.path("checkpoint"), DRAIN).awaitTermination()
+    return mirror.live_rows(stored.read()).select("id", "name", "email", "tier", "lsn")
+
+
 TIER_TOTALS_SQL = """
 WITH d AS (SELECT DISTINCT * FROM member_changes),
 r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY lsn DESC) AS rn FROM d)
