@@ -36,7 +36,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page written to WARC archives and read back: size, digest and kind of its record."""
     path = work_dir(spark, "warc")
     warc.write_pages(read_table(spark, data_dir, "pages"), path)
-    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).cast("bigint")
+    page = lambda c: F.regexp_extract(c, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
     return warc.read_archives(spark, path).where("problem is null").select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         page("refers_to").alias("refers_to"))

@@ -25,7 +25,8 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     Its ids must rank the merges, as they do where ids were given out in the order of training;
     the ids are then those that ``tokenizers`` returns, at a fifth of the time.
     """
-    model = json.loads(tokenizer_json)["model"]
+    spec = json.loads(tokenizer_json)
+    model, special = spec["model"], {t["content"]: t["id"] for t in spec["added_tokens"]}
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     other = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
@@ -34,8 +35,8 @@ def byte_level_encoding(tokenizer_json: str) -> tiktoken.Encoding:
     if ids != sorted(ids):
         raise ValueError("the ids of this tokenizer do not follow the order of its merges")
     ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in model["vocab"].items()
-             if all(c in byte_of for c in token) and (len(token) == 1 or i >= ids[0]) and not token.startswith("<|")}
-    return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+             if all(c in byte_of for c in token) and (len(token) == 1 or i >= ids[0]) and token not in special}
+    return tiktoken.Encoding("byte-level", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
 class BestFit:
@@ -87,7 +88,7 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
     document's ids, ``ids_crc32`` of the ids as little-endian unsigned 32-bit numbers,
     ``sequence_id`` and ``offset`` in the sequence.  Only documents longer than a sequence are
     cut; their first piece takes the remainder and the others fill a sequence each.  A null
-    or empty text is the end id alone.  Each task packs its own rows, a batch at a time with
+    or empty text is the end id alone.  Special tokens written in a text become their ids.  Each task packs its own rows, a batch at a time with
     the longest pieces first, so nothing is shuffled and memory is bounded by ``open_bins``
     and one batch.
     """
@@ -98,7 +99,7 @@ def pack(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col:
         for batch in batches:
             rows = []
             for doc, text in enumerate(batch[1]):
-                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).tobytes() + end
+                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all").tobytes() + end
                 n = len(ids) // 4
                 start, stop, piece = 0, n % size or size, 0
                 while start < n:

@@ -20,6 +20,12 @@ STOP_WORDS = {
           "mit nicht noch oder sich sie sind so und von war wie zu zum zur",
     "es": "al como con de del el ella en entre es esta este fue ha la las lo los más no o para pero por que se si sin "
           "sobre su sus también un una y ya",
+    "it": "a al alla anche che chi con da dal dei del della delle di e è gli ha i il in la le lo ma nel nella non o per "
+          "più se si sono su un una",
+    "pt": "a ao as com como da das de do dos e é em foi mais mas na não no o os ou para pela pelo por que se seu sua um uma",
+    "nl": "aan als bij dat de die door een en er het hij in is maar met niet of om ook op te tot uit van voor was wat ze zijn",
+    "ru": "а без бы был была в во все для до его ее же за и из или к как когда мы на не но о об он она они от по при с так "
+          "то у что это я",
 }
 _STOP = {lang: frozenset(words.split()) for lang, words in STOP_WORDS.items()}
 
@@ -104,6 +110,7 @@ def blocks(page: str) -> list[Block]:
     state = {"linked": 0, "heading": False}
     stack: list[tuple[str, bool, bool]] = []     # open containers: name, left out, part of an article
     link = False
+    unclosed: set[str] = set()                   # hidden elements without an end tag from here on
     at, size = 0, len(page)
 
     def flush() -> None:
@@ -141,7 +148,9 @@ def blocks(page: str) -> list[Block]:
             continue
         if name in HIDDEN:
             if not (m["attrs"] or "").rstrip().endswith("/") and name != "head":
-                close = re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+                close = None if name in unclosed else re.compile(rf"</{name}\b[^>]*>", re.I).search(page, at)
+                if not close:
+                    unclosed.add(name)
                 at = close.end() if close else size if name in ("script", "style", "textarea") else at
             continue
         attrs = m["attrs"] or m["attrs2"] or ""
@@ -169,22 +178,26 @@ def blocks(page: str) -> list[Block]:
 def main_text(page: str, low: float = 0.08, high: float = 0.2, short: int = 60, links: float = 0.5) -> str:
     """The blocks of the article, white space collapsed, joined by blank lines.
 
-    First pass: a block mostly made of links is left out; one with ``high`` stop-word density
-    in the page's language and more than ``short`` characters is kept; a longer one below
-    ``low`` outside any article element is left out.  Second pass: what is undecided takes
+    First pass: outside any article element a block mostly made of links is left out; one with
+    ``high`` stop-word density in the page's language and more than ``short`` characters is kept; a
+    longer one below ``low`` outside any article element is left out.  Where the long blocks together
+    do not reach ``high`` in any known language, density says nothing and they are all kept.  Second pass: what is undecided takes
     the label of the nearest decided block, a heading that of the next one.  Between equally
     near neighbours that differ, and where nothing is decided, an article element decides.
     """
     found = blocks(page)
     words = [[w.lower() for w in _WORD.findall(b.text)] for b in found]
     hits = {lang: [sum(map(stop.__contains__, w)) for w in words] for lang, stop in _STOP.items()}
-    counts = max(hits.values(), key=sum)
+    long = [len(b.text) > short and b.linked <= links * len(b.text) for b in found]
+    in_long = lambda numbers: sum(n for n, is_long in zip(numbers, long) if is_long)
+    counts = max(hits.values(), key=lambda h: (in_long(h), sum(h)))
+    known = in_long(counts) >= high * in_long(map(len, words))
     label: list[bool | None] = []
     for b, w, n in zip(found, words, counts):
         density = n / max(1, len(w))
         if b.linked > links * len(b.text):
-            label.append(False)
-        elif len(b.text) > short and density >= high:
+            label.append(None if b.article else False)
+        elif len(b.text) > short and (density >= high or not known):
             label.append(True)
         elif len(b.text) > short and density < low and not b.article:
             label.append(False)

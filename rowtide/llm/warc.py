@@ -35,12 +35,14 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
 
     The payload is the page in UTF-8 (null: empty).  Of pages with equal payloads of at least
     ``revisit_bytes`` bytes, the one with the largest id is a response and the others are
-    revisits that refer to it and carry no payload.  The records are built by column
+    revisits that refer to it and carry no payload.  A page without an id is a response whose
+    record is named ``urn:page:``.  Other columns are ignored.  The records are built by column
     expressions; one text row ends as a record does, so Spark's text files are archives.  Only
     ids and digests are grouped, and the pages are joined on their id alone.
     """
-    html = F.coalesce(html_col, F.lit(""))
-    keys = stored(pages.select(F.col(id_col).alias("id"), base32_sha1(html).alias("digest"),
+    pages = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), F.coalesce(html_col, F.lit("")).alias("html"))
+    html = F.col("html")
+    keys = stored(pages.select(F.col("page").alias("id"), base32_sha1(html).alias("digest"),
                                F.octet_length(html).cast("bigint").alias("bytes")), "page-digests")
     groups = stored(keys.where(F.col("bytes") >= revisit_bytes).groupBy("digest")
                     .agg(F.max("id").alias("response"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -53,16 +55,16 @@ def write_pages(pages: DataFrame, path: str, id_col: str = "page_id", url_col: s
                     line("Content-Length: ", size), F.lit("\r\n"))
     again = F.col("response").isNotNull()
     body = F.concat(http, F.when(again, F.lit("")).otherwise(html))
-    url = F.regexp_replace(F.col(url_col), r"[\x00-\x20\x7f]", "%20")
+    url = F.regexp_replace("url", r"[\x00-\x20\x7f]", "%20")
     record = F.concat(
         line("WARC/1.1"), line("WARC-Type: ", F.when(again, F.lit("revisit")).otherwise(F.lit("response"))),
-        line("WARC-Record-ID: <urn:page:", F.col(id_col), ">"), line("WARC-Date: ", date),
+        line("WARC-Record-ID: <urn:page:", F.coalesce(F.col("page").cast("string"), F.lit("")), ">"), line("WARC-Date: ", date),
         F.coalesce(line("WARC-Target-URI: ", url), F.lit("")),
         F.when(again, F.concat(line("WARC-Profile: ", _PROFILE), line("WARC-Refers-To: <urn:page:", F.col("response"), ">")))
         .otherwise(F.lit("")),
         line("WARC-Payload-Digest: sha1:", digest), line("Content-Type: application/http; msgtype=response"),
         line("Content-Length: ", F.octet_length(body)), F.lit("\r\n"), body)
-    (pages.join(revisits, (F.col(id_col) == F.col("revisit")) & (digest == F.col("of")), "left").select(record.alias("value"))
+    (pages.join(revisits, (F.col("page") == F.col("revisit")) & (digest == F.col("of")), "left").select(record.alias("value"))
      .write.option("lineSep", END).text(path))
 
 

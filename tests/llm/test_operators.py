@@ -149,6 +149,19 @@ def _record(n: int, payload: bytes) -> bytes:
     return b"WARC/1.0\r\nWARC-Record-ID: %d\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (n, len(payload), payload)
 
 
+def test_archives_of_pages_without_id_and_with_clashing_columns(spark, tmp_path):
+    rows = [(None, "u", "same", 1, 2, 3), (None, "u", "same", 1, 2, 3), (5, "u", "same", 1, 2, 3), (4, None, "same", 1, 2, 3),
+            (5, "u", "other", 1, 2, 3), (6, "u", None, 1, 2, 3)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, response int, revisit int, page int")
+    warc.write_pages(pages, str(tmp_path / "a"))
+    back = warc.read_archives(spark, str(tmp_path / "a"))
+    assert back.where("problem is not null").count() == 0
+    assert sorted((r.record_id, r.type, r.refers_to) for r in back.collect()) == [
+        ("<urn:page:4>", "revisit", "<urn:page:5>"), ("<urn:page:5>", "response", None), ("<urn:page:5>", "response", None),
+        ("<urn:page:6>", "response", None), ("<urn:page:>", "response", None), ("<urn:page:>", "response", None)]
+    warc.write_pages(pages.where("false"), str(tmp_path / "b"))
+
+
 @pytest.mark.parametrize("pack", [lambda r: r, gzip.compress])
 def test_salvage_recovers_later_records(pack):
     """The damage is made up for the test."""
@@ -247,7 +260,6 @@ def test_tiles_link_all_that_is_near():
 def test_packing_round_trip(spark):
     file = jobs.tokenizer_file("byte_bpe_50k.json").decode()
     tokenizer = Tokenizer.from_str(file)
-    tokenizer.encode_special_tokens = True
     texts = [*ODD_TEXTS[:4], (7, "Some words, and\n  more 🎉 <|endoftext|>" * 9), (8, "a b c d " * 40)]
     rows = packing.pack(docs(spark, texts), file, size=32).collect()
     for i, text in texts:
@@ -349,6 +361,33 @@ def _as_unigram(proto: bytes) -> bytes:
     raise ValueError("no model type")
 
 
+#: Made-up paragraphs in languages with and without a list of stop words.
+ARTICLES = {
+    "it": "Il treno per la costa parte ogni mattina alle sette e arriva prima di mezzogiorno, se non piove sulle montagne.",
+    "ru": "Поезд на побережье уходит каждое утро в семь часов и приходит до полудня, если в горах нет сильного дождя.",
+    "ja": "海岸へ向かう列車は毎朝七時に出発し、山で雨が降らなければ正午前に到着します。乗客は窓から湖と古い町並みを眺めることができ、駅では地元の果物も売られています。",
+    "pl": "Pociąg na wybrzeże odjeżdża codziennie rano o siódmej i przyjeżdża przed południem, jeśli w górach nie pada deszcz.",
+    "fi": "Juna rannikolle lähtee joka aamu seitsemältä ja saapuu ennen puoltapäivää, ellei vuorilla sada kovasti vettä.",
+    "en": "The train to the coast leaves at seven every morning and is there before noon if it does not rain in the hills.",
+}
+
+
+@pytest.mark.parametrize("lang", ARTICLES)
+def test_articles_in_any_language(lang):
+    text, menu = ARTICLES[lang], "<nav><a href=a>Home</a></nav><ul><li><a href=b>One more page to look at</a></ul>"
+    assert pagetext.main_text(f"{menu}<div><p>{text}</p><p>{text}</p></div><footer>{text}</footer>") == f"{text}\n\n{text}"
+
+
+def test_linked_titles_and_references_inside_an_article():
+    page = ("<article><h1><a href=x>Title</a></h1><p>" + ARTICLES["en"] + "</p><p><a href=y>A reference that is all link</a>"
+            "</article>")
+    assert pagetext.main_text(page) == f"Title\n\n{ARTICLES['en']}\n\nA reference that is all link"
+
+
+def test_many_unclosed_hidden_elements():
+    assert pagetext.main_text("<svg>" * 50_000 + "<article><p>Text</p></article>") == "Text"
+
+
 def test_unigram_matches_the_library(spark):
     proto = _as_unigram(jobs.tokenizer_file("piece_bpe_32k.model"))
     library = sentencepiece.SentencePieceProcessor(model_proto=proto)
@@ -363,7 +402,7 @@ def test_pipeline_on_odd_rows(spark, tmp_path):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     table = spark.read.parquet(f"{root}/documents.parquet")
     odd = spark.createDataFrame([(10**6 + i, t, None, None, None) for i, t in ODD_TEXTS], table.schema)
-    for rows in (table.union(odd).withColumn("fingerprint", F.lit("x")), table.where("false")):
+    for rows in (table.union(odd).withColumns({c: F.lit("x") for c in ("fingerprint", "row_key", "doc")}), table.where("false")):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             kept = stage(spark, rows, root)
             assert kept.columns == rows.columns and kept.exceptAll(rows).isEmpty()
