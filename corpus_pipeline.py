@@ -40,15 +40,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     Rows are told apart by id and text, so different texts that share an id are each judged alone.
     """
-    rows = docs.withColumn("row_key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text", key.alias("row_key"))
     groups = stored(simhash.near_duplicates(rows, "row_key").select("row_key", "component_id"), "groups")
     dropped = groups.where("row_key <> component_id").select("row_key").distinct()
     kept = rows.join(dropped, "row_key", "left_anti")
     repeated = groups.groupBy("row_key").count().where("count > 1").select("row_key")
     if repeated.isEmpty():
-        return kept.select(docs.columns)
+        return kept.select("doc.*")
     once = kept.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return kept.join(repeated, "row_key", "left_anti").select(docs.columns).union(once.select(docs.columns))
+    return kept.join(repeated, "row_key", "left_anti").select("doc.*").union(once.select("doc.*"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
