@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators import capture, mutations, publish
+from rowtide.operators import capture, checksums, mutations, publish
 from rowtide.operators.sequence import number_rows
 from rowtide.session import work_dir
 from rowtide.sinks.topic import publish_changes
@@ -65,6 +65,16 @@ def diff_account_snapshots(spark: SparkSession, data_dir: str, old: int = 3, new
     return capture.flatten_diff(d, ["id"], COMPARE)
 
 
+def diff_accounts_by_checksums(spark: SparkSession, data_dir: str, old: int = 3, new: int = 4, span: int = 256
+                               ) -> DataFrame:
+    """The same changes between two exports, found through checksums of ranges of ``span`` ids, so that
+    rows of unchanged ranges are never joined."""
+    out = work_dir(spark, "account_checksums")
+    exports = [_snapshot(spark, data_dir, n) for n in (old, new)]
+    trees = [checksums.checksum_tree(rows, "id", COMPARE, span, f"{out}/{n}") for n, rows in zip(("old", "new"), exports)]
+    return capture.flatten_diff(checksums.diff_by_checksums(*exports, "id", COMPARE, span, *trees), ["id"], COMPARE)
+
+
 DIFF_CONSECUTIVE_SQL = """
 WITH s AS (SELECT DISTINCT snap_id FROM account_snapshots),
 p AS (SELECT snap_id, lead(snap_id) OVER (ORDER BY snap_id) AS to_snap FROM s),
