@@ -18,11 +18,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from rowtide.plans import accounts, connectors, discovery, landed, members, replica, streams, topics, transactions
+from rowtide.plans import accounts, connectors, discovery, landed, members, ownership, replica, streams, topics, transactions
 from rowtide.session import build_session
 from rowtide.streaming.ingest import live_ingest
 
-MODULES = (members, accounts, landed, connectors, topics, discovery, transactions, replica, streams)
+MODULES = (members, accounts, landed, connectors, topics, discovery, ownership, transactions, replica, streams)
 
 
 def jobs() -> dict:
