@@ -2,12 +2,14 @@
 
     spark-submit --py-files rowtide.zip rowtide/__main__.py current_members /data/cdc /out/members
     python -m rowtide --list
+    python -m rowtide current_members /data/cdc --append lake.members
     spark-submit ... rowtide/__main__.py ingest appdb.public.users events.raw --location /lake/raw \\
         --checkpoint /lake/raw-checkpoint --option kafka.bootstrap.servers=broker:9092
     spark-submit ... rowtide/__main__.py inspect events.raw
 
 The job reads the tables under the data folder (``<table>.parquet``) and its result is
-written as Parquet to the output folder, or shown when no output folder is given.
+written as Parquet to the output folder or appended to a named table.  With neither, its first 20
+rows are shown.
 """
 
 from __future__ import annotations
@@ -18,11 +20,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from rowtide.plans import accounts, connectors, discovery, landed, members, ownership, replica, streams, topics, transactions
+from rowtide.plans import (accounts, connectors, discovery, landed, members, ownership, profiles, replica, streams, topics,
+                           transactions)
 from rowtide.session import build_session
+from rowtide.sinks.tables import append_table, ensure_namespace
 from rowtide.streaming.ingest import live_ingest
 
-MODULES = (members, accounts, landed, connectors, topics, discovery, ownership, transactions, replica, streams)
+MODULES = (members, accounts, landed, connectors, topics, discovery, ownership, profiles, transactions, replica, streams)
 
 
 def jobs() -> dict:
@@ -74,6 +78,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables")
     parser.add_argument("output", nargs="?", help="folder to write the result to (Parquet)")
+    parser.add_argument("--append", metavar="TABLE", help="append the result to this table, created if absent")
+    parser.add_argument("--table-format", default="parquet", help="format of a table that --append creates")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     parser.add_argument("--master", default=None,
                         help="Spark master (default: the launcher's, else local[*])")
@@ -94,9 +100,13 @@ def main(argv: list[str] | None = None) -> None:
             raise
         spark = build_session("local[*]", shuffle_partitions=args.shuffle_partitions)
     result = available[args.job](spark, args.data_dir)
+    if args.append:
+        if "." in args.append:
+            ensure_namespace(spark, args.append.rsplit(".", 1)[0])
+        append_table(result, args.append, args.table_format)
     if args.output:
         result.write.mode("errorifexists").parquet(args.output)
-    else:
+    elif not args.append:
         result.show(20, truncate=False)
 
 

@@ -175,10 +175,6 @@ def millis_to_timestamp(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
-def timestamp_to_millis(ts: Column) -> Column:
-    return F.unix_millis(ts.cast("timestamp"))
-
-
 def floor_hour(ts: Column) -> Column:
     """Start of the whole UTC hour holding ``ts``, whatever the session time zone."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)

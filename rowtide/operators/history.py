@@ -152,6 +152,35 @@ def snapshot_handover(changes: DataFrame, at: int, keys: Sequence[str] = ("id",)
         later.withColumn("phase", F.lit("stream")))
 
 
+def shorten_log(changes: DataFrame, cut: int, keys: Sequence[str] = ("id",), seq: str = "lsn", op: str = "op"
+                ) -> DataFrame:
+    """The log from position ``cut`` on: later changes as they are, and before them one read event for each row
+    that was live at ``cut``, with the values and position of its last change.
+
+    State at any position from ``cut`` on is the same as from the whole log.
+    """
+    rest = [c for c in changes.columns if c not in (*keys, seq, op)]
+    baseline = state_as_of(changes, F.col(seq) <= F.lit(cut), keys, [seq], rest, op).withColumn(op, F.lit("r"))
+    return baseline.select(*changes.columns).unionByName(
+        distinct_changes(changes.where(F.col(seq) > F.lit(cut)), keys, [seq]))
+
+
+def field_changes(changes: DataFrame, fields: Sequence[str], key: str = "id", seq: str = "lsn", op: str = "op",
+                  keep: Sequence[str] = ("tx_id", "ts_ms")) -> DataFrame:
+    """One row per change and field (text) whose value it changed: ``field``, ``old_value`` and ``new_value``.
+
+    Before a key's first change and after a delete all its fields are null.  Null equals null.
+    """
+    ch = distinct_changes(changes, [key], [seq])
+    for f in fields:
+        ch = ch.withColumn(f, F.when(F.col(op) != "d", F.col(f)))
+    order = KeyedOrder(ch, [key], [seq], hot=hot_keys(changes.select(key), [key]))
+    rows = order.neighbours(order.df, list(fields), nxt=None)
+    each = F.array(*(F.struct(F.lit(f).alias("field"), F.col(f"_prev.{f}").alias("old_value"), F.col(f).alias("new_value"))
+                     for f in fields))
+    return rows.select(key, seq, op, *keep, F.inline(each)).where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def evolve_schema(*versions: DataFrame) -> DataFrame:
     """Read tables written before and after columns were added as one table: columns are
     matched by name and a column missing from older rows is null there."""

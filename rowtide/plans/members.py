@@ -149,6 +149,45 @@ def dedupe_member_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.distinct_changes(_changes(spark, data_dir)).select(*CHANGE_COLS)
 
 
+SHORTENED_LOG_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM member_changes),
+k AS (SELECT max(lsn) AS cut FROM d WHERE ts_ms < {SPLIT_MS}),
+b AS (SELECT d.* FROM d, k WHERE lsn <= cut QUALIFY row_number() OVER (PARTITION BY id ORDER BY lsn DESC) = 1)
+SELECT * REPLACE ('r' AS op) FROM b WHERE op <> 'd'
+UNION ALL SELECT d.* FROM d, k WHERE cut IS NULL OR lsn > cut
+"""
+
+
+def shorten_member_log(spark: SparkSession, data_dir: str, before_ms: int = SPLIT_MS) -> DataFrame:
+    """Cut the members log to a retention period: changes committed before it shrink to one read event per
+    live member, and no later answer changes.  The shorter log is stored as a new table."""
+    ch = _changes(spark, data_dir)
+    cut = ch.where(F.col("ts_ms") < before_ms).agg(F.max("lsn")).first()[0]
+    out = work_dir(spark, "member_log")
+    short = history.distinct_changes(ch) if cut is None else history.shorten_log(ch, cut)
+    short.select(*CHANGE_COLS).write.parquet(out)
+    stored = spark.read.parquet(out)
+    print(f"{ch.count()} rows before, {stored.count()} after")
+    return stored
+
+
+FIELD_AUDIT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM member_changes),
+v AS (SELECT id, lsn, tx_id, op, ts_ms, f.field, CASE WHEN op <> 'd' THEN f.value END AS new_value
+      FROM d, unnest([{'field': 'name', 'value': name}, {'field': 'email', 'value': email},
+                      {'field': 'tier', 'value': tier}]) AS t(f)),
+p AS (SELECT *, lag(new_value) OVER (PARTITION BY id, field ORDER BY lsn) AS old_value FROM v)
+SELECT id, lsn, field, tx_id, op, old_value, new_value, make_timestamp(ts_ms * 1000) AS changed_at
+FROM p WHERE old_value IS DISTINCT FROM new_value
+"""
+
+
+def member_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of a member that changed, with its old and new value, when and in which transaction."""
+    return history.field_changes(_changes(spark, data_dir), VALUE_COLS).select(
+        "id", "lsn", "field", "tx_id", "op", "old_value", "new_value", F.timestamp_millis("ts_ms").alias("changed_at"))
+
+
 # ---------------------------------------------------------------- reports
 
 CHANGES_BY_OPERATION_SQL = """

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 TOPIC_RECORD = ("key", "value", "topic", "partition")
 
@@ -28,9 +27,3 @@ def publish_changes(records: DataFrame, fmt: str = "parquet", path: str | None =
     if "partition" in extra:
         w = w.partitionBy("partition")
     w.save(path)
-
-
-def console_stream(stream: DataFrame, rows: int = 20) -> StreamingQuery:
-    """Print every micro-batch of a stream with untruncated cells."""
-    return (stream.writeStream.outputMode("append").format("console")
-            .option("truncate", "false").option("numRows", rows).start())

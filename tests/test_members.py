@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.plans import members as m
-from tests.conftest import assert_matches_sql, sf_dir
+from tests.conftest import assert_matches_sql, sf_dir, spark_rows
 
 CASES = [
     (m.current_members, m.CURRENT_STATE_SQL),
@@ -27,6 +28,8 @@ CASES = [
     (m.member_tombstones, m.ADD_TOMBSTONES_SQL),
     (m.snapshot_then_stream, m.SNAPSHOT_HANDOVER_SQL),
     (m.member_tier_moves, m.TIER_MOVES_DAILY_SQL),
+    (m.shorten_member_log, m.SHORTENED_LOG_SQL),
+    (m.member_field_audit, m.FIELD_AUDIT_SQL),
 ]
 
 
@@ -47,6 +50,20 @@ def test_handover_replays_to_current_state(spark, data):
     assert_matches_sql(replayed, m.CURRENT_STATE_SQL, d)
 
 
+def test_a_shorter_log_gives_the_same_answers(spark):
+    from rowtide.operators import history
+    ch = spark.read.parquet(f"{sf_dir('sf0.001')}/member_changes.parquet")
+    positions = sorted(r.lsn for r in ch.select("lsn").distinct().collect())
+    cut = positions[len(positions) // 2]
+    short = history.shorten_log(ch, cut)
+    assert short.count() < ch.count()
+    for at in (cut, positions[len(positions) * 3 // 4], positions[-1]):
+        states = [spark_rows(history.state_as_of(log, F.col("lsn") <= at).drop("op")) for log in (short, ch)]
+        assert states[0] == states[1]
+    again = history.shorten_log(short, cut)
+    assert spark_rows(again) == spark_rows(short.select(again.columns))
+
+
 @pytest.mark.parametrize("data", ["sf0.001", "odd"])
 def test_envelopes_round_trip(spark, data):
     import json

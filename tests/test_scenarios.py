@@ -13,6 +13,7 @@ from rowtide.functions.messages import USERS_ROW
 from rowtide.operators import audit, capture, envelope, history, mutations, publish, raw
 from rowtide.session import with_warehouse
 from rowtide.sinks.tables import skip_empty
+from rowtide.sources.tables import scan_table
 
 # Five transactions against a users table: insert 5, update 5 (change 8 keeps its row as it
 # was), delete 2, insert 3, update 6 (ids 1 and 8 end with the same name).
@@ -180,9 +181,18 @@ def test_small_building_blocks(spark, messages, tmp_path):
     guarded(old.limit(0), 0)
     guarded(old, 1)
     assert seen == [1]
-    builder = with_warehouse(type(spark).builder, str(tmp_path), {"local": {"type": "hadoop"}},
-                             {"fs.s3a.path.style.access": "true"})
-    assert builder is not None
+
+
+def test_tables_are_read_through_a_named_catalog(spark, tmp_path):
+    """The catalog is Spark's own one for databases, over a database that only this process sees."""
+    url = "jdbc:derby:memory:catalog_test;create=true"
+    spark.createDataFrame([(1, "a"), (2, None)], "id int, name string").write.jdbc(url, "people")
+    catalog = {"impl": "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog", "url": url,
+               "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    session = with_warehouse(type(spark).builder, str(tmp_path), {"people_db": catalog},
+                             {"fs.s3a.path.style.access": "true"}).getOrCreate()
+    assert scan_table(session, "people_db.APP.PEOPLE").count() == 2
+    assert session.conf.get("spark.hadoop.fs.s3a.path.style.access") == "true"
 
 
 def test_kth_smallest_by_bracketing(spark):
