@@ -33,6 +33,11 @@ def spark():
          .config("spark.ui.enabled", "false")
          .config("spark.sql.adaptive.enabled", "true")
          .config("spark.checkpoint.dir", ckpt)
+         # One session runs hundreds of jobs, so it keeps the records of few of them.
+         .config("spark.driver.memory", "4g")
+         .config("spark.sql.ui.retainedExecutions", "5")
+         .config("spark.ui.retainedJobs", "50")
+         .config("spark.ui.retainedStages", "50")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s
