@@ -10,7 +10,7 @@ built-in Spark expression, so parsing stays inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Row shapes of the captured source tables, as DDL.  ``id`` is the primary key of each.
@@ -62,18 +62,24 @@ def utf8_text(col: Column | str) -> Column:
     return c.cast("string")
 
 
-def strict_object(text: Column, ddl: str) -> Column:
-    """``text`` parsed as one JSON object, null if it is anything else.
+def strict_objects(df: DataFrame, text: Column, ddl: str) -> DataFrame:
+    """Add ``_t``, the text, and ``_p``, the text parsed as one JSON object, null if it is anything else.
 
     Spark's parser stops after the first value, so text followed by more would pass.  Here the
     text is parsed between a name and a closing field, which must be found too, and must also
     be the only element of an array, which text that closes the wrapper itself is not.
+
+    Each step runs inside a one-row generator, so the text is parsed once however often the parsed
+    fields are used: filters on them stop above it, and the optimizer cannot push them down as many
+    separate partial re-parses of the text.
     """
     wrapped = F.from_json(
         F.concat(F.lit('{"w":'), text, F.lit(',"e":1}')), f"w STRUCT<{_colons(ddl)}>, e INT",
         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when((wrapped["e"] == 1) & single, wrapped["w"])
+    single = F.json_array_length(F.concat(F.lit("["), F.col("_t"), F.lit("]"))) == 1
+    once = df.select("*", F.inline(F.array(F.struct(text.alias("_t"), wrapped.alias("_w")))))
+    whole = F.when((F.col("_w.e") == 1) & single, F.col("_w.w"))
+    return once.select("*", F.inline(F.array(F.struct(whole.alias("_p"))))).drop("_w")
 
 
 def _colons(ddl: str) -> str:
@@ -131,11 +137,8 @@ def parse_messages(df, row_ddl: str, value_text: Column, key_text: Column | None
     ``source_table``.  Envelope fields are read from ``payload`` when wrapped; a flat message
     becomes an upsert (op ``u``) of its top-level row; a tombstone takes its id from the key.
     """
-    parsed = strict_object(value_text, envelope_schema(row_ddl))
     row_fields = [f.strip().split()[0] for f in row_ddl.split(",")]
-    # The parse runs inside a one-row generator: filters on the parsed fields stop above it,
-    # so the optimizer cannot push them down as many separate partial re-parses of the text.
-    out = df.select("*", F.inline(F.array(F.struct(parsed.alias("_p"), value_text.alias("_t")))))
+    out = strict_objects(df, value_text, envelope_schema(row_ddl))
     out = out.withColumn("shape", message_label(F.col("_t"), F.col("_p"))).drop("_t")
     p = F.col("_p")
     env = F.col("shape") == F.lit("envelope")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.messages import LIVE_OPS, key_id, parse_messages, utf8_text
-from rowtide.operators.keyed import KeyedOrder, hot_keys
+from rowtide.operators.keyed import KeyedOrder, hot_keys, rows_per_range
 
 # Sorts below every real log position: the place of a message with no known position.
 LOWEST_LSN = -(2 ** 63)
@@ -87,6 +87,11 @@ def with_effective_lsn(parsed: DataFrame, key: str = "id", hot: DataFrame | None
     return out.withColumn("eff_lsn", F.coalesce(F.col("lsn"), F.col("_carried"))).drop("_carried", "_b", "_hot")
 
 
+def _ordering_columns(parsed: DataFrame, key: str) -> DataFrame:
+    """The valid messages with what their order and the rows they leave depend on, without the raw text."""
+    return valid(parsed).select(key, "offset", "shape", "op", "lsn", "after")
+
+
 def _order_key() -> list[Column]:
     return [F.coalesce(F.col("eff_lsn"), F.lit(LOWEST_LSN)).alias("_o1"), F.col("offset").alias("_o2")]
 
@@ -103,7 +108,7 @@ def current_from_messages(parsed: DataFrame, row_cols: Sequence[str], key: str =
     decides: a live op or a flat row leaves its row, a delete or tombstone leaves none.
     Returns the key, the row's columns and ``lsn`` (the effective position).
     """
-    v = with_effective_lsn(valid(parsed), key, hot)
+    v = with_effective_lsn(_ordering_columns(parsed, key), key, hot)
     rec = F.struct(*_order_key(), is_live_message().alias("_live"), F.col("eff_lsn"),
                    *[F.col(f"after.{c}").alias(c) for c in row_cols if c != key])
     last = v.groupBy(key).agg(F.max(rec).alias("_l"))
@@ -138,7 +143,7 @@ def as_of_join(probes: DataFrame, probe_key: str, probe_pos: str, parsed: DataFr
     key by position (messages before probes at equal positions) and a running
     ``last(..., ignorenulls)`` carries the state forward onto each probe.
     """
-    v = with_effective_lsn(valid(parsed), key, hot)
+    v = with_effective_lsn(_ordering_columns(parsed, key), key, hot)
     events = v.select(
         F.col(key).alias("_k"), F.coalesce(F.col("eff_lsn"), F.lit(LOWEST_LSN)).alias("_p"),
         F.lit(0).alias("_kind"), F.col("offset").alias("_off"),
@@ -200,5 +205,6 @@ def typed_changes(parsed: DataFrame, row_cols: Sequence[str], key: str = "id") -
 def hot_message_keys(records: DataFrame, field: str = "id", bucket_rows: int | None = None) -> DataFrame:
     """Hot keys of a topic counted on the raw message key (no value parsing), named by the
     key's integer field: a cheap stand-in for counting parsed ids."""
-    k = records.select(key_id(F.col("key").cast("string"), field).alias(field))
-    return hot_keys(k, [field], bucket_rows)
+    counts = records.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))  # each distinct key is parsed once
+    ids = counts.groupBy(key_id(F.col("key").cast("string"), field).alias(field)).agg(F.sum("_n").alias("_n"))
+    return ids.where(F.col("_n") > (bucket_rows or rows_per_range(records.sparkSession)))

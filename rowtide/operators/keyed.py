@@ -6,8 +6,9 @@ Here keys with more than ``bucket_rows`` rows are split into ranges of their fir
 column: up to 64 coarse ranges cut at ``percentile_approx`` points, each cut again into
 equal-width sub-ranges of about ``bucket_rows`` rows.  Each range is scanned as its own
 window partition, and the rows at range edges are stitched to their neighbours through a
-small summary with one row per range.  Keys below the threshold keep a single range, so the plan
-is the plain window plus one counting aggregate.
+small summary with one row per range.  The ranges and summaries read the rows several times, so
+these are stored first.  Keys below the threshold keep a single range, so the plan is the plain
+window plus one counting aggregate.
 
 The threshold comes from the session setting ``rowtide.keyed.bucketRows`` (default one
 million rows per range).
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.session import stored
+
 BUCKET_ROWS_CONF = "rowtide.keyed.bucketRows"
 DEFAULT_BUCKET_ROWS = 1_000_000
 COARSE_RANGES = 64
@@ -77,6 +80,8 @@ class KeyedOrder:
         if not self.split:
             self.df = df.withColumn("_b", F.lit(0)).withColumn("_hot", F.lit(False))
             return
+        df, hot = stored(df, "ordered"), stored(hot, "hot_keys")
+        self.hot = hot
         first = self.order[0]
         value = _as_number(df, first)
         coarse = min(COARSE_RANGES, math.ceil(top / bucket_rows))

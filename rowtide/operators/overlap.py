@@ -70,7 +70,8 @@ def merge_runs(periods: DataFrame, key: str, cols: Sequence[str], start: str = "
     return runs.agg(F.nullif(last, F.lit(HIGHEST)).alias(end))
 
 
-def message_periods(placed: DataFrame, live: Column, row_cols: Sequence[str], key: str = "id") -> DataFrame:
+def message_periods(placed: DataFrame, live: Column, row_cols: Sequence[str], key: str = "id",
+                    hot: DataFrame | None = None) -> DataFrame:
     """The periods between the messages of each key, from messages with ``eff_lsn``: ``live`` and the row's columns.
 
     Of messages at one position the last offset counts.  The time before a key's first message is a period
@@ -79,10 +80,11 @@ def message_periods(placed: DataFrame, live: Column, row_cols: Sequence[str], ke
     at = F.coalesce("eff_lsn", F.lit(LOWEST_LSN)).alias("from_lsn")
     state = F.struct("offset", live.alias("live"), *(F.col(f"after.{c}").alias(c) for c in row_cols))
     last = placed.groupBy(key, at).agg(F.max(state).alias("_s"))
-    before = placed.select(key).distinct().select(key, F.lit(LOWEST_LSN).alias("from_lsn"), F.lit(None).cast(
-        last.schema["_s"].dataType).alias("_s"))
-    last = last.unionByName(before).groupBy(key, "from_lsn").agg(F.max("_s").alias("_s"))
-    order = KeyedOrder(last, [key], ["from_lsn"])
-    return order.neighbours(order.df, ["from_lsn"], prev=None).select(
-        key, "from_lsn", F.col("_next.from_lsn").alias("to_lsn"), F.coalesce("_s.live", F.lit(False)).alias("live"),
-        *(F.col(f"_s.{c}") for c in row_cols))
+    order = KeyedOrder(last, [key], ["from_lsn"], hot=hot)
+    rows = order.neighbours(order.df, ["from_lsn"])
+    own = F.struct("from_lsn", F.col("_next.from_lsn").alias("to_lsn"), F.coalesce("_s.live", F.lit(False)).alias("live"),
+                   *(F.col(f"_s.{c}").alias(c) for c in row_cols))
+    nothing = (F.lit(None).cast(last.schema["_s"].dataType[c].dataType).alias(c) for c in row_cols)
+    before = F.struct(F.lit(LOWEST_LSN).alias("from_lsn"), F.col("from_lsn").alias("to_lsn"), F.lit(False).alias("live"), *nothing)
+    first = F.col("_prev").isNull() & (F.col("from_lsn") > LOWEST_LSN)
+    return rows.select(key, F.inline(F.when(first, F.array(before, own)).otherwise(F.array(own))))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.messages import TEAMS_ROW, USERS_ROW
 from rowtide.operators import envelope, overlap
 from rowtide.plans.topics import LABELLED_CTE, TEAMS, USERS, _sql_int
+from rowtide.session import stored
 from rowtide.sources.tables import read_table, spread
 
 TEAM_OWNER_HISTORY_SQL = "WITH " + LABELLED_CTE.rstrip() + f""",
@@ -39,10 +40,17 @@ FROM r GROUP BY id, run
 """
 
 
-def _periods(spark: SparkSession, data_dir: str, topic: str, row_ddl: str, cols: list[str]) -> DataFrame:
+def _periods(spark: SparkSession, data_dir: str, topic: str, row_ddl: str, cols: list[str],
+             ids: DataFrame | None = None) -> DataFrame:
+    """The periods of the rows behind ``topic``, of those in ``ids`` if given, worked out once and stored."""
     records = read_table(spark, data_dir, "topic_records").where(F.col("topic") == topic)
-    placed = envelope.with_effective_lsn(envelope.valid(envelope.parse_topic(spread(records), row_ddl)))
-    return overlap.message_periods(placed, envelope.is_live_message(), cols)
+    messages = envelope.valid(envelope.parse_topic(spread(records), row_ddl)).select(
+        "id", "offset", "shape", "op", "lsn", "after")
+    if ids is not None:
+        messages = messages.join(ids, "id", "left_semi")
+    hot = envelope.hot_message_keys(records)
+    placed = envelope.with_effective_lsn(messages, hot=hot)
+    return stored(overlap.message_periods(placed, envelope.is_live_message(), cols, hot=hot), "periods")
 
 
 def team_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +62,13 @@ def team_owner_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     teams = _periods(spark, data_dir, TEAMS, TEAMS_ROW, ["name", "owner_id"]).where("live").select(
         F.col("id").alias("team_id"), F.col("name").alias("team_name"), "owner_id", "from_lsn", "to_lsn")
-    users = _periods(spark, data_dir, USERS, USERS_ROW, ["name"]).select(
+    owners = teams.select(F.col("owner_id").alias("id")).distinct()
+    users = _periods(spark, data_dir, USERS, USERS_ROW, ["name"], owners).select(
         F.col("id").alias("owner_id"), F.when(F.col("live"), F.col("name")).alias("owner_name"), "from_lsn", "to_lsn")
     # The periods of a user cover every position, so only owners that were never seen are left over.
     unknown = teams.join(users.select("owner_id").distinct(), "owner_id", "left_anti").withColumn(
         "owner_name", F.lit(None).cast("string"))
-    periods = overlap.overlap_join(teams, users, ["owner_id"]).unionByName(unknown)
+    periods = stored(overlap.overlap_join(teams, users, ["owner_id"]).unionByName(unknown), "owned")
     runs = overlap.merge_runs(periods, "team_id", ["team_name", "owner_id", "owner_name"])
     return runs.select("team_id", F.nullif("from_lsn", F.lit(envelope.LOWEST_LSN)).alias("from_lsn"), "to_lsn", "team_name",
                        "owner_id", "owner_name")

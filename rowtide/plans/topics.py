@@ -258,6 +258,7 @@ def late_user_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users changes that arrived after a newer change of the same key (offset order
     disagrees with log order)."""
     p = _users(spark, data_dir).where(F.col("shape").isin("envelope", "wrapped") & F.col("lsn").isNotNull())
+    p = p.select("partition", "offset", "id", "lsn")
     ko = KeyedOrder(p, ["id"], ["offset"], hot=_hot_users(spark, data_dir))
     p = ko.running_max_before(ko.df, "lsn", "max_earlier_lsn")
     return p.where(F.col("max_earlier_lsn") > F.col("lsn")).select(
@@ -507,7 +508,8 @@ def sessions_with_user_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_user_before_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users updates and deletes with their full previous row restored from history."""
-    r = envelope.restore_before(_users(spark, data_dir), ["id", "name", "email"], hot=_hot_users(spark, data_dir))
+    changes = _users(spark, data_dir).select("partition", "offset", "shape", "op", "id", "lsn", "before", "after")
+    r = envelope.restore_before(changes, ["id", "name", "email"], hot=_hot_users(spark, data_dir))
     return r.select("partition", "offset", "id", "op", "before_name", "before_email", "restored")
 
 

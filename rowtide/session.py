@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = "local[*]", app: str = "rowtide", shuffle_partitions: int = 8,
@@ -55,6 +55,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/rowtide/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back, so that all that is built on it
+    starts from its rows and does not work them out again."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def with_warehouse(builder: SparkSession.Builder, path: str, catalogs: dict | None = None,
                    filesystem: dict | None = None) -> SparkSession.Builder:
     """Point table names at a warehouse folder (for example on an object store).

@@ -4,6 +4,7 @@ of rows is split into ranges, as a hot key is at scale."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.operators.keyed import BUCKET_ROWS_CONF, KeyedOrder
 from rowtide.plans import members as m
@@ -93,3 +94,18 @@ def test_user_mirror_split(spark, tiny_ranges, data):
     from rowtide.plans import streams, topics
     d = sf_dir(data)
     assert_matches_sql(streams.mirror_users_stream(spark, d), topics.CURRENT_STATE_FROM_TOPIC_SQL, d)
+
+
+def test_split_keys_read_their_input_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(v: int) -> int:
+        seen.add(1)
+        return v
+
+    rows = spark.range(400).select(F.lit(1).alias("k"), F.udf(count, "bigint")("id").alias("n"))
+    hot = spark.createDataFrame([(1, 400)], "k int, _n bigint")
+    order = KeyedOrder(rows, ["k"], ["n"], bucket_rows=50, hot=hot)
+    out = order.running_last(order.neighbours(order.df, ["n"]), "n", "last")
+    assert out.where("n = last AND (n = 0 OR _prev.n = n - 1)").count() == 400
+    assert seen.value == 400
