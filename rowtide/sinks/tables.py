@@ -8,8 +8,12 @@ partial or complete earlier attempt and nothing else.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_COLUMNS = ("json_value STRING, event_time TIMESTAMP, key STRING, topic STRING, "
                "partition INT, offset BIGINT, batch_id BIGINT")
@@ -64,11 +68,27 @@ def append_table(df: DataFrame, table: str, fmt: str = "parquet") -> None:
 def console_sink(df: DataFrame) -> None:
     """Print every row of a batch, untruncated, fetching one partition at a time.
 
+    The tasks put the lines together in compressed blocks, all at the same time, so what is left to do
+    here is to print large texts.
     The source's rate limit bounds what a batch prints.
     """
     print(" | ".join(df.columns))
-    for row in df.toLocalIterator():
-        print(" | ".join("NULL" if v is None else str(v) for v in row))
+    cells = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in df.columns]
+    blocks = df.select(F.concat_ws(" | ", *cells).cast("binary").alias("line")).mapInArrow(
+        _text_blocks, "text binary, size bigint").persist()
+    try:
+        blocks.count()
+        for block in blocks.toLocalIterator(prefetchPartitions=True):
+            print(pa.decompress(block.text, block.size, "zstd", asbytes=True).decode("utf-8", "replace"))
+    finally:
+        blocks.unpersist()
+
+
+def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        if batch.num_rows:
+            text = b"\n".join(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_pydict({"text": [pa.compress(text, "zstd", asbytes=True)], "size": [len(text)]})
 
 
 def table_location(spark: SparkSession, table: str) -> str:
