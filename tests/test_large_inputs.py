@@ -27,3 +27,15 @@ def test_console_prints_blocks_of_lines(spark, monkeypatch):
     tables.console_sink(spark.range(20_000, numPartitions=1).select("id", F.lit(None).cast("int").alias("n")))
     assert len(printed) < 10
     assert "\n".join(printed).split("\n") == ["id | n", *(f"{i} | NULL" for i in range(20_000))]
+
+
+@pytest.mark.parametrize("job", [
+    topics.restore_user_before_images,
+])
+def test_split_keys_do_not_read_the_topic_again(spark, job):
+    spark.conf.set(BUCKET_ROWS_CONF, "7")
+    try:
+        files = job(spark, sf_dir("sf0.001")).inputFiles()
+    finally:
+        spark.conf.unset(BUCKET_ROWS_CONF)
+    assert files and not any("topic_records" in f for f in files)
