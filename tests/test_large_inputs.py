@@ -34,6 +34,7 @@ def test_console_prints_blocks_of_lines(spark, monkeypatch):
     topics.sessions_with_user_as_of,
     topics.current_users,
     topics.late_user_messages,
+    topics.current_team_owners,
 ])
 def test_split_keys_do_not_read_the_topic_again(spark, job):
     spark.conf.set(BUCKET_ROWS_CONF, "7")
