@@ -35,6 +35,7 @@ def test_console_prints_blocks_of_lines(spark, monkeypatch):
     topics.current_users,
     topics.late_user_messages,
     topics.current_team_owners,
+    lambda spark, data: topics.current_rows(spark, data, topics.TEAMS, "id BIGINT, name STRING, owner_id BIGINT"),
 ])
 def test_split_keys_do_not_read_the_topic_again(spark, job):
     spark.conf.set(BUCKET_ROWS_CONF, "7")
