@@ -34,6 +34,12 @@ def valid(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("shape") != "invalid")
 
 
+def without_parsed_text(parsed: DataFrame) -> DataFrame:
+    """The raw key and value kept for invalid messages only; the others are typed columns by now."""
+    bad = F.col("shape") == "invalid"
+    return parsed.withColumns({c: F.when(bad, F.col(c)) for c in ("key", "value")})
+
+
 def split_invalid(records: DataFrame, row_ddl: str) -> tuple[DataFrame, DataFrame]:
     """Split raw topic records into the ones to keep (unchanged, tombstones included) and
     the malformed ones to quarantine (raw key and value bytes).  Every record is in exactly
@@ -124,7 +130,7 @@ def deciding_messages(parsed: DataFrame, key: str = "id") -> DataFrame:
     messages.  Positions that were borrowed are kept as ``lsn``, so the rest of the topic is not
     needed to order these messages again.
     """
-    v = with_effective_lsn(parsed, key)
+    v = with_effective_lsn(parsed.select(key, "offset", "shape", "op", "lsn", "after"), key)
     rec = lambda *order: F.max(F.struct(*order, F.struct(
         "offset", "shape", "op", F.col("eff_lsn").alias("lsn"), "after").alias("_m")))["_m"]
     placed = F.col("eff_lsn").isNotNull()

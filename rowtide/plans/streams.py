@@ -93,7 +93,7 @@ def land_user_changes_stream(spark: SparkSession, data_dir: str, options: dict |
     ensure_table(spark, quarantine, QUARANTINE_COLUMNS, s.path("quarantine"))
 
     def write(batch: DataFrame, bid: int) -> None:
-        parsed = envelope.parse_topic(spread(batch), USERS_ROW).persist()
+        parsed = envelope.without_parsed_text(envelope.parse_topic(spread(batch), USERS_ROW)).persist()
         try:
             if parsed.isEmpty():
                 return

@@ -44,3 +44,8 @@ def test_split_keys_do_not_read_the_topic_again(spark, job):
     finally:
         spark.conf.unset(BUCKET_ROWS_CONF)
     assert files and not any("topic_records" in f for f in files)
+
+
+def test_more_splits_are_spread_over_more_tasks(spark):
+    slots = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(100, numPartitions=slots - 1)).rdd.getNumPartitions() > 2 * slots
