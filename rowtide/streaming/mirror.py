@@ -106,7 +106,7 @@ def message_mirror(spark: SparkSession, table: str, row_struct: str, location: s
 def merge_messages(parsed: DataFrame, batch_id: int, mirror: Deltas, quarantine: str | None = None) -> None:
     """Merge one micro-batch of parsed messages into a message mirror; invalid ones go to
     ``quarantine`` (raw key and value) when given."""
-    parsed = parsed.persist()
+    parsed = envelope.without_parsed_text(parsed).persist()
     try:
         if quarantine:
             overwrite_partition(parsed.where(F.col("shape") == "invalid"), quarantine, "batch_id", batch_id)

@@ -46,6 +46,13 @@ def test_split_keys_do_not_read_the_topic_again(spark, job):
     assert files and not any("topic_records" in f for f in files)
 
 
+def test_stored_messages_keep_only_malformed_text(spark):
+    """The malformed text is made up for the test."""
+    rows = spark.createDataFrame([(b"k", b'{"id":1}'), (b"x", b"{")], "key binary, value binary")
+    kept = envelope.without_parsed_text(envelope.parse_topic(rows, USERS_ROW)).select("shape", "key", "value").collect()
+    assert {r.shape: (r.key, r.value) for r in kept} == {"flat": (None, None), "invalid": (b"x", b"{")}
+
+
 def test_more_splits_are_spread_over_more_tasks(spark):
     slots = spark.sparkContext.defaultParallelism
     assert spread(spark.range(100, numPartitions=slots - 1)).rdd.getNumPartitions() > 2 * slots
