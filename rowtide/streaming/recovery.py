@@ -41,8 +41,15 @@ def landed_runs(landed: DataFrame, by: Sequence[str] = PARTITION, offset: str =
 
 def not_landed(messages: DataFrame, runs: DataFrame, by: Sequence[str] = PARTITION, offset: str = "offset"
                ) -> DataFrame:
-    """The messages outside all ``runs``."""
-    m, r = messages.withColumn("_span", F.floor(F.col(offset) / SPAN)).alias("m"), runs.alias("r")
+    """The messages outside all ``runs``.
+
+    Only runs between a partition's first and last message here are compared.  There may be as many runs as
+    messages, so they are never sent to every task.
+    """
+    ends = messages.groupBy(*by).agg(F.min(offset).alias("_from"), F.max(offset).alias("_to"))
+    near = runs.join(F.broadcast(ends), list(by)).where("first <= _to AND last >= _from").drop("_from", "_to")
+    m = messages.withColumn("_span", F.floor(F.col(offset) / SPAN)).alias("m")
+    r = near.hint("merge").alias("r")
     same = F.col("m._span") == F.col("r.span")
     for name in by:
         same &= F.col(f"m.{name}") == F.col(f"r.{name}")

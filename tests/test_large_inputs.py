@@ -56,3 +56,11 @@ def test_stored_messages_keep_only_malformed_text(spark):
 def test_more_splits_are_spread_over_more_tasks(spark):
     slots = spark.sparkContext.defaultParallelism
     assert spread(spark.range(100, numPartitions=slots - 1)).rdd.getNumPartitions() > 2 * slots
+
+
+def test_landed_runs_are_not_broadcast(spark):
+    landed = spark.createDataFrame([("t", 0, o) for o in (1, 2, 5)], "topic string, partition int, offset bigint")
+    messages = spark.createDataFrame([("t", 0, o) for o in range(7)], "topic string, partition int, offset bigint")
+    rest = recovery.not_landed(messages, recovery.landed_runs(landed))
+    assert "SortMergeJoin" in plan(rest)
+    assert sorted(r.offset for r in rest.collect()) == [0, 3, 4, 6]
