@@ -273,8 +273,9 @@ FROM topic_records WHERE value IS NOT NULL GROUP BY topic, partition, key, value
 
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages delivered more than once at different offsets with equal key and value."""
-    r = _records(spark, data_dir).where(F.col("value").isNotNull())
-    g = r.groupBy("topic", "partition", "key", "value").agg(
+    r = read_table(spark, data_dir, "topic_records").where(F.col("value").isNotNull())
+    # Grouped by digest, a task holds 32 bytes for a message and not its text.
+    g = r.groupBy("topic", "partition", "key", F.unhex(F.sha2("value", 256)).alias("_digest")).agg(
         F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("copies"))
     return g.where(F.col("copies") > 1).select("topic", "partition", "first_offset", "copies",
                                                utf8_text("key").alias("key"))

@@ -58,6 +58,11 @@ def test_more_splits_are_spread_over_more_tasks(spark):
     assert spread(spark.range(100, numPartitions=slots - 1)).rdd.getNumPartitions() > 2 * slots
 
 
+def test_duplicates_are_not_grouped_by_their_text(spark):
+    text = plan(topics.duplicate_messages(spark, sf_dir("sf0.001")))
+    assert "sha2(value" in text
+
+
 def test_landed_runs_are_not_broadcast(spark):
     landed = spark.createDataFrame([("t", 0, o) for o in (1, 2, 5)], "topic string, partition int, offset bigint")
     messages = spark.createDataFrame([("t", 0, o) for o in range(7)], "topic string, partition int, offset bigint")
