@@ -69,3 +69,10 @@ def test_landed_runs_are_not_broadcast(spark):
     rest = recovery.not_landed(messages, recovery.landed_runs(landed))
     assert "SortMergeJoin" in plan(rest)
     assert sorted(r.offset for r in rest.collect()) == [0, 3, 4, 6]
+
+
+def test_compaction_is_spread_over_more_tasks_than_slots(spark, tmp_path):
+    records = spark.read.parquet(f"{sf_dir('sf0.001')}/topic_records.parquet")
+    records.repartition(3).write.parquet(str(tmp_path / "topic_records.parquet"))
+    tasks = max(int(n) for n in re.findall(r"RoundRobinPartitioning\((\d+)\)", plan(topics.compact_topic(spark, str(tmp_path)))))
+    assert tasks > 2 * spark.sparkContext.defaultParallelism
