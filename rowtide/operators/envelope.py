@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.messages import LIVE_OPS, key_id, parse_messages, utf8_text
-from rowtide.operators.keyed import KeyedOrder, hot_keys, rows_per_range
+from rowtide.operators.keyed import KeyedOrder, hot_keys, known, rows_per_range
 
 # Sorts below every real log position: the place of a message with no known position.
 LOWEST_LSN = -(2 ** 63)
@@ -210,7 +210,7 @@ def typed_changes(parsed: DataFrame, row_cols: Sequence[str], key: str = "id") -
 
 def hot_message_keys(records: DataFrame, field: str = "id", bucket_rows: int | None = None) -> DataFrame:
     """Hot keys of a topic counted on the raw message key (no value parsing), named by the
-    key's integer field: a cheap stand-in for counting parsed ids."""
+    key's integer field: a cheap stand-in for counting parsed ids.  They are counted once, in this call."""
     counts = records.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))  # each distinct key is parsed once
     ids = counts.groupBy(key_id(F.col("key").cast("string"), field).alias(field)).agg(F.sum("_n").alias("_n"))
-    return ids.where(F.col("_n") > (bucket_rows or rows_per_range(records.sparkSession)))
+    return known(ids.where(F.col("_n") > (bucket_rows or rows_per_range(records.sparkSession))))

@@ -58,6 +58,11 @@ def hot_keys(df: DataFrame, keys: Sequence[str], bucket_rows: int | None = None)
     return counts.where(F.col("_n") > bucket_rows)
 
 
+def known(hot: DataFrame) -> DataFrame:
+    """The hot keys found now, at most rows / ``bucket_rows`` of them, so that no later use counts the rows again."""
+    return hot.sparkSession.createDataFrame(hot.collect(), hot.schema)
+
+
 class KeyedOrder:
     """The rows of ``df`` ordered per key by the columns ``order`` (a total order within a
     key), split into balanced ranges for hot keys.  Use ``.df`` as the input of the scans.
@@ -74,14 +79,13 @@ class KeyedOrder:
         bucket_rows = bucket_rows or rows_per_range(df.sparkSession)
         if hot is None:
             hot = hot_keys(df, self.keys, bucket_rows)
-        self.hot = hot
-        top = hot.agg(F.max("_n")).first()[0]
-        self.split = top is not None
+        found = hot.collect()
+        self.split = bool(found)
         if not self.split:
             self.df = df.withColumn("_b", F.lit(0)).withColumn("_hot", F.lit(False))
             return
-        df, hot = stored(df, "ordered"), stored(hot, "hot_keys")
-        self.hot = hot
+        top = max(row["_n"] for row in found)
+        df, hot = stored(df, "ordered"), df.sparkSession.createDataFrame(found, hot.schema)
         first = self.order[0]
         value = _as_number(df, first)
         coarse = min(COARSE_RANGES, math.ceil(top / bucket_rows))

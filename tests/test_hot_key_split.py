@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.operators import envelope
 from rowtide.operators.keyed import BUCKET_ROWS_CONF, KeyedOrder
 from rowtide.plans import members as m
 from tests import test_topic_rules as rules
@@ -109,3 +110,33 @@ def test_split_keys_read_their_input_once(spark):
     out = order.running_last(order.neighbours(order.df, ["n"]), "n", "last")
     assert out.where("n = last AND (n = 0 OR _prev.n = n - 1)").count() == 400
     assert seen.value == 400
+
+
+def test_hot_message_keys_are_counted_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(key: str) -> str:
+        seen.add(1)
+        return key
+
+    rows = spark.range(40).select(F.udf(count)(F.lit('{"id":1}')).alias("key"))
+    hot = envelope.hot_message_keys(rows, bucket_rows=10)
+    for _ in range(2):
+        order = KeyedOrder(spark.range(40).select(F.lit(1).alias("id"), F.col("id").alias("n")), ["id"], ["n"],
+                           bucket_rows=10, hot=hot)
+        assert order.split
+    assert seen.value == 40
+
+
+def test_split_order_counts_its_keys_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(n: int) -> int:
+        seen.add(1)
+        return n
+
+    hot = spark.range(1).select(F.lit(1).alias("k"), F.udf(count, "bigint")(F.lit(400)).alias("_n"))
+    order = KeyedOrder(spark.range(400).select(F.lit(1).alias("k"), F.col("id").alias("n")), ["k"], ["n"],
+                       bucket_rows=50, hot=hot)
+    assert order.running_last(order.df, "n", "last").where("n = last").count() == 400
+    assert seen.value == 1
