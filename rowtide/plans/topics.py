@@ -545,6 +545,6 @@ def current_contacts_from_landed(spark: SparkSession, data_dir: str) -> DataFram
     Landed copies are collapsed to one row per message first; then the same per-key
     ordering as for a topic applies.
     """
-    raw = landed.first_landings(spread(read_table(spark, data_dir, "landed_events")))
-    p = envelope.parse_landed(raw, CONTACTS_ROW)
-    return envelope.current_from_messages(p, ["id", "full_name", "phone", "city"])
+    events = read_table(spark, data_dir, "landed_events")
+    p = envelope.parse_landed(landed.first_landings(spread(events)), CONTACTS_ROW)
+    return envelope.current_from_messages(p, ["id", "full_name", "phone", "city"], hot=envelope.hot_message_keys(events))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowtide.functions.messages import USERS_ROW
-from rowtide.operators import envelope
+from rowtide.operators import envelope, keyed
 from rowtide.operators.keyed import BUCKET_ROWS_CONF
 from rowtide.plans import topics
 from rowtide.sinks import tables
@@ -76,3 +76,13 @@ def test_compaction_is_spread_over_more_tasks_than_slots(spark, tmp_path):
     records.repartition(3).write.parquet(str(tmp_path / "topic_records.parquet"))
     tasks = max(int(n) for n in re.findall(r"RoundRobinPartitioning\((\d+)\)", plan(topics.compact_topic(spark, str(tmp_path)))))
     assert tasks > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_keys_of_landed_messages_are_counted_before_parsing(spark, tmp_path, monkeypatch):
+    """The contact is made up for the test."""
+    monkeypatch.setattr(keyed, "hot_keys", None)  # counts parsed messages
+    spark.createDataFrame(
+        [("t", 0, 1, 0, '{"id":7}', '{"id":7,"full_name":"A B"}')],
+        "topic string, partition int, offset bigint, batch_id bigint, key string, json_value string",
+    ).withColumn("event_time", F.current_timestamp()).write.parquet(str(tmp_path / "landed_events.parquet"))
+    assert [(r.id, r.full_name) for r in topics.current_contacts_from_landed(spark, str(tmp_path)).collect()] == [(7, "A B")]
